@@ -51,6 +51,7 @@ LOG_SCHEMA = T.StructType([
 ])
 
 MONTH = "_month"
+PRIORITY = "_priority"
 
 
 def utc_now() -> dt.datetime:
@@ -137,17 +138,22 @@ class Warehouse:
     def upsert_fact(self, table: str, delta: DataFrame, key: list[str], order: list[str],
                     date_col: str, columns: list[str], mark: dt.datetime | None = None) -> None:
         """Merge ``delta`` into the month-partitioned fact: for each key keep the
-        row greatest by ``order`` (a later batch replaces an earlier one; a
-        replayed batch changes nothing). Only the months present in the delta
-        are read and rewritten. The mark is committed after the write."""
+        row greatest by ``order``; on a tie the delta row wins. A later batch
+        therefore replaces an earlier one, a replayed batch changes nothing, and
+        a batch recomputed from more of its files replaces its partial row.
+        Only the months present in the delta are read and rewritten; the
+        month list is bounded by the time span of one delta and is broadcast.
+        The mark is committed after the write."""
         target_path = self.path("mart", table)
-        delta = delta.select(*columns).withColumn(MONTH, year_month(date_col))
+        delta = (delta.select(*columns).withColumn(MONTH, year_month(date_col))
+                 .withColumn(PRIORITY, F.lit(1)))
         current = self.fact(table)
         if current is not None:
             months = delta.select(MONTH).distinct()
             touched = (self.spark.read.parquet(target_path)
-                       .join(F.broadcast(months), MONTH, "left_semi"))
-            merged = latest_per_key(touched.unionByName(delta), key, order)
+                       .join(F.broadcast(months), MONTH, "left_semi")
+                       .select(*columns, MONTH).withColumn(PRIORITY, F.lit(0)))
+            merged = latest_per_key(touched.unionByName(delta), key, order + [PRIORITY])
         else:
             merged = delta
         staging = self.path("_staging", table, uuid.uuid4().hex)
@@ -156,6 +162,25 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
         self.commit(table, None, mark)
 
+    def replace_slices(self, table: str, rows: DataFrame, slice_col: str, date_col: str,
+                       columns: list[str]) -> None:
+        """Replace every stored row whose ``slice_col`` value occurs in ``rows``
+        (for example whole days) by ``rows``; other rows stay. Only the months
+        of the new rows are read and rewritten."""
+        target_path = self.path("mart", table)
+        rows = rows.select(*columns).withColumn(MONTH, year_month(date_col))
+        if self.fact(table) is not None:
+            months = rows.select(MONTH).distinct()
+            slices = rows.select(slice_col).distinct()
+            kept = (self.spark.read.parquet(target_path)
+                    .join(F.broadcast(months), MONTH, "left_semi")
+                    .join(slices, slice_col, "left_anti").select(*columns, MONTH))
+            rows = kept.unionByName(rows)
+        staging = self.path("_staging", table, uuid.uuid4().hex)
+        rows.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
+
     # run log ------------------------------------------------------------------
     def run_log(self) -> DataFrame:
         try:
