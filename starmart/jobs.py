@@ -329,3 +329,45 @@ def sales_quarantine(spark, root):
     raw = RawTables(spark, root)
     wh = Warehouse(spark, new_workspace(spark, "sales_quarantine"))
     return quarantine_load(wh, raw)
+
+
+# learned views -----------------------------------------------------------------------------
+def order_forecast(spark, root, horizons: int = 3):
+    from starmart.plans.analytics import order_forecast as forecast
+    m = _mart(spark, root)
+    return forecast(m.fact_sales, m.raw.sales_targets, horizons)
+
+
+def return_risk_scores(spark, root):
+    from starmart.plans.analytics import return_risk_scores as scores
+    m = _mart(spark, root)
+    return scores(m.fact_sales, m.fact_returns)
+
+
+def customer_clusters(spark, root, k: int = 4):
+    from starmart.plans.analytics import customer_clusters as clusters
+    return clusters(_mart(spark, root).model().lines, k)
+
+
+# relational export --------------------------------------------------------------------------
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def relational_export(spark, root, url: str | None = None, table: str = "FACT_SALES"):
+    """Truncate-and-refill a relational table from the sales fact, then append
+    the latest batch's landing rows to a second table; returns the exported
+    fact read back over JDBC. Without a URL an embedded database is created in
+    a fresh folder of the workspace (visible to this process only)."""
+    from starmart.sources.relational import export_table, read_table
+    props = {}
+    if url is None:
+        url = f"jdbc:derby:{new_workspace(spark, 'relational_export')}/db;create=true"
+        props = {"driver": DERBY_DRIVER}
+    m = _mart(spark, root)
+    fact = m.fact_sales
+    export_table(fact, url, table, mode="replace", properties=props)
+    export_table(fact, url, table, mode="replace", properties=props)
+    latest = m.stage_sales.join(
+        m.stage_sales.agg(F.max("loaded_at").alias("loaded_at")), "loaded_at", "left_semi")
+    export_table(latest.drop("source_file"), url, f"{table}_DELTA", mode="append", properties=props)
+    return read_table(spark, url, table, props)
