@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import batch_id_of
 from starmart.functions.parsing import (
-    INT_RANGE, SMALLINT_RANGE, is_missing, parse_date, parse_decimal, parse_whole, text_fits,
+    date_of, decimal_of, is_missing, missing_of, parse_date, parse_decimal,
+    parse_whole, text_fits, whole_of,
 )
 
 
@@ -32,15 +33,27 @@ class Field:
     def parsed(self, c: Column) -> Column:
         """The typed value, NULL when missing or invalid."""
         if self.kind == "int":
-            return parse_whole(c, INT_RANGE).cast("int")
+            return parse_whole(c, "int")
         if self.kind == "smallint":
-            return parse_whole(c, SMALLINT_RANGE).cast("smallint")
+            return parse_whole(c, "smallint")
         if self.kind == "date":
             return parse_date(c)
         if self.kind == "decimal":
             return parse_decimal(c, *self.digits)
         return c
 
+    def parse_trimmed(self, t: Column) -> Column:
+        """The typed value of an already trimmed text, NULL when invalid."""
+        if self.kind == "int":
+            return whole_of(t, "int")
+        if self.kind == "smallint":
+            return whole_of(t, "smallint")
+        if self.kind == "date":
+            return date_of(t)
+        if self.kind == "decimal":
+            return decimal_of(t, *self.digits)
+        return t
+
     def violation(self, c: Column) -> Column:
         """True when the raw value breaks the contract; never NULL."""
         missing = is_missing(c)
@@ -130,8 +143,47 @@ TERRITORIES = FeedContract("territories", "dim_territory", "dims", (
 CONTRACTS = {c.feed: c for c in (SALES, RETURNS, CUSTOMERS, PRODUCTS, TERRITORIES)}
 
 
+def checked(raw: DataFrame, contract: FeedContract) -> DataFrame:
+    """Raw lines with, per field, the typed value ``_v_<column>`` and the
+    violation flag ``_x_<column>``, plus ``_bad`` for the whole line.
+
+    Each value is trimmed once and parsed once in its own projection; the
+    flags only refer to those columns, so the generated code stays small and
+    the staging step reuses the typed values.
+    """
+    fields = contract.fields
+    step1 = raw.select("*", *[F.trim(F.col(f.column)).alias(f"_t_{f.column}") for f in fields])
+    cols = []
+    for f in fields:
+        t = F.col(f"_t_{f.column}")
+        cols.append(f.parse_trimmed(t).alias(f"_v_{f.column}"))
+        if f.kind == "text" or not f.required:
+            cols.append(missing_of(F.col(f.column), t).alias(f"_m_{f.column}"))
+    step2 = step1.select("*", *cols)
+    flags = []
+    for f in fields:
+        v, m = F.col(f"_v_{f.column}"), F.col(f"_m_{f.column}") if (f.kind == "text" or not f.required) else None
+        if f.kind == "text":
+            too_long = (F.char_length(v) > f.max_len) if f.max_len else F.lit(False)
+            flag = (m | too_long) if f.required else (~m & too_long)
+        else:
+            flag = v.isNull() if f.required else (~m & v.isNull())
+        flags.append(F.coalesce(flag, F.lit(False)).alias(f"_x_{f.column}"))
+    step3 = step2.select("*", *flags)
+    bad = F.lit(False)
+    for f in fields:
+        bad = bad | F.col(f"_x_{f.column}")
+    return step3.withColumn("_bad", bad)
+
+
+def failed_fields_of(contract: FeedContract) -> Column:
+    """Sorted names of the failing columns, from ``checked`` lines."""
+    names = sorted(f.column for f in contract.fields)
+    return F.array_compact(F.array(*[F.when(F.col(f"_x_{c}"), F.lit(c)) for c in names]))
+
+
 def failed_fields(contract: FeedContract) -> Column:
-    """Sorted names of the columns whose value breaks the contract."""
+    """Sorted names of the columns whose raw value breaks the contract."""
     flags = [F.when(f.violation(F.col(f.column)), F.lit(f.column)) for f in sorted(
         contract.fields, key=lambda f: f.column)]
     return F.array_compact(F.array(*flags))
@@ -158,7 +210,8 @@ def file_report(raw: DataFrame, arrivals: DataFrame, contract: FeedContract) ->
     Columns: file_name, arrived_at, rows, bad_rows, unknown_columns,
     missing_columns, accepted.
     """
-    per_file = (raw.select("source_file", line_is_bad(contract).alias("_bad"))
+    per_file = (checked(raw.select("source_file", *contract.columns), contract)
+                .select("source_file", "_bad")
                 .groupBy("source_file")
                 .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad_rows")))
     files = arrivals.where(F.col("feed") == contract.feed).select("file_name", "arrived_at", "header")
@@ -195,8 +248,9 @@ def rejection_message(report: DataFrame) -> Column:
     return F.when(~F.col("accepted"), parts)
 
 
-def accepted_lines(raw: DataFrame, report: DataFrame) -> DataFrame:
-    """Raw lines of accepted files with the file's arrival stamps.
+def accepted_lines(raw: DataFrame, report: DataFrame, contract: FeedContract | None = None) -> DataFrame:
+    """Raw lines of accepted files with the file's arrival stamps; with a
+    contract, also the typed ``_v_<column>`` values.
 
     The accepted-file list has one row per file, so the join is a broadcast
     at runtime when it is small and a shuffle join otherwise.
@@ -204,7 +258,10 @@ def accepted_lines(raw: DataFrame, report: DataFrame) -> DataFrame:
     files = (report.where("accepted")
              .select(F.col("file_name").alias("source_file"),
                      F.col("arrived_at").alias("loaded_at")))
-    return raw.join(files, "source_file")
+    lines = raw.join(files, "source_file")
+    if contract is None:
+        return lines
+    return checked(lines, contract)
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -213,14 +270,13 @@ def stamp(df: DataFrame) -> DataFrame:
 
 def quarantined_lines(raw: DataFrame, contract: FeedContract) -> DataFrame:
     """Invalid lines with the sorted list of fields they fail."""
-    return (raw.withColumn("failed_fields", failed_fields(contract))
-            .where(F.size("failed_fields") > 0)
-            .select("source_file", *contract.columns, "failed_fields"))
+    return (checked(raw, contract).withColumn("failed_fields", failed_fields_of(contract))
+            .where("_bad").select("source_file", *contract.columns, "failed_fields"))
 
 
 def valid_lines(raw: DataFrame, contract: FeedContract) -> DataFrame:
     """Lines that pass every field rule, whatever the rest of their file."""
-    return raw.where(~line_is_bad(contract))
+    return checked(raw, contract).where(~F.col("_bad"))
 
 
 def schema_drift_report(arrivals: DataFrame) -> DataFrame:

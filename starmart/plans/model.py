@@ -12,7 +12,7 @@ A line without a current product adds nothing to money but counts as an order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,36 +88,84 @@ SALES_MEASURES = {"revenue", "profit", "orders", "unique_customers", "revenue_pe
 RETURN_MEASURES = {"returned_units", "return_rate"}
 
 
-@dataclass(frozen=True)
+class ModelDims:
+    """Lazy access to the dimensions a model may need. Each is built on first
+    use, so a query pays only for the dimensions it groups or filters by."""
+
+    def __init__(self, territory: Callable[[], DataFrame], products: Callable[[], DataFrame],
+                 customers: Callable[[], DataFrame], calendar: Callable[[], DataFrame],
+                 roles: Callable[[], DataFrame]):
+        self._sources = {"territory": territory, "products": products, "customers": customers,
+                         "calendar": calendar, "roles": roles}
+        self._built: dict[str, DataFrame] = {}
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._sources[name]()
+        return self._built[name]
+
+
 class SalesModel:
-    lines: DataFrame            # priced sales lines
-    returns: DataFrame          # returns fact
-    territory: DataFrame        # dim_territory
-    products: DataFrame         # product_hierarchy (current products)
-    customers: DataFrame        # current dim_customer rows
-    calendar: DataFrame         # dim_calendar
-    roles: DataFrame | None = None
+    """Priced sales lines and returns with lazily attached dimensions.
+
+    Filters (slicers, roles) are kept as semi-joins to apply to both facts.
+    """
+
+    def __init__(self, lines: Callable[[], DataFrame], returns: Callable[[], DataFrame],
+                 dims: ModelDims, keeps: tuple = ()):
+        self._lines, self._returns, self.dims, self._keeps = lines, returns, dims, keeps
 
     @classmethod
     def from_mart(cls, mart) -> "SalesModel":
-        return cls(lines=priced_lines(mart.fact_sales, mart.current_products),
-                   returns=mart.fact_returns, territory=mart.dim_territory,
-                   products=mart.product_hierarchy, customers=mart.current_customers,
-                   calendar=mart.dim_calendar, roles=mart.raw.role_scopes)
+        dims = ModelDims(territory=lambda: mart.dim_territory, products=lambda: mart.product_hierarchy,
+                         customers=lambda: mart.current_customers, calendar=lambda: mart.dim_calendar,
+                         roles=lambda: mart.raw.role_scopes)
+        return cls(lambda: priced_lines(mart.fact_sales, mart.current_products),
+                   lambda: mart.fact_returns, dims)
+
+    @property
+    def territory(self) -> DataFrame:
+        return self.dims.get("territory")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.dims.get("products")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.dims.get("customers")
+
+    @property
+    def calendar(self) -> DataFrame:
+        return self.dims.get("calendar")
+
+    @property
+    def roles(self) -> DataFrame:
+        return self.dims.get("roles")
+
+    def _filtered(self, df: DataFrame) -> DataFrame:
+        for column, keys in self._keeps:
+            df = df.join(keys(), column, "left_semi")
+        return df
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._filtered(self._lines())
+
+    @property
+    def returns(self) -> DataFrame:
+        return self._filtered(self._returns())
 
     # filters ---------------------------------------------------------------
-    def _keep(self, territories: DataFrame | None = None,
-              products: DataFrame | None = None) -> "SalesModel":
-        lines, returns = self.lines, self.returns
+    def _keep(self, territories: Callable[[], DataFrame] | None = None,
+              products: Callable[[], DataFrame] | None = None) -> "SalesModel":
+        keeps = list(self._keeps)
         if territories is not None:
-            keys = territories.select(F.col("sales_territory_key").alias("territory_key"))
-            lines = lines.join(keys, "territory_key", "left_semi")
-            returns = returns.join(keys, "territory_key", "left_semi")
+            keeps.append(("territory_key", lambda: territories().select(
+                F.col("sales_territory_key").alias("territory_key"))))
         if products is not None:
-            keys = products.select("product_key")
-            lines = lines.join(keys, "product_key", "left_semi")
-            returns = returns.join(keys, "product_key", "left_semi")
-        return replace(self, lines=lines, returns=returns)
+            keeps.append(("product_key", lambda: products().select("product_key")))
+        return SalesModel(self._lines, self._returns, self.dims, tuple(keeps))
 
     def slice(self, **equals) -> "SalesModel":
         """Keep fact rows whose territory and product attributes equal the given
@@ -133,8 +181,8 @@ class SalesModel:
             for k, v in attrs.items():
                 out = out & (F.col(k).isin(*v) if isinstance(v, (list, tuple, set)) else (F.col(k) == v))
             return out
-        return self._keep(self.territory.where(cond(terr)) if terr else None,
-                          self.products.where(cond(prod)) if prod else None)
+        return self._keep((lambda: self.territory.where(cond(terr))) if terr else None,
+                          (lambda: self.products.where(cond(prod))) if prod else None)
 
     def role_territories(self) -> DataFrame:
         """(role_name, sales_territory_key) for every territory each role sees."""
@@ -150,8 +198,7 @@ class SalesModel:
     def for_role(self, role: str) -> "SalesModel":
         """Row-level security: keep only rows of territories the role sees. A role
         that is not defined sees nothing."""
-        seen = self.role_territories().where(F.col("role_name") == role)
-        return self._keep(territories=seen)
+        return self._keep(territories=lambda: self.role_territories().where(F.col("role_name") == role))
 
     # evaluation ------------------------------------------------------------
     def _sales_with(self, attrs: list[str]) -> DataFrame:

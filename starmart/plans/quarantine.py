@@ -18,13 +18,11 @@ def quarantine_load(wh: Warehouse, raw: RawTables) -> DataFrame:
     exactly one of them."""
     arrivals = raw.file_arrivals.where(F.col("feed") == "sales").select(
         F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"))
-    lines = raw.sales_rows.withColumn("failed_fields", C.failed_fields(C.SALES))
-    bad = lines.where(F.size("failed_fields") > 0).select("source_file", *C.SALES.columns, "failed_fields")
-    good = lines.where(F.size("failed_fields") == 0).join(arrivals, "source_file")
-    typed = C.stamp(good.select(
-        *[C.SALES.field(c).parsed(F.col(c)).alias(c) if c != "order_number"
-          else F.trim("order_number").alias(c) for c in C.SALES.columns],
-        "loaded_at", "source_file"))
+    lines = C.checked(raw.sales_rows, C.SALES).withColumn("failed_fields", C.failed_fields_of(C.SALES))
+    bad = lines.where("_bad").select("source_file", *C.SALES.columns, "failed_fields")
+    good = lines.where(~F.col("_bad")).join(arrivals, "source_file")
+    typed = C.stamp(good.select(*[F.col(f"_v_{c}").alias(c) for c in C.SALES.columns],
+                                "loaded_at", "source_file"))
     wh.replace("quarantine/sales", bad)
     wh.append_landing("landing/sales", typed)
     return wh.current("quarantine/sales")

@@ -11,54 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import is_missing
 from starmart.functions.text import title_case
 from starmart.plans import contracts as C
 
 STAMPS = ("loaded_at", "batch_id", "source_file")
 
 
-def _typed(contract: C.FeedContract, column: str):
-    return contract.field(column).parsed(F.col(column)).alias(column)
+def _v(column: str):
+    """The typed value computed by the contract check."""
+    return F.col(f"_v_{column}").alias(column)
 
 
 def stage_sales(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
     report = report if report is not None else C.file_report(raw, arrivals, C.SALES)
-    lines = C.accepted_lines(raw, report)
-    return C.stamp(lines.select(
-        _typed(C.SALES, "order_date"), _typed(C.SALES, "stock_date"),
-        F.trim("order_number").alias("order_number"),
-        _typed(C.SALES, "product_key"), _typed(C.SALES, "customer_key"),
-        _typed(C.SALES, "territory_key"), _typed(C.SALES, "order_line_item"),
-        _typed(C.SALES, "order_quantity"), "loaded_at", "source_file",
-    )).select(*C.SALES.columns, *STAMPS)
+    lines = C.accepted_lines(raw, report, C.SALES)
+    return C.stamp(lines.select(*[_v(c) for c in C.SALES.columns], "loaded_at", "source_file")
+                   ).select(*C.SALES.columns, *STAMPS)
 
 
 def stage_returns(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
     report = report if report is not None else C.file_report(raw, arrivals, C.RETURNS)
-    lines = C.accepted_lines(raw, report)
-    return C.stamp(lines.select(
-        *[_typed(C.RETURNS, c) for c in C.RETURNS.columns], "loaded_at", "source_file",
-    )).select(*C.RETURNS.columns, *STAMPS)
+    lines = C.accepted_lines(raw, report, C.RETURNS)
+    return C.stamp(lines.select(*[_v(c) for c in C.RETURNS.columns], "loaded_at", "source_file")
+                   ).select(*C.RETURNS.columns, *STAMPS)
 
 
 def stage_customers(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """Trimmed prefix (empty as NULL), title-cased names, trimmed lower-case
     e-mail, empty gender as NULL, typed numbers and dates; other text as given."""
     report = report if report is not None else C.file_report(raw, arrivals, C.CUSTOMERS)
-    lines = C.accepted_lines(raw, report)
-    prefix = F.trim("prefix")
+    lines = C.accepted_lines(raw, report, C.CUSTOMERS)
+    prefix = F.col("_v_prefix")
     return C.stamp(lines.select(
-        _typed(C.CUSTOMERS, "customer_key"),
+        _v("customer_key"),
         F.when(prefix != "", prefix).alias("prefix"),
         title_case(F.col("first_name")).alias("first_name"),
         title_case(F.col("last_name")).alias("last_name"),
-        _typed(C.CUSTOMERS, "birth_date"),
+        _v("birth_date"),
         F.col("marital_status"),
         F.when(F.col("gender") != "", F.col("gender")).alias("gender"),
-        F.lower(F.trim("email_address")).alias("email_address"),
-        _typed(C.CUSTOMERS, "annual_income"),
-        _typed(C.CUSTOMERS, "total_children"),
+        F.lower(F.col("_v_email_address")).alias("email_address"),
+        _v("annual_income"), _v("total_children"),
         F.col("education_level"), F.col("occupation"), F.col("home_owner"),
         "loaded_at", "source_file",
     )).select(*C.CUSTOMERS.columns, *STAMPS)
@@ -68,21 +61,22 @@ def stage_products(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None
     """'N/A' for a missing colour and for a missing or '0' size or style;
     typed keys, exact decimal cost and price; other text as given."""
     report = report if report is not None else C.file_report(raw, arrivals, C.PRODUCTS)
-    lines = C.accepted_lines(raw, report)
+    lines = C.accepted_lines(raw, report, C.PRODUCTS)
 
-    def none_as_na(c: str, zero_is_none: bool):
-        cond = F.col(c).isNull() | (F.col(c) == "")
-        if zero_is_none:
-            cond = is_missing(c) | (F.trim(c) == "0")
+    def colour():
+        c = F.col("product_color")
+        return F.when(c.isNull() | (c == ""), F.lit("N/A")).otherwise(c).alias("product_color")
+
+    def none_or_zero(c: str):
+        cond = F.col(f"_m_{c}") | (F.col(f"_v_{c}") == "0")
         return F.when(cond, F.lit("N/A")).otherwise(F.col(c)).alias(c)
 
     return C.stamp(lines.select(
-        _typed(C.PRODUCTS, "product_key"), _typed(C.PRODUCTS, "product_subcategory_key"),
+        _v("product_key"), _v("product_subcategory_key"),
         "product_sku", "product_name", "model_name", "product_description",
-        none_as_na("product_color", False),
-        none_as_na("product_size", True), none_as_na("product_style", True),
-        _typed(C.PRODUCTS, "product_cost").cast("decimal(10,4)").alias("product_cost"),
-        _typed(C.PRODUCTS, "product_price").cast("decimal(10,2)").alias("product_price"),
+        colour(), none_or_zero("product_size"), none_or_zero("product_style"),
+        F.col("_v_product_cost").cast("decimal(10,4)").alias("product_cost"),
+        F.col("_v_product_price").cast("decimal(10,2)").alias("product_price"),
         "loaded_at", "source_file",
     )).select(*C.PRODUCTS.columns, *STAMPS)
 
@@ -90,10 +84,9 @@ def stage_products(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None
 def stage_territories(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """Territory rows kept as given, with the key as int."""
     report = report if report is not None else C.file_report(raw, arrivals, C.TERRITORIES)
-    lines = C.accepted_lines(raw, report)
+    lines = C.accepted_lines(raw, report, C.TERRITORIES)
     return C.stamp(lines.select(
-        _typed(C.TERRITORIES, "sales_territory_key"), "region", "country", "continent",
-        "loaded_at", "source_file",
+        _v("sales_territory_key"), "region", "country", "continent", "loaded_at", "source_file",
     )).select(*C.TERRITORIES.columns, *STAMPS)
 
 

@@ -19,6 +19,19 @@ TABLES = (
 )
 
 
+LINE_TABLES = ("sales_rows", "return_rows", "customer_extracts", "product_extracts")
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when the scan yields
+    fewer (a few large files with few row groups). Parsing every field of
+    every line is CPU-bound, so idle cores cost more than one round-robin
+    shuffle. A large input already has enough splits and is left unshuffled."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 class RawTables:
     """Lazy access to the raw tables stored as Parquet below one folder."""
 
@@ -30,7 +43,10 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        if name in LINE_TABLES:
+            df = spread(df, self.spark.sparkContext.defaultParallelism)
+        return df
 
     def with_tables(self, **tables: DataFrame) -> "RawTables":
         """A copy in which the named tables are replaced by given DataFrames."""
