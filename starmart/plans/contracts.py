@@ -147,33 +147,33 @@ def checked(raw: DataFrame, contract: FeedContract) -> DataFrame:
     """Raw lines with, per field, the typed value ``_v_<column>`` and the
     violation flag ``_x_<column>``, plus ``_bad`` for the whole line.
 
-    Each value is trimmed once and parsed once in its own projection; the
-    flags only refer to those columns, so the generated code stays small and
-    the staging step reuses the typed values.
+    Each value is parsed once in one projection; the flags in the next only
+    refer to those columns, so no parse is repeated and the generated code
+    stays small. The staging step reuses the typed values.
     """
     fields = contract.fields
-    step1 = raw.select("*", *[F.trim(F.col(f.column)).alias(f"_t_{f.column}") for f in fields])
-    cols = []
+    parsed = []
     for f in fields:
-        t = F.col(f"_t_{f.column}")
-        cols.append(f.parse_trimmed(t).alias(f"_v_{f.column}"))
+        raw_value = F.col(f.column)
+        t = F.trim(raw_value)
+        parsed.append(f.parse_trimmed(t).alias(f"_v_{f.column}"))
         if f.kind == "text" or not f.required:
-            cols.append(missing_of(F.col(f.column), t).alias(f"_m_{f.column}"))
-    step2 = step1.select("*", *cols)
+            parsed.append(missing_of(raw_value, t).alias(f"_m_{f.column}"))
+    step = raw.select("*", *parsed)
     flags = []
     for f in fields:
-        v, m = F.col(f"_v_{f.column}"), F.col(f"_m_{f.column}") if (f.kind == "text" or not f.required) else None
+        v = F.col(f"_v_{f.column}")
+        m = F.col(f"_m_{f.column}") if (f.kind == "text" or not f.required) else None
         if f.kind == "text":
             too_long = (F.char_length(v) > f.max_len) if f.max_len else F.lit(False)
             flag = (m | too_long) if f.required else (~m & too_long)
         else:
             flag = v.isNull() if f.required else (~m & v.isNull())
-        flags.append(F.coalesce(flag, F.lit(False)).alias(f"_x_{f.column}"))
-    step3 = step2.select("*", *flags)
-    bad = F.lit(False)
-    for f in fields:
-        bad = bad | F.col(f"_x_{f.column}")
-    return step3.withColumn("_bad", bad)
+        flags.append(F.coalesce(flag, F.lit(False)))
+    bad = flags[0]
+    for fl in flags[1:]:
+        bad = bad | fl
+    return step.select("*", *[fl.alias(f"_x_{f.column}") for f, fl in zip(fields, flags)], bad.alias("_bad"))
 
 
 def failed_fields_of(contract: FeedContract) -> Column:
