@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from starmart.plans.model import orders_count, revenue_sum
 
 LAGS = (0, 1, 2, 3, 5, 11)
+FORECAST_SCHEMA = ("product_key int, target_month date, forecast_orders double, has_planner_target boolean, "
+                   "proposed_target_orders bigint")
+RISK_SCHEMA = ("product_key int, territory_key int, units_sold bigint, units_returned bigint, "
+               "observed_rate double, risk_score double")
+CLUSTER_SCHEMA = "customer_key int, recency_days int, frequency bigint, monetary decimal(26,2), cluster int"
 
 
 def _month_index(date_col: str):
@@ -65,7 +70,7 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
     monthly = monthly_orders(fact_sales)
     last = monthly.agg(F.max("m")).first()[0]
     if last is None:
-        raise ValueError("no sales to learn from")
+        return fact_sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     origins = monthly.select("product_key").distinct().withColumn("m", F.lit(last))
     feats = _lag_features(monthly, origins)
     parts = []
@@ -121,6 +126,8 @@ def return_risk_scores(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFr
     """Per product and territory: units sold and returned and the learned
     chance that a sold unit comes back."""
     frame = return_risk_frame(fact_sales, fact_returns)
+    if frame.isEmpty():
+        return fact_sales.sparkSession.createDataFrame([], RISK_SCHEMA)
     model = return_risk_model(frame)
     pairs = (frame.groupBy("product_key", "territory_key")
              .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_returned").alias("units_returned"))
@@ -147,6 +154,9 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
 def customer_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means (iterative, k-means|| start) on log-scaled, standardised RFM."""
     rfm = customer_rfm(lines)
+    if rfm.isEmpty():
+        return lines.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
+    k = min(k, rfm.count())
     feats = rfm.select("*", F.log1p("recency_days").alias("r"), F.log1p("frequency").alias("f"),
                        F.log1p(F.col("monetary").cast("double")).alias("mv"))
     pipe = Pipeline(stages=[

@@ -155,7 +155,7 @@ class Loader:
         """Apply every landed batch above each fact's high-water mark."""
         sales = self.wh.landing(LANDING["sales"])
         if sales is not None:
-            mark = self.wh.mark("fact_sales") or dt.datetime(1900, 1, 1)
+            mark = self.wh.mark("mart/fact_sales") or dt.datetime(1900, 1, 1)
             delta = sales.where(F.col("loaded_at") > lit_ts(mark))
             top = delta.agg(F.max("loaded_at")).first()[0]
             if top is not None:
@@ -163,20 +163,36 @@ class Loader:
                                     "order_date", FX.SALES_COLUMNS, mark=top)
         rets = self.wh.landing(LANDING["returns"])
         if rets is not None:
-            mark = self.wh.mark("fact_returns") or dt.datetime(1900, 1, 1)
+            mark = self.wh.mark("mart/fact_returns") or dt.datetime(1900, 1, 1)
             delta = rets.where(F.col("loaded_at") > lit_ts(mark))
             top = delta.agg(F.max("loaded_at")).first()[0]
             if top is not None:
                 self.wh.upsert_fact("fact_returns", FX.returns_delta(delta), FX.RETURN_GRAIN,
                                     ["loaded_at", "batch_id"], "return_date", FX.RETURNS_COLUMNS, mark=top)
 
+    def empty_like(self, name: str) -> DataFrame:
+        """An empty frame with the schema of a mart table, derived by running
+        its own build on zero raw rows."""
+        from starmart.plans.mart import Mart
+        empty = Mart(self.raw.with_tables(**{t: self.raw.table(t).limit(0) for t in (
+            "sales_rows", "return_rows", "customer_extracts", "product_extracts", "territory_lookup")}))
+        return {
+            "fact_sales": lambda: empty.fact_sales, "fact_returns": lambda: empty.fact_returns,
+            "dim_customer": lambda: empty.dim_customer, "dim_product": lambda: empty.dim_product,
+            "dim_territory": lambda: empty.dim_territory,
+            "dim_calendar": lambda: D.dim_calendar(self.spark, dt.date(2000, 1, 1), dt.date(2000, 1, 1)),
+            "product_categories": lambda: empty.seed_categories,
+            "product_subcategories": lambda: empty.seed_subcategories,
+            "stage_customers": lambda: empty.stage_customers, "stage_sales": lambda: empty.stage_sales,
+        }[name]()
+
     def mart_tables(self) -> dict[str, DataFrame]:
         names = ["dim_customer", "dim_product", "dim_territory", "dim_calendar",
                  "product_categories", "product_subcategories"]
         out = {n: self.wh.current(f"mart/{n}") for n in names}
         out["fact_sales"] = self.wh.fact("fact_sales")
         out["fact_returns"] = self.wh.fact("fact_returns")
-        return out
+        return {n: (df if df is not None else self.empty_like(n)) for n, df in out.items()}
 
 
 def full_load(loader: Loader, run_time: dt.datetime) -> DataFrame:
@@ -218,6 +234,8 @@ def incremental_load(loader: Loader, after: dt.datetime, upto: dt.datetime) -> D
     loader.append_files("sales", after, upto)
     loader.build_facts()
     sales = loader.wh.landing(LANDING["sales"])
+    if sales is None:
+        return loader.empty_like("stage_sales")
     arr = loader.raw.file_arrivals.where((F.col("feed") == "sales") & (F.col("arrived_at") > lit_ts(after))
                                          & (F.col("arrived_at") <= lit_ts(upto)))
     return sales.join(arr.select(F.col("file_name").alias("source_file")), "source_file", "left_semi") \
@@ -240,6 +258,8 @@ def dims_load(loader: Loader, run_time: dt.datetime) -> DataFrame:
             loader.advance_snapshot(feed, rows, arrived)
     loader.rebuild_dimensions()
     cust = loader.wh.current(LANDING["customers"])
+    if cust is None:
+        cust = loader.empty_like("stage_customers")
     return cust.select(*C.CUSTOMERS.columns, "loaded_at", "batch_id")
 
 

@@ -35,6 +35,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("mark", T.TimestampNTZType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
 LOG_SCHEMA = T.StructType([
@@ -78,8 +79,9 @@ class Warehouse:
                 .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
         return rows[0] if rows else None
 
-    def commit(self, table: str, version: str | None = None, mark: dt.datetime | None = None) -> None:
-        row = [(table, version, mark, utc_now())]
+    def commit(self, table: str, version: str | None = None, mark: dt.datetime | None = None,
+               schema: T.StructType | None = None) -> None:
+        row = [(table, version, mark, utc_now(), schema.json() if schema is not None else None)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
 
@@ -96,44 +98,55 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table, version))
-        self.commit(table, version, mark)
+        self.commit(table, version, mark, df.schema)
         return version
 
+    def _schema_of(self, table: str) -> T.StructType | None:
+        rows = (self.commits().where((F.col("table_name") == table) & F.col("schema_json").isNotNull())
+                .orderBy(F.col("committed_at").desc()).select("schema_json").limit(1).collect())
+        return T.StructType.fromJson(__import__("json").loads(rows[0][0])) if rows else None
+
+    def _read(self, path: str, table: str) -> DataFrame | None:
+        """Read a stored table; an empty table (no data files) comes back as an
+        empty frame of its recorded schema."""
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:  # no data files: fall back to the recorded schema
+            schema = self._schema_of(table)
+            return None if schema is None else self.spark.createDataFrame([], schema)
+
     def current(self, table: str) -> DataFrame | None:
         c = self.last_commit(table)
         if c is None or c.version is None:
             return None
-        try:
-            return self.spark.read.parquet(self.path(table, c.version))
-        except Exception:  # version folder committed but still empty
-            return None
+        return self._read(self.path(table, c.version), table)
 
-    def _append_dir(self, table: str) -> str:
+    def _append_dir(self, table: str, schema: T.StructType) -> str:
         c = self.last_commit(table)
         if c is None or c.version is None:
-            self.commit(table, "v0")
+            self.commit(table, "v0", schema=schema)
             return self.path(table, "v0")
         return self.path(table, c.version)
 
     def append_landing(self, table: str, df: DataFrame) -> None:
         """Append batches to the current version of a landing table."""
-        df.write.mode("append").partitionBy("batch_id").parquet(self._append_dir(table))
+        df.write.mode("append").partitionBy("batch_id").parquet(self._append_dir(table, df.schema))
 
     def overwrite_landing_batches(self, table: str, df: DataFrame) -> None:
         """Write the given batches, replacing any earlier write of the same
         batches (idempotent for retried stream micro-batches)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._append_dir(table)))
+         .partitionBy("batch_id").parquet(self._append_dir(table, df.schema)))
 
     def landing(self, table: str) -> DataFrame | None:
         return self.current(table)
 
     # partitioned facts ------------------------------------------------------
     def fact(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("mart", table)).drop(MONTH)
-        except Exception:  # fact not built yet
+        if self.last_commit(f"mart/{table}") is None:
             return None
+        df = self._read(self.path("mart", table), f"mart/{table}")
+        return None if df is None else df.drop(MONTH)
 
     def upsert_fact(self, table: str, delta: DataFrame, key: list[str], order: list[str],
                     date_col: str, columns: list[str], mark: dt.datetime | None = None) -> None:
@@ -148,9 +161,9 @@ class Warehouse:
         delta = (delta.select(*columns).withColumn(MONTH, year_month(date_col))
                  .withColumn(PRIORITY, F.lit(1)))
         current = self.fact(table)
-        if current is not None:
+        if current is not None and current.columns:
             months = delta.select(MONTH).distinct()
-            touched = (self.spark.read.parquet(target_path)
+            touched = (self._read(target_path, f"mart/{table}")
                        .join(F.broadcast(months), MONTH, "left_semi")
                        .select(*columns, MONTH).withColumn(PRIORITY, F.lit(0)))
             merged = latest_per_key(touched.unionByName(delta), key, order + [PRIORITY])
@@ -158,9 +171,11 @@ class Warehouse:
             merged = delta
         staging = self.path("_staging", table, uuid.uuid4().hex)
         merged.select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
-        self.commit(table, None, mark)
+        staged = self._read_staging(staging)
+        if staged is not None:
+            (staged.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
+        self.commit(f"mart/{table}", None, mark, merged.select(*columns, MONTH).schema)
 
     def replace_slices(self, table: str, rows: DataFrame, slice_col: str, date_col: str,
                        columns: list[str]) -> None:
@@ -172,14 +187,23 @@ class Warehouse:
         if self.fact(table) is not None:
             months = rows.select(MONTH).distinct()
             slices = rows.select(slice_col).distinct()
-            kept = (self.spark.read.parquet(target_path)
+            kept = (self._read(target_path, f"mart/{table}")
                     .join(F.broadcast(months), MONTH, "left_semi")
                     .join(slices, slice_col, "left_anti").select(*columns, MONTH))
             rows = kept.unionByName(rows)
         staging = self.path("_staging", table, uuid.uuid4().hex)
         rows.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
+        staged = self._read_staging(staging)
+        if staged is not None:
+            (staged.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
+        self.commit(f"mart/{table}", None, None, rows.schema)
+
+    def _read_staging(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:  # the merged rows were empty: nothing to publish
+            return None
 
     # run log ------------------------------------------------------------------
     def run_log(self) -> DataFrame:
