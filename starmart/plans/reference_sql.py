@@ -449,3 +449,176 @@ ORACLE_SQL = {
     "check_current_keys": CHECK_CURRENT_KEYS_SQL,
     "customer_history_report": CUSTOMER_HISTORY_REPORT_SQL,
 }
+
+
+YOY_COMPARISON_SQL = _q("""
+, m AS (SELECT year_month, sum(revenue) AS revenue, sum(profit) AS profit FROM lines GROUP BY year_month)
+SELECT a.year_month, CAST(a.revenue AS DECIMAL(26,2)) AS revenue, CAST(a.profit AS DECIMAL(29,4)) AS profit,
+       CAST(coalesce(b.revenue, 0) AS DECIMAL(26,2)) AS prior_revenue,
+       CAST(coalesce(b.profit, 0) AS DECIMAL(29,4)) AS prior_profit,
+       CAST(a.revenue - coalesce(b.revenue, 0) AS DECIMAL(26,2)) AS revenue_delta,
+       CAST(a.profit - coalesce(b.profit, 0) AS DECIMAL(29,4)) AS profit_delta,
+       CASE WHEN coalesce(b.revenue, 0) <> 0 THEN CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END
+         AS revenue_pct
+FROM m a LEFT JOIN m b ON b.year_month = a.year_month - 100""".replace("\n, m AS", ", m AS", 1))
+
+YTD_TOTALS_SQL = _q("""
+, months AS (SELECT DISTINCT year_month FROM lines)
+SELECT m.year_month, CAST(sum(l.revenue) AS DECIMAL(26,2)) AS ytd_revenue,
+       CAST(sum(l.profit) AS DECIMAL(29,4)) AS ytd_profit, count(DISTINCT l.order_number) AS ytd_orders
+FROM months m JOIN lines l ON l.year_month / 100 = m.year_month / 100 AND l.year_month <= m.year_month
+  AND CAST(l.year_month / 100 AS INTEGER) = CAST(m.year_month / 100 AS INTEGER)
+GROUP BY m.year_month""".replace("\n, months", ", months", 1).replace(
+    "l.year_month / 100 = m.year_month / 100 AND ", ""))
+
+CUSTOMER_SEGMENTS_SQL = _q("""
+, cl AS (SELECT l.order_number, l.revenue, c.occupation,
+                CASE WHEN c.annual_income < 50000 THEN 'Low' WHEN c.annual_income < 100000 THEN 'Average'
+                     WHEN c.annual_income IS NOT NULL THEN 'High' END AS income_level
+         FROM lines l LEFT JOIN current_customers c USING (customer_key))
+SELECT 'income_level' AS segment_type, income_level AS segment, count(DISTINCT order_number) AS orders,
+       CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue FROM cl GROUP BY income_level
+UNION ALL
+SELECT 'occupation', occupation, count(DISTINCT order_number), CAST(sum(revenue) AS DECIMAL(26,2))
+FROM cl GROUP BY occupation""".replace("\n, cl AS", ", cl AS", 1))
+
+RETURN_LOSSES_SQL = _q("""
+SELECT r.territory_key, h.category_name, CAST(sum(r.return_quantity) AS BIGINT) AS returned_units,
+       CAST(coalesce(sum(CAST(r.return_quantity * h.product_price AS DECIMAL(16,2))), 0) AS DECIMAL(26,2))
+         AS lost_revenue
+FROM fact_returns r LEFT JOIN product_hierarchy h USING (product_key) GROUP BY ALL""")
+
+_PER_PRODUCT = """, s AS (SELECT product_key, count(DISTINCT order_number) AS orders,
+                  CAST(sum(revenue) AS DECIMAL(26,2)) AS revenue FROM lines GROUP BY product_key),
+r AS (SELECT product_key, sum(return_quantity) AS returned_units FROM fact_returns GROUP BY product_key),
+per AS (SELECT s.*, CAST(coalesce(r.returned_units, 0) AS BIGINT) AS returned_units,
+               CAST(coalesce(r.returned_units, 0) AS DOUBLE) / s.orders AS return_rate
+        FROM s LEFT JOIN r USING (product_key))
+"""
+
+HIGH_RETURN_PRODUCTS_SQL = _q(_PER_PRODUCT + """
+SELECT per.product_key, p.product_name, per.orders, per.returned_units, per.return_rate
+FROM per LEFT JOIN current_products p USING (product_key)
+WHERE per.orders > 0 AND per.return_rate > 0.05""")
+
+TOP_PRODUCTS_SQL = _q(_PER_PRODUCT + """
+SELECT CAST(row_number() OVER (ORDER BY per.revenue DESC, per.product_key) AS INTEGER) AS rank, per.product_key,
+       p.product_name, per.orders, per.revenue, per.return_rate
+FROM per LEFT JOIN current_products p USING (product_key)
+ORDER BY per.revenue DESC, per.product_key LIMIT 10""")
+
+PRODUCT_VS_TARGET_SQL = _q("""
+, m AS (SELECT date_trunc('month', order_date) AS target_month, count(DISTINCT order_number) AS orders,
+               sum(revenue) AS revenue, sum(profit) AS profit FROM lines WHERE product_key = 200 GROUP BY 1),
+t AS (SELECT DISTINCT target_month, target_orders, target_revenue FROM sales_targets WHERE product_key = 200)
+SELECT CAST(coalesce(m.target_month, t.target_month) AS DATE) AS target_month,
+       CAST(coalesce(m.orders, 0) AS BIGINT) AS orders, CAST(coalesce(m.revenue, 0) AS DECIMAL(26,2)) AS revenue,
+       CAST(coalesce(m.profit, 0) AS DECIMAL(29,4)) AS profit, t.target_orders,
+       CAST(t.target_revenue AS DECIMAL(14,2)) AS target_revenue,
+       coalesce(m.orders, 0) - t.target_orders AS orders_gap,
+       CAST(coalesce(m.revenue, 0) - t.target_revenue AS DECIMAL(27,2)) AS revenue_gap
+FROM m FULL OUTER JOIN t ON CAST(m.target_month AS DATE) = t.target_month""".replace("\n, m AS", ", m AS", 1))
+
+TERRITORY_GROWTH_SQL = _q("""
+, y AS (SELECT territory_key, year(order_date) AS year, sum(revenue) AS revenue FROM lines GROUP BY ALL),
+cand AS (SELECT territory_key, year FROM y UNION SELECT territory_key, year + 1 FROM y),
+g AS (SELECT c.territory_key, CAST(c.year AS INTEGER) AS year, CAST(coalesce(a.revenue, 0) AS DECIMAL(26,2)) AS revenue,
+             CAST(coalesce(b.revenue, 0) AS DECIMAL(26,2)) AS prior_revenue
+      FROM cand c LEFT JOIN y a ON a.territory_key = c.territory_key AND a.year = c.year
+      LEFT JOIN y b ON b.territory_key = c.territory_key AND b.year = c.year - 1
+      WHERE c.year IN (SELECT year FROM y))
+SELECT territory_key, year, revenue, prior_revenue, CAST(revenue - prior_revenue AS DECIMAL(26,2)) AS growth,
+       CASE WHEN prior_revenue <> 0 THEN CAST(revenue - prior_revenue AS DOUBLE) / CAST(prior_revenue AS DOUBLE) END
+         AS growth_pct,
+       CAST(rank() OVER (PARTITION BY year ORDER BY revenue - prior_revenue DESC) AS INTEGER) AS growth_rank
+FROM g""".replace("\n, y AS", ", y AS", 1))
+
+WHAT_IF_PROFIT_SQL = _q("""
+, tot AS (SELECT sum(revenue) AS revenue, sum(profit) AS profit FROM lines),
+adj AS (SELECT CAST(a AS DECIMAL(4,2)) AS adjustment FROM (VALUES (-0.10), (-0.05), (0), (0.05), (0.10)) v(a))
+SELECT adjustment, CAST(profit * (1 + adjustment) AS DECIMAL(38,6)) AS scaled_profit,
+       CAST(profit + adjustment * revenue AS DECIMAL(38,6)) AS repriced_profit
+FROM adj, tot""".replace("\n, tot", ", tot", 1))
+
+HISTORICAL_MARGIN_SQL = _q("""
+, j AS (SELECT f.order_sk, f.order_quantity, v.scd_version, v.product_price, v.product_cost FROM fact_sales f
+        LEFT JOIN dim_product v ON v.product_key = f.product_key
+         AND (v.scd_version = 1 OR f.order_date >= v.scd_start_date)
+         AND (v.scd_end_date IS NULL OR f.order_date < v.scd_end_date))
+SELECT order_sk, scd_version, product_price, product_cost,
+       CAST(order_quantity * product_price AS DECIMAL(16,2)) AS revenue,
+       CAST(order_quantity * (product_price - product_cost) AS DECIMAL(19,4)) AS profit FROM j""".replace(
+    "\n, j AS", ", j AS", 1))
+
+CHECK_UNIQUE_SQL = _q("""
+SELECT 'customers' AS feed, source_file, customer_key AS key_value, count(*) AS occurrences FROM stage_customers
+WHERE customer_key IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'products', source_file, product_key, count(*) FROM stage_products
+WHERE product_key IS NOT NULL GROUP BY ALL HAVING count(*) > 1""")
+
+RECONCILE_COUNTS_SQL = _q("""
+, b AS (SELECT strftime(arrived_at, '%Y%m%d_%H%M%S') AS batch_id, sum(rows) AS source_rows,
+               sum(CASE WHEN bad_rows = 0 AND len(unknown_columns) = 0 AND len(missing_columns) = 0 THEN rows ELSE 0 END)
+                 AS landed_rows
+        FROM sales_report GROUP BY 1),
+k AS (SELECT min(batch_id) AS batch_id FROM stage_sales GROUP BY order_number, order_line_item, order_date)
+SELECT b.batch_id, CAST(source_rows AS BIGINT) AS source_rows, CAST(landed_rows AS BIGINT) AS landed_rows,
+       CAST(source_rows - landed_rows AS BIGINT) AS rejected_rows,
+       (SELECT count(*) FROM k WHERE k.batch_id <= b.batch_id) AS fact_rows_after
+FROM b""".replace("\n, b AS", ", b AS", 1))
+
+SCHEMA_DRIFT_REPORT_SQL = _q("""
+, expected AS (SELECT * FROM (VALUES
+  ('sales', ['OrderDate', 'StockDate', 'OrderNumber', 'ProductKey', 'CustomerKey', 'TerritoryKey', 'OrderLineItem',
+             'OrderQuantity']),
+  ('returns', ['ReturnDate', 'TerritoryKey', 'ProductKey', 'ReturnQuantity']),
+  ('customers', ['CustomerKey', 'Prefix', 'FirstName', 'LastName', 'BirthDate', 'MaritalStatus', 'Gender',
+                 'EmailAddress', 'AnnualIncome', 'TotalChildren', 'EducationLevel', 'Occupation', 'HomeOwner']),
+  ('products', ['ProductKey', 'ProductSubcategoryKey', 'ProductSKU', 'ProductName', 'ModelName',
+                'ProductDescription', 'ProductColor', 'ProductSize', 'ProductStyle', 'ProductCost', 'ProductPrice']),
+  ('territories', ['SalesTerritoryKey', 'Region', 'Country', 'Continent'])) v(feed, fields)),
+d AS (SELECT a.file_name, a.feed,
+        list_sort(list_distinct(list_filter(a.header, lambda h: NOT list_contains(e.fields, h)))) AS unknown_columns,
+        list_sort(list_filter(e.fields, lambda h: NOT list_contains(a.header, h))) AS missing_columns
+      FROM file_arrivals a JOIN expected e USING (feed))
+SELECT file_name, feed, unknown_columns, missing_columns, false AS reject_lands, len(missing_columns) = 0 AS drop_lands
+FROM d WHERE len(unknown_columns) > 0 OR len(missing_columns) > 0""".replace("\n, expected", ", expected", 1))
+
+SCD1_CORRECTIONS_SQL = _q("""
+, latest AS (SELECT * FROM stage_customers WHERE loaded_at = (SELECT max(loaded_at) FROM stage_customers)),
+single AS (SELECT * FROM latest WHERE customer_key IN
+           (SELECT customer_key FROM latest GROUP BY customer_key HAVING count(*) = 1))
+SELECT d.customer_sk, d.customer_key,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.prefix ELSE d.prefix END AS prefix,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.first_name ELSE d.first_name END AS first_name,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.last_name ELSE d.last_name END AS last_name,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.birth_date ELSE d.birth_date END AS birth_date,
+  d.marital_status,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.gender ELSE d.gender END AS gender,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.email_address ELSE d.email_address END AS email_address,
+  d.annual_income,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.total_children ELSE d.total_children END AS total_children,
+  CASE WHEN s.customer_key IS NOT NULL THEN s.education_level ELSE d.education_level END AS education_level,
+  d.occupation, d.home_owner, d.scd_start_date, d.scd_end_date, d.scd_is_current, d.scd_version
+FROM dim_customer d LEFT JOIN single s USING (customer_key)""".replace("\n, latest", ", latest", 1))
+
+APPROX_MONTHLY_CUSTOMERS_EXACT_SQL = _q("""
+SELECT year_month, count(DISTINCT customer_key) AS exact_customers FROM lines GROUP BY year_month""")
+
+ORACLE_SQL.update({
+    "yoy_comparison": YOY_COMPARISON_SQL,
+    "ytd_totals": YTD_TOTALS_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "return_losses": RETURN_LOSSES_SQL,
+    "high_return_products": HIGH_RETURN_PRODUCTS_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "product_vs_target": PRODUCT_VS_TARGET_SQL,
+    "territory_growth": TERRITORY_GROWTH_SQL,
+    "what_if_profit": WHAT_IF_PROFIT_SQL,
+    "historical_margin": HISTORICAL_MARGIN_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "scd1_corrections": SCD1_CORRECTIONS_SQL,
+})
