@@ -17,13 +17,16 @@ from starmart.plans import loads as L
 from starmart.plans import reports as R
 from starmart.plans.dimensions import scd1_corrections as _scd1
 from starmart.plans.mart import Mart
+from starmart.plans.stored import StoredMart
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_workspace
 from starmart.sources.raw import RawTables
 
 
 def _mart(spark: SparkSession, root: str) -> Mart:
-    return Mart.from_folder(spark, root)
+    """The warehouse over a raw folder, read from its stored build (built by
+    the first query that needs it)."""
+    return StoredMart(RawTables(spark, root))
 
 
 # contracts and staging -----------------------------------------------------------
