@@ -23,6 +23,11 @@ from starmart.session import new_workspace
 from starmart.sources.raw import RawTables
 
 
+def prepare(spark: SparkSession, root: str) -> str:
+    """Build (or find) the stored warehouse of a raw folder; returns its location."""
+    return StoredMart(RawTables(spark, root)).location
+
+
 def _mart(spark: SparkSession, root: str) -> Mart:
     """The warehouse over a raw folder, read from its stored build (built by
     the first query that needs it)."""
@@ -30,26 +35,24 @@ def _mart(spark: SparkSession, root: str) -> Mart:
 
 
 # contracts and staging -----------------------------------------------------------
+def _verdicts(report: DataFrame) -> DataFrame:
+    return report.select("file_name", "rows", "bad_rows", "unknown_columns", "missing_columns", "accepted")
+
+
 def sales_file_contract(spark, root):
-    m = _mart(spark, root)
-    return C.contract_result(m.raw.sales_rows, m.raw.file_arrivals, C.SALES)
+    return _verdicts(_mart(spark, root).sales_report)
 
 
 def returns_file_contract(spark, root):
-    m = _mart(spark, root)
-    return C.contract_result(m.raw.return_rows, m.raw.file_arrivals, C.RETURNS)
+    return _verdicts(_mart(spark, root).returns_report)
 
 
 def customer_extract_contract(spark, root):
-    m = _mart(spark, root)
-    return C.contract_result(m.raw.customer_extracts, m.raw.file_arrivals, C.CUSTOMERS).select(
-        "file_name", "rows", "bad_rows", "accepted")
+    return _verdicts(_mart(spark, root).customers_report).select("file_name", "rows", "bad_rows", "accepted")
 
 
 def product_extract_contract(spark, root):
-    m = _mart(spark, root)
-    return C.contract_result(m.raw.product_extracts, m.raw.file_arrivals, C.PRODUCTS).select(
-        "file_name", "rows", "bad_rows", "accepted")
+    return _verdicts(_mart(spark, root).products_report).select("file_name", "rows", "bad_rows", "accepted")
 
 
 def schema_drift_report(spark, root):

@@ -42,6 +42,18 @@ class Mart:
     def returns_report(self) -> DataFrame:
         return self.report("returns")
 
+    @cached_property
+    def customers_report(self) -> DataFrame:
+        return self.report("customers")
+
+    @cached_property
+    def products_report(self) -> DataFrame:
+        return self.report("products")
+
+    @cached_property
+    def territories_report(self) -> DataFrame:
+        return self.report("territories")
+
     # staging ----------------------------------------------------------------
     @cached_property
     def stage_sales(self) -> DataFrame:
@@ -53,15 +65,15 @@ class Mart:
 
     @cached_property
     def stage_customers(self) -> DataFrame:
-        return S.stage_customers(self.raw.customer_extracts, self.raw.file_arrivals)
+        return S.stage_customers(self.raw.customer_extracts, self.raw.file_arrivals, self.customers_report)
 
     @cached_property
     def stage_products(self) -> DataFrame:
-        return S.stage_products(self.raw.product_extracts, self.raw.file_arrivals)
+        return S.stage_products(self.raw.product_extracts, self.raw.file_arrivals, self.products_report)
 
     @cached_property
     def stage_territories(self) -> DataFrame:
-        return S.stage_territories(self.raw.territory_lookup, self.raw.file_arrivals)
+        return S.stage_territories(self.raw.territory_lookup, self.raw.file_arrivals, self.territories_report)
 
     # history and dimensions -------------------------------------------------
     @cached_property

@@ -26,9 +26,13 @@ from starmart.plans.mart import Mart
 from starmart.session import checkpoint_root
 from starmart.sources.raw import TABLES, RawTables
 
+# Runtime setting naming where stored builds live (default: below the
+# checkpoint folder).
+MART_CONF = "starmart.mart.dir"
+
 # Built in this order; each one's inputs are stored before it is built.
 STORED = (
-    "sales_report", "returns_report",
+    "sales_report", "returns_report", "customers_report", "products_report", "territories_report",
     "stage_sales", "stage_returns", "stage_customers", "stage_products", "stage_territories",
     "fact_sales", "fact_returns", "snapshot_customers", "snapshot_products",
     "dim_customer", "dim_product", "dim_territory",
@@ -53,7 +57,8 @@ class StoredMart(Mart):
 
     @cached_property
     def location(self) -> str:
-        base = self._base or f"{checkpoint_root(self.spark).rstrip('/')}/starmart/marts"
+        base = (self._base or self.spark.conf.get(MART_CONF, None)
+                or f"{checkpoint_root(self.spark).rstrip('/')}/starmart/marts")
         key = f"{base}/{raw_fingerprint(self.raw)}"
         ready = self._ready(key)
         if ready is None:

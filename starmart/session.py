@@ -55,17 +55,20 @@ def apply_settings(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for state and lineage cuts, from the session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for warehouse state")
-        root = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="starmart-")
+        root = _LOCAL_ROOTS[key]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -15,8 +15,6 @@ def spark():
     session = build_session("local[4]", app_name="starmart-tests", shuffle_partitions=4, **{
         "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
