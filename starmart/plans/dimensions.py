@@ -64,8 +64,7 @@ def calendar_range(stage_sales: DataFrame) -> tuple[dt.date, dt.date]:
     """
     lo, hi = stage_sales.agg(F.min("order_date"), F.max("order_date")).first()
     if lo is None:
-        today = dt.date.today()
-        return dt.date(today.year, 1, 1), dt.date(today.year + 1, 1, 1)
+        return dt.date(1970, 1, 1), dt.date(1970, 1, 1)   # no sales: an empty calendar
     return dt.date(lo.year, 1, 1), dt.date(hi.year + 1, 1, 1)
 
 

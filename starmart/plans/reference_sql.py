@@ -622,3 +622,72 @@ ORACLE_SQL.update({
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "scd1_corrections": SCD1_CORRECTIONS_SQL,
 })
+
+
+_CALENDAR = """, bounds AS (SELECT make_date(year(min(order_date)), 1, 1) AS s,
+                  make_date(year(max(order_date)) + 1, 1, 1) AS e FROM stage_sales),
+days AS (SELECT CAST(unnest(generate_series(s, e - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds),
+dim_calendar AS (
+  SELECT date, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, CAST(year(date) AS SMALLINT) AS year,
+         CAST(quarter(date) AS SMALLINT) AS quarter_number, 'Q' || quarter(date) AS quarter_name,
+         CAST(month(date) AS SMALLINT) AS month_number, strftime(date, '%B') AS month_name,
+         strftime(date, '%b') AS month_short, CAST(weekofyear(date) AS SMALLINT) AS week_number,
+         CAST(isodow(date) AS SMALLINT) AS day_of_week, strftime(date, '%A') AS day_name,
+         strftime(date, '%a') AS day_short, isodow(date) >= 6 AS is_weekend, isodow(date) < 6 AS is_weekday,
+         strftime(date, '%b %Y') AS month_year, CAST(strftime(date, '%Y%m') AS INTEGER) AS year_month
+  FROM days)
+"""
+
+DIM_CALENDAR_SQL = _q(_CALENDAR + "SELECT * FROM dim_calendar")
+
+_NOT_NULL = [("fact_sales", ["order_sk", "territory_key", "order_date"]),
+             ("fact_returns", ["return_sk", "territory_key", "return_date"]),
+             ("dim_customer", ["customer_sk", "customer_key"]), ("dim_product", ["product_sk", "product_key"]),
+             ("dim_territory", ["territory_sk", "sales_territory_key"]), ("dim_calendar", ["date", "date_key"])]
+
+CHECK_NOT_NULL_SQL = _q(_CALENDAR + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, cols in _NOT_NULL for c in cols))
+
+_RELATIONSHIPS = [("fact_sales", "territory_key", "dim_territory", "sales_territory_key"),
+                  ("fact_sales", "order_date", "dim_calendar", "date"),
+                  ("fact_returns", "territory_key", "dim_territory", "sales_territory_key"),
+                  ("fact_returns", "return_date", "dim_calendar", "date"),
+                  ("fact_returns", "product_key", "dim_product", "product_key"),
+                  ("dim_product", "product_subcategory_key", "product_subcategories", "product_subcategory_key"),
+                  ("product_subcategories", "product_category_key", "product_categories", "product_category_key")]
+
+
+def _orphans(ct, cc, pt, pc):
+    return (f"SELECT '{ct}.{cc} -> {pt}.{pc}' AS relationship, CAST({cc} AS VARCHAR) AS child_value, "
+            f"count(*) AS child_rows FROM {ct} WHERE {cc} IS NOT NULL "
+            f"AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL) GROUP BY {cc}")
+
+
+CHECK_RELATIONSHIPS_SQL = _q(_CALENDAR + "\nUNION ALL\n".join(_orphans(*r) for r in _RELATIONSHIPS))
+
+_UNIQUE = [("fact_sales", "order_sk"), ("fact_returns", "return_sk"), ("dim_customer", "customer_sk"),
+           ("dim_product", "product_sk"), ("dim_territory", "territory_sk"),
+           ("dim_territory", "sales_territory_key"), ("dim_calendar", "date"), ("dim_calendar", "date_key")]
+
+_SUITE = (
+    [f"SELECT 'unique:{t}.{c}' AS check_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS failures FROM "
+     f"(SELECT count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)" for t, c in _UNIQUE]
+    + [f"SELECT 'not_null:{t}.{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {t}" for t, cols in _NOT_NULL
+       for c in cols]
+    + [f"SELECT 'relationships:{ct}.{cc}', CAST(coalesce(sum(child_rows), 0) AS BIGINT) FROM ({_orphans(ct, cc, pt, pc)})"
+       for ct, cc, pt, pc in _RELATIONSHIPS]
+    + ["SELECT 'grain:fact_sales', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM fact_sales "
+       "GROUP BY order_number, order_line_item, order_date HAVING count(*) > 1)",
+       "SELECT 'current_keys:fact_sales', count(*) FROM (" + CHECK_CURRENT_KEYS_SQL[len(PRELUDE):] + ")"])
+
+CHECK_SUITE_SQL = _q(_CALENDAR + ", suite AS (" + "\nUNION ALL\n".join(_SUITE) + ")\n"
+                     "SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status "
+                     "FROM suite")
+
+ORACLE_SQL.update({
+    "dim_calendar": DIM_CALENDAR_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_suite": CHECK_SUITE_SQL,
+})
