@@ -534,7 +534,7 @@ SELECT territory_key, year, revenue, prior_revenue, CAST(revenue - prior_revenue
 FROM g""".replace("\n, y AS", ", y AS", 1))
 
 WHAT_IF_PROFIT_SQL = _q("""
-, tot AS (SELECT sum(revenue) AS revenue, sum(profit) AS profit FROM lines),
+, tot AS (SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit FROM lines),
 adj AS (SELECT CAST(a AS DECIMAL(4,2)) AS adjustment FROM (VALUES (-0.10), (-0.05), (0), (0.05), (0.10)) v(a))
 SELECT adjustment, CAST(profit * (1 + adjustment) AS DECIMAL(38,6)) AS scaled_profit,
        CAST(profit + adjustment * revenue AS DECIMAL(38,6)) AS repriced_profit

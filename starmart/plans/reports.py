@@ -61,12 +61,16 @@ def regional_performance(model: SalesModel, continents: list[str] | None = None)
     lines = model.lines.join(t, "territory_key", "left")
     if continents:
         lines = lines.where(F.col("continent").isin(*continents))
-    g = lines.rollup("continent", "country").agg(
-        revenue_sum().alias("revenue"), profit_sum().alias("profit"),
-        orders_count().alias("orders"), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "country").when(F.col("_gid") == 1, "continent").otherwise("total")
-    return (g.where((F.col("_gid") == 3) | F.col("continent").isNotNull())
-            .select(level.alias("level"), "continent", "country", "revenue", "profit", "orders"))
+    measures = [revenue_sum().alias("revenue"), profit_sum().alias("profit"), orders_count().alias("orders")]
+    g = lines.rollup("continent", "country").agg(*measures, F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, "country").otherwise("continent")
+    parts = (g.where((F.col("_gid") < 3) & F.col("continent").isNotNull())
+             .select(level.alias("level"), "continent", "country", "revenue", "profit", "orders"))
+    # The grand total is a global aggregate so that it exists even without lines.
+    total = lines.agg(*measures).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("continent"),
+        F.lit(None).cast("string").alias("country"), "revenue", "profit", "orders")
+    return parts.unionByName(total)
 
 
 def product_vs_target(model: SalesModel, targets: DataFrame, product_key: int = 200) -> DataFrame:
