@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import dense_sequence
+from starmart.operators.numbering import BUCKET, dense_sequence
 
 
 def _differs(left: list[Column], right: list[Column]) -> Column:
@@ -86,8 +86,8 @@ def scd_dimension(history: DataFrame, key: str, sk_name: str, columns: list[str]
     The numbering and the version window share one shuffle: the version window
     is partitioned by (key bucket, key), which the bucket partitioning satisfies.
     """
-    numbered = dense_sequence(history, sk_name, [key, "valid_from"], key, width)
-    version = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
+    numbered = dense_sequence(history, sk_name, [key, "valid_from"], key, width, keep_bucket=True)
+    version = F.row_number().over(Window.partitionBy(BUCKET, key).orderBy("valid_from"))
     return numbered.select(
         sk_name, *columns,
         F.to_date("valid_from").alias("scd_start_date"),

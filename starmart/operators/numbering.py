@@ -21,12 +21,14 @@ def key_bucket(key: Column | str, width: int) -> Column:
 
 
 def dense_sequence(df: DataFrame, name: str, order_cols: list[str], key: str,
-                   width: int = 4096) -> DataFrame:
+                   width: int = 4096, keep_bucket: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_cols`` order.
 
     ``key`` must be an integer column and the first ordering column. Rows
     are numbered exactly like ``row_number().over(Window.orderBy(*order_cols))``.
-    A NULL key sorts first, as in that window.
+    A NULL key sorts first, as in that window. With ``keep_bucket`` the bucket
+    column stays, so a later window partitioned by (bucket, key) reuses this
+    shuffle.
     """
     if order_cols[0] != key:
         raise ValueError("the bucketing key must lead the ordering")
@@ -41,4 +43,5 @@ def dense_sequence(df: DataFrame, name: str, order_cols: list[str], key: str,
     return (bucketed.withColumn("_pos", F.row_number().over(within))
             .join(offsets, BUCKET)
             .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_pos")).cast("bigint"))
-            .drop(BUCKET, "_pos", "_offset"))
+            .drop("_pos", "_offset")
+            .drop(*([] if keep_bucket else [BUCKET])))

@@ -20,9 +20,10 @@ those month partitions of the fact from it (dynamic partition overwrite).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +64,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commit_rows: list | None = None
+        self._last_log_id: int | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -74,16 +77,26 @@ class Warehouse:
         except Exception:  # no commit written yet
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _log_of_commits(self) -> list:
+        """The commit log, read once per warehouse object (one writer at a
+        time) and extended in memory as commits are written."""
+        if self._commit_rows is None:
+            self._commit_rows = [tuple(r) for r in self.commits().collect()]
+        return self._commit_rows
+
     def last_commit(self, table: str):
-        rows = (self.commits().where(F.col("table_name") == table)
-                .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        rows = [r for r in self._log_of_commits() if r[0] == table]
+        if not rows:
+            return None
+        row = max(rows, key=lambda r: (r[3], r[1] or ""))
+        return T.Row(**dict(zip([f.name for f in COMMIT_SCHEMA.fields], row)))
 
     def commit(self, table: str, version: str | None = None, mark: dt.datetime | None = None,
                schema: T.StructType | None = None) -> None:
-        row = [(table, version, mark, utc_now(), schema.json() if schema is not None else None)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        row = (table, version, mark, utc_now(), schema.json() if schema is not None else None)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
+        self._log_of_commits().append(row)
 
     def mark(self, table: str) -> dt.datetime | None:
         c = self.last_commit(table)
@@ -102,9 +115,10 @@ class Warehouse:
         return version
 
     def _schema_of(self, table: str) -> T.StructType | None:
-        rows = (self.commits().where((F.col("table_name") == table) & F.col("schema_json").isNotNull())
-                .orderBy(F.col("committed_at").desc()).select("schema_json").limit(1).collect())
-        return T.StructType.fromJson(__import__("json").loads(rows[0][0])) if rows else None
+        rows = [r for r in self._log_of_commits() if r[0] == table and r[4] is not None]
+        if not rows:
+            return None
+        return T.StructType.fromJson(json.loads(max(rows, key=lambda r: r[3])[4]))
 
     def _read(self, path: str, table: str) -> DataFrame | None:
         """Read a stored table; an empty table (no data files) comes back as an
@@ -214,14 +228,17 @@ class Warehouse:
 
     def append_log(self, rows: DataFrame) -> None:
         """Append log rows (columns of LOG_SCHEMA except log_id), numbered after
-        the largest existing log_id in (batch_id, table_name, source_file) order."""
-        base = self.run_log().agg(F.max("log_id")).first()[0] or 0
-        from pyspark.sql import Window
+        the largest existing log_id in (batch_id, table_name, source_file)
+        order. A run logs one row per loaded file or table, so the numbering
+        window sees a manifest-sized frame."""
+        if self._last_log_id is None:
+            self._last_log_id = self.run_log().agg(F.max("log_id")).first()[0] or 0
         numbered = rows.withColumn(
-            "log_id", (F.lit(base) + F.row_number().over(
+            "log_id", (F.lit(self._last_log_id) + F.row_number().over(
                 Window.orderBy("batch_id", "table_name", "source_file"))).cast("bigint"))
-        numbered.select(*[f.name for f in LOG_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
-            self.path("_log"))
+        written = numbered.select(*[f.name for f in LOG_SCHEMA.fields]).coalesce(1)
+        written.write.mode("append").parquet(self.path("_log"))
+        self._last_log_id = self.run_log().agg(F.max("log_id")).first()[0] or 0
 
 
 def returns_month_delta(per_batch: DataFrame) -> DataFrame:
