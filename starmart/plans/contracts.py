@@ -204,14 +204,25 @@ def header_drift(contract: FeedContract, header: Column) -> tuple[Column, Column
             F.array_sort(F.array_except(expected, header)))
 
 
-def file_report(raw: DataFrame, arrivals: DataFrame, contract: FeedContract) -> DataFrame:
+def checked_lines(raw: DataFrame, contract: FeedContract) -> DataFrame:
+    """The typed values, missing flags and line verdict of every raw line,
+    without the raw text: what both the file verdicts and staging need."""
+    ck = checked(raw.select("source_file", *contract.columns), contract)
+    keep = [c for c in ck.columns if c.startswith(("_v_", "_m_"))]
+    return ck.select("source_file", *keep, "_bad")
+
+
+def file_report(raw: DataFrame, arrivals: DataFrame, contract: FeedContract,
+                checked_rows: DataFrame | None = None) -> DataFrame:
     """One row per delivered file of the feed: line counts, header drift, verdict.
 
     Columns: file_name, arrived_at, rows, bad_rows, unknown_columns,
-    missing_columns, accepted.
+    missing_columns, accepted. ``checked_rows`` (from ``checked_lines``) saves
+    parsing the raw lines again.
     """
-    per_file = (checked(raw.select("source_file", *contract.columns), contract)
-                .select("source_file", "_bad")
+    lines = checked_rows if checked_rows is not None else \
+        checked(raw.select("source_file", *contract.columns), contract)
+    per_file = (lines.select("source_file", "_bad")
                 .groupBy("source_file")
                 .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("bad_rows")))
     files = arrivals.where(F.col("feed") == contract.feed).select("file_name", "arrived_at", "header")

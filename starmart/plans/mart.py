@@ -34,9 +34,14 @@ class Mart:
     def report(self, feed: str) -> DataFrame:
         return C.file_report(self.raw.raw_for_feed(feed), self.raw.file_arrivals, C.CONTRACTS[feed])
 
+    @cached_property
+    def sales_checked(self) -> DataFrame:
+        """Every raw sales line parsed once: typed values and verdict."""
+        return C.checked_lines(self.raw.sales_rows, C.SALES)
+
     @cached_property
     def sales_report(self) -> DataFrame:
-        return self.report("sales")
+        return C.file_report(self.raw.sales_rows, self.raw.file_arrivals, C.SALES, self.sales_checked)
 
     @cached_property
     def returns_report(self) -> DataFrame:
@@ -57,7 +62,7 @@ class Mart:
     # staging ----------------------------------------------------------------
     @cached_property
     def stage_sales(self) -> DataFrame:
-        return S.stage_sales(self.raw.sales_rows, self.raw.file_arrivals, self.sales_report)
+        return S.stage_sales(self.raw.sales_rows, self.raw.file_arrivals, self.sales_report, self.sales_checked)
 
     @cached_property
     def stage_returns(self) -> DataFrame:

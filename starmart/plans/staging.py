@@ -22,9 +22,17 @@ def _v(column: str):
     return F.col(f"_v_{column}").alias(column)
 
 
-def stage_sales(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    report = report if report is not None else C.file_report(raw, arrivals, C.SALES)
-    lines = C.accepted_lines(raw, report, C.SALES)
+def stage_sales(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None,
+                checked_rows: DataFrame | None = None) -> DataFrame:
+    """Accepted sales lines, typed and stamped. ``checked_rows`` (typed lines
+    from ``contracts.checked_lines``) replaces parsing the raw lines."""
+    report = report if report is not None else C.file_report(raw, arrivals, C.SALES, checked_rows)
+    if checked_rows is not None:
+        files = report.where("accepted").select(F.col("file_name").alias("source_file"),
+                                                F.col("arrived_at").alias("loaded_at"))
+        lines = checked_rows.join(files, "source_file")
+    else:
+        lines = C.accepted_lines(raw, report, C.SALES)
     return C.stamp(lines.select(*[_v(c) for c in C.SALES.columns], "loaded_at", "source_file")
                    ).select(*C.SALES.columns, *STAMPS)
 

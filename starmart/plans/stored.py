@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,13 +31,16 @@ from starmart.sources.raw import TABLES, RawTables
 # checkpoint folder).
 MART_CONF = "starmart.mart.dir"
 
-# Built in this order; each one's inputs are stored before it is built.
-STORED = (
-    "sales_report", "returns_report", "customers_report", "products_report", "territories_report",
-    "stage_sales", "stage_returns", "stage_customers", "stage_products", "stage_territories",
-    "fact_sales", "fact_returns", "snapshot_customers", "snapshot_products",
-    "dim_customer", "dim_product", "dim_territory",
+# Built level by level; every input of a level is stored by an earlier one, so
+# the tables of one level are written concurrently.
+LEVELS = (
+    ("sales_checked",),
+    ("sales_report", "returns_report", "customers_report", "products_report", "territories_report"),
+    ("stage_sales", "stage_returns", "stage_customers", "stage_products", "stage_territories"),
+    ("fact_sales", "fact_returns", "snapshot_customers", "snapshot_products"),
+    ("dim_customer", "dim_product", "dim_territory"),
 )
+STORED = tuple(name for level in LEVELS for name in level)
 
 
 def raw_fingerprint(raw: RawTables) -> str:
@@ -74,9 +78,15 @@ class StoredMart(Mart):
 
     def _build(self, path: str) -> str:
         builder = Mart(self.raw)
-        for name in STORED:
+
+        def store(name: str) -> None:
             getattr(builder, name).write.mode("overwrite").parquet(f"{path}/{name}")
-            builder.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(len(level) for level in LEVELS)) as pool:
+            for level in LEVELS:
+                list(pool.map(store, level))
+                for name in level:
+                    builder.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
         build = path.rsplit("/", 1)[1]
         self.spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite") \
             .parquet(f"{path}/_READY")
