@@ -8,7 +8,8 @@ checkpoint folder, and every later query reads them back.
 
 Builds are keyed by a fingerprint of the raw files (path, size, modification
 time), listed with Spark's ``binaryFile`` source without reading file
-contents, so a changed input gets a fresh build. A build is published by a
+contents, and of the library's source, so a changed input or a changed build
+rule gets a fresh build. A build is published by a
 ``_READY`` table written last; concurrent builders each publish their own
 complete copy and readers take the first ready one.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -43,6 +45,17 @@ LEVELS = (
 STORED = tuple(name for level in LEVELS for name in level)
 
 
+def code_fingerprint() -> str:
+    """Hash of the library's own source, so a changed build rule gets a fresh
+    build instead of one made by older code."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        digest.update(str(f.relative_to(root)).encode())
+        digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def raw_fingerprint(raw: RawTables) -> str:
     """Hash of every raw file's path, size and modification time."""
     paths = [f"{raw.root}/{t}.parquet" for t in TABLES]
@@ -63,7 +76,7 @@ class StoredMart(Mart):
     def location(self) -> str:
         base = (self._base or self.spark.conf.get(MART_CONF, None)
                 or f"{checkpoint_root(self.spark).rstrip('/')}/starmart/marts")
-        key = f"{base}/{raw_fingerprint(self.raw)}"
+        key = f"{base}/{raw_fingerprint(self.raw)}-{code_fingerprint()}"
         ready = self._ready(key)
         if ready is None:
             ready = self._build(f"{key}/{uuid.uuid4().hex}")

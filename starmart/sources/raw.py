@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "sales_rows", "return_rows", "customer_extracts", "product_extracts",
@@ -22,12 +23,24 @@ TABLES = (
 LINE_TABLES = ("sales_rows", "return_rows", "customer_extracts", "product_extracts")
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks when the scan yields
-    fewer (a few large files with few row groups). Parsing every field of
-    every line is CPU-bound, so idle cores cost more than one round-robin
-    shuffle. A large input already has enough splits and is left unshuffled."""
-    if df.rdd.getNumPartitions() >= min_partitions:
+# Inputs up to this size may be reshuffled to use every core while parsing.
+SPREAD_MAX_BYTES = 2 << 30
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path`` (listed, not read)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .agg(F.sum("length")).first()[0])
+    return int(listing or 0)
+
+
+def spread(df: DataFrame, min_partitions: int, size_bytes: int) -> DataFrame:
+    """Spread rows over ``min_partitions`` tasks when the scan yields fewer
+    and the input is small (at most ``SPREAD_MAX_BYTES``): parsing every field
+    of every line is CPU-bound, so idle cores cost more than reshuffling a
+    small input. Large inputs keep their scan splits and are never reshuffled
+    here."""
+    if size_bytes > SPREAD_MAX_BYTES or df.rdd.getNumPartitions() >= min_partitions:
         return df
     return df.repartition(min_partitions)
 
@@ -43,9 +56,10 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        path = f"{self.root}/{name}.parquet"
+        df = self.spark.read.parquet(path)
         if name in LINE_TABLES:
-            df = spread(df, self.spark.sparkContext.defaultParallelism)
+            df = spread(df, self.spark.sparkContext.defaultParallelism, input_bytes(self.spark, path))
         return df
 
     def with_tables(self, **tables: DataFrame) -> "RawTables":
