@@ -111,6 +111,28 @@ class Loader:
         self.wh.commit(f"load:{feed}", None, arrived_at)
         return self.wh.current(LANDING[feed]) if accepted else None
 
+    def load_pending_extracts(self, feed: str, upto: dt.datetime) -> None:
+        """Validate every extract of a dimension feed that arrived after the
+        feed's load mark (one pass, one log append), advance history with each
+        accepted extract in arrival order, and land the latest accepted one."""
+        after = self.wh.mark(f"load:{feed}")
+        pending = self.pending_extracts(feed, upto)
+        if not pending:
+            return
+        rep = self.report(feed, after, upto)
+        accepted = [(r.file_name, r.arrived_at) for r in
+                    rep.where("accepted").orderBy("arrived_at", "file_name").select("file_name", "arrived_at").collect()]
+        started = utc_now()
+        if accepted:
+            staged = self.staged(feed, rep).checkpoint()
+            if feed in ("customers", "products"):
+                for name, arrived in accepted:
+                    self.advance_snapshot(feed, staged.where(F.col("source_file") == name), arrived)
+            name, arrived = accepted[-1]
+            self.wh.replace(LANDING[feed], staged.where(F.col("source_file") == name), mark=arrived)
+        self._log(rep, feed, "dims", started, utc_now())
+        self.wh.commit(f"load:{feed}", None, max(a for _, a in pending))
+
     def advance_snapshot(self, feed: str, extract: DataFrame, run_time: dt.datetime) -> None:
         """One step of type-2 history with an accepted extract."""
         key, tracked, cols = {
@@ -284,10 +306,7 @@ def nightly_refresh(loader: Loader, run_time: dt.datetime, raise_on_check_failur
             wh.commit(f"load:{feed}", None, top)
     loader.load_seeds()
     for feed in DIM_FEEDS:
-        for name, arrived in loader.pending_extracts(feed, run_time):
-            rows = loader.load_extract(feed, name, arrived)
-            if rows is not None and feed in ("customers", "products"):
-                loader.advance_snapshot(feed, rows, arrived)
+        loader.load_pending_extracts(feed, run_time)
     loader.rebuild_dimensions()
     loader.build_facts()
     results = check_suite_of(loader.mart_tables()).checkpoint()
