@@ -41,4 +41,4 @@ def high_water_mark(target: DataFrame | None, column: str = "loaded_at",
         mark = target.agg(F.max(column)).first()[0]
     if mark is None:
         return F.lit(default).cast("timestamp_ntz")
-    return F.lit(mark).cast("timestamp_ntz")
+    return F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -249,4 +249,6 @@ def returns_month_delta(per_batch: DataFrame) -> DataFrame:
 
 
 def lit_ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock timestamp literal. Built from ISO text, so neither the
+    session nor the machine time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
