@@ -21,9 +21,15 @@ def test_query_matches_reference_sql(spark, tiny, con, name):
     assert not frames.diff(got, want), frames.diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["executive_kpis", "fact_sales", "dim_customer", "role_kpis"])
-def test_odd_tables_match_reference_sql(spark, data_dir, name):
-    root = f"{data_dir}/odd"
-    df = getattr(jobs, name)(spark, root)
-    want = frames.rows_of_sql(frames.duck(root), ORACLE_SQL[name], df.columns)
-    assert not frames.diff(frames.rows_of_spark(df), want)
+@pytest.fixture(scope="module")
+def odd_con(data_dir):
+    return frames.duck(f"{data_dir}/odd")
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_odd_tables_match_reference_sql(spark, data_dir, odd_con, name):
+    """Tables with NULLs, repeated rows and repeated keys, where every sales
+    file and extract is rejected: empty marts must still answer correctly."""
+    df = getattr(jobs, name)(spark, f"{data_dir}/odd")
+    want = frames.rows_of_sql(odd_con, ORACLE_SQL[name], df.columns)
+    assert not frames.diff(frames.rows_of_spark(df), want), frames.diff(frames.rows_of_spark(df), want)
