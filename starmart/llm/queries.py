@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import boilerplate, chat, mixing, packing, quality, simhash, token_files
+from starmart.llm import boilerplate, chat, lattice, mixing, nearest, packing, quality, simhash, token_files
 
 #: Documents with at least this chance of being good are kept.
 KEEP_SCORE = 0.3
@@ -37,11 +37,22 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours, among all embeddings, of every 20th one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from each participant's view, ready for training."""
     return chat.perspectives(_table(spark, folder, "conversations"))
 
 
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to near copies with the same label."""
+    return lattice.near_vectors(_table(spark, folder, "embeddings"))
+
+
 def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token shard files and report what each document reads back as."""
     return token_files.read_tokens(token_files.write_tokens(
