@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import boilerplate, chat, lattice, mixing, nearest, packing, quality, simhash, token_files
+from starmart.llm import boilerplate, chat, lattice, mixing, nearest, ngram_model, packing, quality, simhash, token_files
 
 #: Documents with at least this chance of being good are kept.
 KEEP_SCORE = 0.3
@@ -75,6 +75,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document by an n-gram model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    model = ngram_model.fit_ngrams(docs.where(_fold() != 1))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model, learnt from four fifths of the labelled documents."""
     labels = _table(spark, folder, "labels").where(_fold() != 0).select("doc_id", "quality")
