@@ -2,8 +2,9 @@
 
 Text compresses better with a dictionary made from texts of its own kind. Two
 zstandard dictionaries, one from good and one from bad labelled texts, compress
-each text block by block; the difference of the two sizes per byte, put through
-a logistic curve fitted on the labels, is the chance that the text is good.
+each text block by block. The difference of the two sizes per byte, and the smaller
+size per byte, which shows empty repetition, are put through a logistic curve fitted
+on the labels: the chance that the text is good.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Bytes compressed at a time, so that a long text cannot serve as its own dictionary.
 BLOCK = 2048
-DICTIONARY_BYTES = 32_768
+DICTIONARY_BYTES = 65_536
 
 
 @lru_cache(maxsize=4)
@@ -34,29 +35,32 @@ def _compressors(good: bytes, bad: bytes) -> tuple[Callable, Callable]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries of good and bad texts, and the logistic curve over their size difference."""
+    """Dictionaries of good and bad texts, and the logistic curve over the measures of a text."""
 
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    centre: tuple[float, float] = (0.0, 0.0)
+    slope: tuple[float, float] = (0.0, 0.0)
+    offset: float = 0.0
 
-    def difference(self, text: str | None) -> float:
-        """How much smaller the text gets with the good dictionary, per byte; 0 for an empty text."""
+    def measures(self, text: str | None) -> tuple[float, float]:
+        """How much smaller the text gets with the good dictionary than with the bad one, and its smaller size, per
+        byte. An empty text is taken as an average one."""
         data = (text or "").encode()
         if not data or not self.good:
-            return 0.0
+            return self.centre
         good, bad = _compressors(self.good, self.bad)
         blocks = [data[a:a + BLOCK] for a in range(0, len(data), BLOCK)]
-        return sum(len(bad(b)) - len(good(b)) for b in blocks) / len(data)
+        with_good, with_bad = sum(len(good(b)) for b in blocks), sum(len(bad(b)) for b in blocks)
+        return (with_bad - with_good) / len(data), min(with_good, with_bad) / len(data)
 
     def score(self, text: str | Column) -> Column:
         """The chance between 0 and 1 that a text is good; nulls count as empty."""
         @F.pandas_udf("double")
         def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                x = np.array([self.difference(t) for t in texts], np.float64)
-                yield pd.Series(1 / (1 + np.exp(-(self.slope * x + self.offset))))
+                x = np.array([self.measures(t) for t in texts], np.float64).reshape(-1, 2) - self.centre
+                yield pd.Series(1 / (1 + np.exp(-np.clip(x @ self.slope + self.offset, -30, 30))))
         return chance(text)
 
 
@@ -69,7 +73,7 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", order: str = "doc_id",
-                sample: int = 1500) -> QualityModel:
+                sample: int = 3000) -> QualityModel:
     """Fit the dictionaries and the curve on at most ``sample`` texts of each label, 1 good and 0 bad.
 
     The sample is fixed by a hash of the ``order`` column. Half of it makes the
@@ -84,16 +88,17 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     known = (shares.get(1, 0) + 1) / (sum(shares.values()) + 2)
     prior = float(np.log(known / (1 - known)))
     if min(map(len, texts.values())) < 4:
-        return QualityModel(b"", b"", 0.0, prior)
-    model = QualityModel(_dictionary(texts[1][::2]), _dictionary(texts[0][::2]), 0.0, 0.0)
-    x = np.array([model.difference(t) for k in (0, 1) for t in texts[k][1::2]])
+        return QualityModel(b"", b"", offset=prior)
+    model = QualityModel(_dictionary(texts[1][::2]), _dictionary(texts[0][::2]))
+    x = np.array([model.measures(t) for k in (0, 1) for t in texts[k][1::2]])
     y = np.concatenate([np.full(len(texts[k][1::2]), float(k)) for k in (0, 1)])
     weight = np.where(y == 1, known / y.sum(), (1 - known) / (1 - y).sum()) * len(y)
-    scale = x.std() or 1.0
-    design, beta = np.stack([x / scale, np.ones_like(x)], axis=1), np.array([0.0, prior])
-    ridge = np.diag([1.0, 1e-3])
+    centre = np.average(x, axis=0, weights=weight)
+    scale = np.maximum(x.std(axis=0), 1e-9)
+    design, beta = np.c_[(x - centre) / scale, np.ones(len(x))], np.array([0.0, 0.0, prior])
+    ridge = np.diag([0.1, 0.1, 1e-3])
     for _ in range(50):  # Newton steps of a slightly damped logistic regression
-        p = 1 / (1 + np.exp(-design @ beta))
-        slope = design.T @ (weight * (y - p)) - ridge @ beta
-        beta = beta + np.linalg.solve((design.T * (weight * p * (1 - p))) @ design + ridge, slope)
-    return QualityModel(model.good, model.bad, float(beta[0] / scale), float(beta[1]))
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
+        rise = design.T @ (weight * (y - p)) - ridge @ beta
+        beta = beta + np.linalg.solve((design.T * (weight * p * (1 - p))) @ design + ridge, rise)
+    return QualityModel(model.good, model.bad, tuple(centre.tolist()), tuple((beta[:2] / scale).tolist()), float(beta[2]))
