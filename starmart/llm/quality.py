@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,19 +73,23 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", order: str = "doc_id",
-                sample: int = 3000) -> QualityModel:
-    """Fit the dictionaries and the curve on at most ``sample`` texts of each label, 1 good and 0 bad.
+def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                label: str = "quality", sample: int = 3000) -> QualityModel:
+    """Fit the dictionaries and the curve on at most ``sample`` documents of each label, 1 good and 0 bad.
 
-    The sample is fixed by a hash of the ``order`` column. Half of it makes the
-    dictionaries; the other half, unseen by them, fits the curve, weighted back to
-    the true shares of the labels. Rows with a null label or an empty text are not
+    ``labels`` has ``doc_id`` and ``label``. The sample is fixed by a hash of the ids, and only its
+    texts are fetched. Half of it makes the dictionaries; the other half, unseen by them, fits the curve,
+    weighted back to the true shares of the labels. Null labels and empty texts are not
     used; without both labels every text scores alike.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
-    shares = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
-    texts = {k: [r[0] for r in usable.where(F.col(label) == k).orderBy(F.xxhash64(order), text)
-                 .select(text).limit(sample).collect()] for k in (0, 1)}
+    marked = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id_"), F.col(label).alias("label_"))
+    shares = {r[0]: r[1] for r in marked.groupBy("label_").count().collect()}
+    drawn = [marked.where(F.col("label_") == k).orderBy(F.xxhash64("id_"), "id_").limit(sample) for k in (0, 1)]
+    chosen = docs.select(F.col(doc_id).alias("id_"), F.col(text).alias("text_")).where("text_ != ''").join(
+        F.broadcast(drawn[0].union(drawn[1])), "id_")  # twice ``sample`` rows at most
+    texts: dict[int, list[str]] = {0: [], 1: []}
+    for row in sorted(chosen.collect(), key=lambda r: (xxhash.xxh64_intdigest(str(r["id_"])), r["text_"])):
+        texts[row["label_"]].append(row["text_"])
     known = (shares.get(1, 0) + 1) / (sum(shares.values()) + 2)
     prior = float(np.log(known / (1 - known)))
     if min(map(len, texts.values())) < 4:

@@ -84,15 +84,15 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
-    """The quality model, learnt from four fifths of the labelled documents."""
-    labels = _table(spark, folder, "labels").where(_fold() != 0).select("doc_id", "quality")
-    return quality.fit_quality(_table(spark, folder, "documents").join(labels, "doc_id"))
+def quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
+    """The quality model, learnt from the labelled documents among four fifths of ``docs``."""
+    return quality.fit_quality(docs, _table(docs.sparkSession, folder, "labels").where(_fold() != 0))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is good, and whether that is enough to keep it."""
-    model = quality_model(spark, folder)
-    return _table(spark, folder, "documents").select(
+    docs = _table(spark, folder, "documents")
+    model = quality_model(docs, folder)
+    return docs.select(
         "doc_id", (_fold() == 0).alias("held_out"), model.score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_SCORE).cast("int"))

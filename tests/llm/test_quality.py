@@ -13,7 +13,7 @@ def test_unseen_texts_are_told_apart(spark):
     rows = [(i, good() if i % 4 else bad(), int(i % 4 > 0)) for i in range(1200)]
     rows += [(5000, None, 1), (5001, "", 0), (5002, good(), None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, quality int").withColumn("score", F.lit("own"))
-    model = fit_quality(docs.where("doc_id % 5 != 0"))
+    model = fit_quality(docs, docs.where("doc_id % 5 != 0"))
     out = docs.select("doc_id", "quality", model.score("text").alias("chance")).collect()
     assert all(0 <= r.chance <= 1 for r in out)
     held = [r for r in out if r.doc_id % 5 == 0 and r.doc_id < 5000]
@@ -22,4 +22,4 @@ def test_unseen_texts_are_told_apart(spark):
 
 def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, None, None)], "doc_id int, text string, quality int")
-    assert len({r[0] for r in docs.select(fit_quality(docs).score("text")).collect()}) == 1
+    assert len({r[0] for r in docs.select(fit_quality(docs, docs).score("text")).collect()}) == 1
