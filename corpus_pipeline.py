@@ -17,7 +17,7 @@ from starmart.llm.storage import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    model = queries.quality_model(spark, folder)
+    model = queries.quality_model(docs, folder)
     return docs.where(model.score("text") >= queries.KEEP_SCORE)
 
 
