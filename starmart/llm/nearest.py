@@ -8,7 +8,7 @@ several most probable parts and ranks what it finds by the exact inner product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,24 +108,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     rows = vectors.where(fits).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vec"))
     asked = queries.where(fits).groupBy(F.col(vec_id).cast("long").alias("id")).agg(F.min(vector).alias("vec"))
     total = rows.count()
-    chosen = rows.orderBy(F.xxhash64("id"), "vec").limit(sample).select("vec").toArrow()
+    chosen = rows.orderBy(F.xxhash64("id"), "vec").limit(sample).toArrow()
     known = matrix(chosen["vec"].combine_chunks(), dimension) if total else np.zeros((0, 1))
+    known_ids = chosen["id"].to_numpy()
     index = fit_index(known, min(most_parts, total // rows_per_part), recall, k)
 
-    def place(most: int):
+    def worth(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The k-th best score of each query within the sample: no row below it can be among its k nearest."""
+        least = np.full(len(x), -np.inf)
+        for i, (own, one) in enumerate(zip(ids, x)):
+            scores = (known @ one)[known_ids != own]
+            if len(scores) >= k:
+                least[i] = np.partition(scores, -k)[-k]
+        return least
+
+    def place(most: int, bounded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    parts = index.parts(matrix(batch.column(1), dimension), most)
-                    at = pa.array(np.repeat(np.arange(len(batch)), parts.shape[1]))
+                    x = matrix(batch.column(1), dimension)
+                    parts = index.parts(x, most)
+                    least = worth(batch.column(0).to_numpy(), x) if bounded else np.full(len(x), -np.inf)
+                    at = np.repeat(np.arange(len(batch)), parts.shape[1])
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(at), batch.column(1).take(at), pa.array(parts.ravel())],
-                        ["id", "vec", "part"])
+                        [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(parts.ravel()),
+                         pa.array(least[at])], ["id", "vec", "part", "least"])
         return run
 
-    kind = f"id long, vec {vectors.schema[vector].dataType.simpleString()}, part long"
-    placed = stored(rows.mapInArrow(place(1), kind), "vector-parts")
-    sent = stored(asked.mapInArrow(place(index.probes), kind), "vector-queries")
+    kind = f"id long, vec {vectors.schema[vector].dataType.simpleString()}, part long, least double"
+    placed = stored(rows.mapInArrow(place(1, False), kind), "vector-parts")
+    sent = stored(asked.mapInArrow(place(index.probes, True), kind), "vector-queries")
     blocks = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("row_blocks")).join(
         sent.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("query_blocks")), "part")
 
@@ -134,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
         return (side.join(F.broadcast(blocks), "part")  # at most ``most_parts`` rows
                 .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-                .select("id", "vec", "part", "row_block", "query_block")
+                .select("id", "vec", "least", "part", "row_block", "query_block")
                 .groupBy("part", "row_block", "query_block"))
 
     def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
@@ -144,9 +156,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
             for a in range(0, len(q), 256):
                 y = np.stack(q["vec"][a:a + 256]).astype(np.float64)
                 scores = y @ x.T
-                for one, own, score in zip(y, q["id"][a:a + 256], scores):
+                for one, own, bound, score in zip(y, q["id"][a:a + 256], q["least"][a:a + 256], scores):
                     score[ids == own] = -np.inf
-                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+                    least = max(bound, np.partition(score, -k)[-k] if len(score) > k else -np.inf)
                     near = np.flatnonzero((score >= least - 1e-9 * (1 + abs(least))) & (score > -np.inf)
                                           if least > -np.inf else score > -np.inf)
                     exact = (x[near] * one).sum(axis=1)  # summed row by row: equal vectors score equally
