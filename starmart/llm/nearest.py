@@ -113,11 +113,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     known_ids = chosen["id"].to_numpy()
     index = fit_index(known, min(most_parts, total // rows_per_part), recall, k)
 
-    def worth(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The k-th best score of each query within the sample: no row below it can be among its k nearest."""
+    known_part = index.parts(known, 1)[:, 0] if total else np.zeros(0, np.int64)
+
+    def worth(ids: np.ndarray, x: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The k-th best score of each query among the sample rows in the parts it searches: as those rows will be
+        found, no row below it can be among the k nearest found."""
         least = np.full(len(x), -np.inf)
-        for i, (own, one) in enumerate(zip(ids, x)):
-            scores = (known @ one)[known_ids != own]
+        for i, (own, one, searched) in enumerate(zip(ids, x, parts)):
+            scores = (known @ one)[np.isin(known_part, searched) & (known_ids != own)]
             if len(scores) >= k:
                 least[i] = np.partition(scores, -k)[-k]
         return least
@@ -128,7 +131,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
                 if len(batch):
                     x = matrix(batch.column(1), dimension)
                     parts = index.parts(x, most)
-                    least = worth(batch.column(0).to_numpy(), x) if bounded else np.full(len(x), -np.inf)
+                    least = worth(batch.column(0).to_numpy(), x, parts) if bounded else np.full(len(x), -np.inf)
                     at = np.repeat(np.arange(len(batch)), parts.shape[1])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(parts.ravel()),
