@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("NULL", "null", "N/A", "n/a", "NA", "NaN", "nan", "None")
 
 
+# Patterns end with \z: $ would also match before a final line break.
 # Whole number: optional minus, digits, optionally '.' and zeros ('5.0' is 5).
-_WHOLE = r"^(-?[0-9]+)(\.0+)?$"
+_WHOLE = r"^(-?[0-9]+)(\.0+)?\z"
 # Day-first dates with one- or two-digit day and month, and ISO dates.
-_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +51,7 @@ def date_of(t: Column) -> Column:
 
 def decimal_of(t: Column, integer_digits: int, fraction_digits: int) -> Column:
     """``parse_decimal`` of an already trimmed value."""
-    pattern = rf"^-?[0-9]{{1,{integer_digits}}}(\.[0-9]{{1,{fraction_digits}}})?$"
+    pattern = rf"^-?[0-9]{{1,{integer_digits}}}(\.[0-9]{{1,{fraction_digits}}})?\z"
     precision = integer_digits + fraction_digits
     return F.when(t.rlike(pattern), t.try_cast(f"decimal({precision},{fraction_digits})"))
 

@@ -308,7 +308,8 @@ def _loaded_log(spark, root) -> DataFrame:
     for feed in L.DIM_FEEDS:
         for name, arrived in loader.pending_extracts(feed, None):
             loader.load_extract(feed, name, arrived)
-    return loader.wh.run_log()
+    # Stored as bigint for whole-table loads; one file's lines fit an int.
+    return loader.wh.run_log().withColumn("row_count", F.col("row_count").cast("int"))
 
 
 def run_log(spark, root):

@@ -157,8 +157,9 @@ def customer_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     if rfm.isEmpty():
         return lines.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
     k = min(k, rfm.count())
+    money = F.col("monetary").cast("double")  # negative where returns were booked as negative sales
     feats = rfm.select("*", F.log1p("recency_days").alias("r"), F.log1p("frequency").alias("f"),
-                       F.log1p(F.col("monetary").cast("double")).alias("mv"))
+                       (F.signum(money) * F.log1p(F.abs(money))).alias("mv"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "mv"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

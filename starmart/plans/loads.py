@@ -66,7 +66,7 @@ class Loader:
         rows = report.select(
             batch.alias("batch_id"), F.lit(load_type).alias("load_type"),
             F.lit(contract.table_name).alias("table_name"), F.col("file_name").alias("source_file"),
-            F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("int").alias("row_count"),
+            F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("row_count"),
             lit_ts(started).alias("started_at"), lit_ts(finished).alias("finished_at"),
             F.when(F.col("accepted"), "success").otherwise("failed").alias("status"),
             F.col("message"))
@@ -74,13 +74,16 @@ class Loader:
 
     # fact feeds ----------------------------------------------------------------
     def append_files(self, feed: str, after: dt.datetime | None, upto: dt.datetime | None,
-                     load_type: str = "incremental") -> DataFrame:
+                     load_type: str = "incremental", whole_batches: bool = False) -> DataFrame:
         """Append the accepted files of the window to the feed's landing table,
-        each with its own arrival stamp; log one row per file."""
+        each with its own arrival stamp; log one row per file. With
+        ``whole_batches`` the window's batches replace what an interrupted
+        attempt landed of them, so a retry never lands rows twice."""
         rep = self.report(feed, after, upto)
         rows = self.staged(feed, rep)
         started = utc_now()
-        self.wh.append_landing(LANDING[feed], rows)
+        land = self.wh.overwrite_landing_batches if whole_batches else self.wh.append_landing
+        land(LANDING[feed], rows)
         self._log(rep, feed, load_type, started, utc_now())
         return rows
 
@@ -233,7 +236,7 @@ def full_load(loader: Loader, run_time: dt.datetime) -> DataFrame:
             wh.replace(LANDING[feed], rows, mark=run_time,
                        partition_by=["batch_id"] if feed in FACT_FEEDS else None)
         except Exception as exc:
-            fail = reports[feed].withColumn("accepted", F.lit(False)).withColumn("message", F.lit(str(exc)[:500]))
+            fail = reports[feed].withColumn("accepted", F.lit(False)).withColumn("message", F.lit(str(exc)))
             loader._log(fail, feed, "full", started, utc_now(), stamp=run_time)
             raise
         landed = wh.current(LANDING[feed])
@@ -243,7 +246,7 @@ def full_load(loader: Loader, run_time: dt.datetime) -> DataFrame:
         wh.append_log(per_table.select(
             batch_id_of(stamp).alias("batch_id"), F.lit("full").alias("load_type"),
             F.lit(C.CONTRACTS[feed].table_name).alias("table_name"),
-            F.lit(LANDING[feed]).alias("source_file"), F.col("rows").cast("int").alias("row_count"),
+            F.lit(LANDING[feed]).alias("source_file"), F.col("rows").cast("bigint").alias("row_count"),
             lit_ts(started).alias("started_at"), lit_ts(utc_now()).alias("finished_at"),
             F.lit("success").alias("status"), F.lit(None).cast("string").alias("message")))
     return wh.current(LANDING["sales"]).select(*C.SALES.columns, "loaded_at", "batch_id")
@@ -253,23 +256,18 @@ def incremental_load(loader: Loader, after: dt.datetime, upto: dt.datetime) -> D
     """Append the sales and returns files with after < arrived_at <= upto, then
     apply the new rows to the facts. Returns the appended sales rows."""
     loader.append_files("returns", after, upto)
-    loader.append_files("sales", after, upto)
+    appended = loader.append_files("sales", after, upto)
     loader.build_facts()
-    sales = loader.wh.landing(LANDING["sales"])
-    if sales is None:
-        return loader.empty_like("stage_sales")
-    arr = loader.raw.file_arrivals.where((F.col("feed") == "sales") & (F.col("arrived_at") > lit_ts(after))
-                                         & (F.col("arrived_at") <= lit_ts(upto)))
-    return sales.join(arr.select(F.col("file_name").alias("source_file")), "source_file", "left_semi") \
-        .select(*C.SALES.columns, "loaded_at", "batch_id", "source_file")
+    return appended.select(*C.SALES.columns, "loaded_at", "batch_id", "source_file")
 
 
 def dims_load(loader: Loader, run_time: dt.datetime) -> DataFrame:
     """Replace each dimension landing table with the latest accepted extract by
     ``run_time``, advance both snapshots one step, rebuild the dimensions.
+    A feed without an extract newer than the landed one is left as it is.
     Returns the customer landing rows."""
     for feed in DIM_FEEDS:
-        rep = loader.report(feed, None, run_time)
+        rep = loader.report(feed, loader.wh.mark(LANDING[feed]), run_time)
         latest = (rep.where("accepted").orderBy(F.col("arrived_at").desc(), F.col("file_name").desc())
                   .select("file_name", "arrived_at").limit(1).collect())
         if not latest:
@@ -302,7 +300,7 @@ def nightly_refresh(loader: Loader, run_time: dt.datetime, raise_on_check_failur
             arr = arr.where(F.col("arrived_at") > lit_ts(after))
         top = arr.where(F.col("arrived_at") <= lit_ts(run_time)).agg(F.max("arrived_at")).first()[0]
         if top is not None:
-            loader.append_files(feed, after, run_time)
+            loader.append_files(feed, after, run_time, whole_batches=True)
             wh.commit(f"load:{feed}", None, top)
     loader.load_seeds()
     for feed in DIM_FEEDS:

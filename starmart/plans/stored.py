@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.mart import Mart
+from starmart.plans.warehouse import read_if_written
 from starmart.session import checkpoint_root
 from starmart.sources.raw import TABLES, RawTables
 
@@ -83,10 +84,8 @@ class StoredMart(Mart):
         return ready
 
     def _ready(self, key: str) -> str | None:
-        try:
-            rows = self.spark.read.parquet(f"{key}/*/_READY").select("build").orderBy("build").limit(1).collect()
-        except Exception:  # no build published yet
-            return None
+        published = read_if_written(self.spark, f"{key}/*/_READY")
+        rows = [] if published is None else published.select("build").orderBy("build").limit(1).collect()
         return f"{key}/{rows[0].build}" if rows else None
 
     def _build(self, path: str) -> str:

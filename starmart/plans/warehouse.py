@@ -23,6 +23,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("mark", T.TimestampNTZType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("number", T.LongType()),
 ])
 
 LOG_SCHEMA = T.StructType([
@@ -45,7 +47,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("load_type", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("source_file", T.StringType()),
-    T.StructField("row_count", T.IntegerType()),
+    T.StructField("row_count", T.LongType()),
     T.StructField("started_at", T.TimestampNTZType()),
     T.StructField("finished_at", T.TimestampNTZType()),
     T.StructField("status", T.StringType()),
@@ -60,6 +62,17 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table below ``path``, or None if no file was written there yet. Any other error is raised."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,10 +85,8 @@ class Warehouse:
 
     # commits -------------------------------------------------------------
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
-        except Exception:  # no commit written yet
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        found = read_if_written(self.spark, self.path("_commits"), COMMIT_SCHEMA)
+        return self.spark.createDataFrame([], COMMIT_SCHEMA) if found is None else found
 
     def _log_of_commits(self) -> list:
         """The commit log, read once per warehouse object (one writer at a
@@ -88,12 +99,13 @@ class Warehouse:
         rows = [r for r in self._log_of_commits() if r[0] == table]
         if not rows:
             return None
-        row = max(rows, key=lambda r: (r[3], r[1] or ""))
+        row = max(rows, key=lambda r: r[5])
         return T.Row(**dict(zip([f.name for f in COMMIT_SCHEMA.fields], row)))
 
     def commit(self, table: str, version: str | None = None, mark: dt.datetime | None = None,
                schema: T.StructType | None = None) -> None:
-        row = (table, version, mark, utc_now(), schema.json() if schema is not None else None)
+        number = max((r[5] for r in self._log_of_commits()), default=0) + 1
+        row = (table, version, mark, utc_now(), schema.json() if schema is not None else None, number)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
         self._log_of_commits().append(row)
@@ -118,16 +130,15 @@ class Warehouse:
         rows = [r for r in self._log_of_commits() if r[0] == table and r[4] is not None]
         if not rows:
             return None
-        return T.StructType.fromJson(json.loads(max(rows, key=lambda r: r[3])[4]))
+        return T.StructType.fromJson(json.loads(max(rows, key=lambda r: r[5])[4]))
 
     def _read(self, path: str, table: str) -> DataFrame | None:
         """Read a stored table; an empty table (no data files) comes back as an
         empty frame of its recorded schema."""
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # no data files: fall back to the recorded schema
-            schema = self._schema_of(table)
-            return None if schema is None else self.spark.createDataFrame([], schema)
+        found = read_if_written(self.spark, path)
+        if found is None and (schema := self._schema_of(table)) is not None:
+            return self.spark.createDataFrame([], schema)
+        return found
 
     def current(self, table: str) -> DataFrame | None:
         c = self.last_commit(table)
@@ -185,7 +196,7 @@ class Warehouse:
             merged = delta
         staging = self.path("_staging", table, uuid.uuid4().hex)
         merged.select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        staged = self._read_staging(staging)
+        staged = read_if_written(self.spark, staging)  # None: the merged rows were empty
         if staged is not None:
             (staged.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
@@ -207,24 +218,16 @@ class Warehouse:
             rows = kept.unionByName(rows)
         staging = self.path("_staging", table, uuid.uuid4().hex)
         rows.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        staged = self._read_staging(staging)
+        staged = read_if_written(self.spark, staging)  # None: the merged rows were empty
         if staged is not None:
             (staged.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
         self.commit(f"mart/{table}", None, None, rows.schema)
 
-    def _read_staging(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # the merged rows were empty: nothing to publish
-            return None
-
     # run log ------------------------------------------------------------------
     def run_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_log"))
-        except Exception:  # no load logged yet
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        found = read_if_written(self.spark, self.path("_log"), LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if found is None else found
 
     def append_log(self, rows: DataFrame) -> None:
         """Append log rows (columns of LOG_SCHEMA except log_id), numbered after

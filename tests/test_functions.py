@@ -68,3 +68,10 @@ def test_batch_id_income_level_full_name(spark):
     got = one(spark, [(None, "Ann", "Lee"), ("MR.", "Bo", "Li")], "p string, f string, l string",
               full_name(F.col("p"), F.col("f"), F.col("l")))
     assert got == ["Ann Lee", "MR. Bo Li"]
+
+
+def test_numbers_and_dates_ending_in_a_line_break_are_refused(spark):
+    from starmart.functions.parsing import parse_date, parse_decimal, parse_whole
+    rows = spark.createDataFrame([("5\n", "1/2/2024\n", "1.5\n"), ("5\r", "2024-02-01\r", "1.5\r")], "w string, d string, n string")
+    assert {tuple(r) for r in rows.select(parse_whole("w"), parse_date("d"), parse_decimal("n", 5, 2)).collect()} == {
+        (None, None, None)}

@@ -102,3 +102,38 @@ def test_dims_load_lands_latest_accepted_extract(spark, tiny):
     want = staged.where(F.col("loaded_at") == F.lit(latest)).select(*C.CUSTOMERS.columns, "loaded_at", "batch_id")
     assert bag(landed) == bag(want)
     assert loader.wh.current("mart/dim_customer").where("scd_version > 1").count() == 0
+
+
+def test_many_quick_replaces_serve_the_latest_version(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test_versions"))
+    for i in range(12):
+        wh.replace("t", spark.range(i, i + 1))
+        assert wh.current("t").first().id == i
+    assert Warehouse(spark, wh.root).current("t").first().id == 11
+
+
+def test_retry_after_an_interrupted_load_lands_returns_once(spark, tiny, monkeypatch):
+    raw = RawTables(spark, tiny)
+    time = dt.datetime(2021, 4, 1)
+
+    def refreshed_returns(interrupt: bool):
+        loader = L.Loader(Warehouse(spark, new_workspace(spark, "test_interrupted")), raw)
+        if interrupt:
+            with monkeypatch.context() as patch:
+                patch.setattr(L.Loader, "_log", lambda *a, **k: (_ for _ in ()).throw(OSError("storage lost")))
+                with pytest.raises(OSError):
+                    L.nightly_refresh(loader, time)
+        L.nightly_refresh(loader, time)
+        return loader.wh.fact("fact_returns").agg(F.count(F.lit(1)), F.sum("return_quantity")).first()
+
+    assert refreshed_returns(True) == refreshed_returns(False)
+
+
+def test_loads_without_news(spark, tiny):
+    raw = RawTables(spark, tiny)
+    loader = L.Loader(Warehouse(spark, new_workspace(spark, "test_no_news")), raw)
+    first = bag(L.dims_load(loader, dt.datetime(2022, 6, 1)))
+    assert first and bag(L.dims_load(loader, dt.datetime(2022, 7, 1))) == first
+    window = dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 15)
+    rows = L.incremental_load(loader, *window).count()
+    assert rows and L.incremental_load(loader, *window).count() == rows
