@@ -26,8 +26,8 @@ BLOCK = 4096
 
 def _neighbours(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """The k rows with the largest inner product for each query."""
-    return np.concatenate([np.argpartition(-(queries[a:a + 512] @ rows.T), k - 1, axis=1)[:, :k]
-                           for a in range(0, len(queries), 512)])
+    return np.concatenate([np.argpartition(-(queries[a:a + 64] @ rows.T), k - 1, axis=1)[:, :k].copy()
+                           for a in range(0, len(queries), 64)])
 
 
 def balanced_parts(graph: np.ndarray, parts: int, start: np.ndarray, rounds: int = 12) -> np.ndarray:
