@@ -15,11 +15,12 @@ from starmart.plans import contracts as C
 from starmart.plans import facts as FX
 from starmart.plans import loads as L
 from starmart.plans import reports as R
-from starmart.plans.dimensions import scd1_corrections as _scd1
+from starmart.plans import trends as T
+from starmart.plans import dimensions as D
 from starmart.plans.mart import Mart
 from starmart.plans.stored import StoredMart
 from starmart.plans.warehouse import Warehouse
-from starmart.session import new_workspace
+from starmart.session import new_workspace, stored
 from starmart.sources.raw import RawTables
 
 
@@ -113,8 +114,13 @@ def dim_territory(spark, root):
     return _mart(spark, root).dim_territory
 
 
-def dim_calendar(spark, root):
-    return _mart(spark, root).dim_calendar
+def dim_calendar(spark, root, start: dt.date | None = None, end: dt.date | None = None):
+    """One row per day from ``start`` to before ``end``; by default the whole years with sales."""
+    m = _mart(spark, root)
+    if start and end:
+        return D.dim_calendar(spark, start, end)
+    first, last = m.calendar_range
+    return D.dim_calendar(spark, start or first, end or last)
 
 
 def product_hierarchy(spark, root):
@@ -123,7 +129,7 @@ def product_hierarchy(spark, root):
 
 def scd1_corrections(spark, root):
     m = _mart(spark, root)
-    return _scd1(m.dim_customer, m.latest_customer_extract())
+    return D.scd1_corrections(m.dim_customer, m.latest_customer_extract())
 
 
 def seed_load(spark, root):
@@ -245,6 +251,25 @@ def territory_map(spark, root):
     return R.territory_map(_mart(spark, root).model())
 
 
+def customer_cohorts(spark, root):
+    return T.customer_cohorts(_mart(spark, root).model())
+
+
+def price_change_response(spark, root, days: int = 90):
+    m = _mart(spark, root)
+    return T.price_change_response(m.fact_sales, m.dim_product, days)
+
+
+def restated_months(spark, root, days: int = 7):
+    m = _mart(spark, root)
+    return T.restated_months(m.stage_sales, m.fact_sales, m.current_products, days)
+
+
+def report_cube(spark, root):
+    """Store the cube of report measures for dashboards and return it."""
+    return stored(T.report_cube(_mart(spark, root).model()), "report_cube")
+
+
 def approx_monthly_customers(spark, root):
     return R.approx_monthly_customers(_mart(spark, root).fact_sales)
 

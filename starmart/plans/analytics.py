@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.model import orders_count, revenue_sum
+from starmart.session import stored
 
 LAGS = (0, 1, 2, 3, 5, 11)
+#: Units at the overall return rate that are added to each product's and territory's own.
+PRIOR_UNITS = 20
 FORECAST_SCHEMA = ("product_key int, target_month date, forecast_orders double, has_planner_target boolean, "
                    "proposed_target_orders bigint")
 RISK_SCHEMA = ("product_key int, territory_key int, units_sold bigint, units_returned bigint, "
@@ -45,10 +48,9 @@ def _lag_features(monthly: DataFrame, origins: DataFrame) -> DataFrame:
         "month_of_year", (F.col("m") % 12).cast("double"))
 
 
-def forecast_training(fact_sales: DataFrame, horizon: int) -> DataFrame:
+def forecast_training(monthly: DataFrame, horizon: int) -> DataFrame:
     """Rows (product, origin month) with lag features and the orders
-    ``horizon`` months later as label (0 when none)."""
-    monthly = monthly_orders(fact_sales)
+    ``horizon`` months later as label (0 when none), from ``monthly_orders``."""
     feats = _lag_features(monthly, monthly.select("product_key", "m"))
     label = monthly.select("product_key", (F.col("m") - horizon).alias("m"), F.col("orders").alias("label"))
     last = monthly.agg(F.max("m")).first()[0]
@@ -67,7 +69,7 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
     month with sales, one linear model per horizon on lagged monthly orders.
     Where planners gave a target for that product and month it is shown; the
     proposed target is the planner's value, else the rounded forecast."""
-    monthly = monthly_orders(fact_sales)
+    monthly = stored(monthly_orders(fact_sales), "monthly-orders")
     last = monthly.agg(F.max("m")).first()[0]
     if last is None:
         return fact_sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
@@ -75,7 +77,7 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
     feats = _lag_features(monthly, origins)
     parts = []
     for h in range(1, horizons + 1):
-        model = _forecast_model(forecast_training(fact_sales, h))
+        model = _forecast_model(forecast_training(monthly, h))
         pred = model.transform(feats).select(
             "product_key", (F.col("m") + h).alias("m"),
             F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_orders"))
@@ -106,14 +108,25 @@ def return_risk_frame(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFra
             .where(F.col("units_sold") > 0))
 
 
+def with_return_rates(rows: DataFrame, frame: DataFrame) -> DataFrame:
+    """Add the log return rates of each row's product and of its territory over all months.
+
+    Rates are drawn towards the overall rate by ``PRIOR_UNITS`` units, so that a few sales cannot make a rate
+    extreme. The number of features does not depend on the number of products.
+    """
+    back, sold = frame.agg(F.sum("units_returned"), F.sum("units_sold")).first()
+    overall = (back + 1) / (sold + 2)
+    for key, name in (("product_key", "product_rate"), ("territory_key", "territory_rate")):
+        rate = (F.sum("units_returned") + PRIOR_UNITS * overall) / (F.sum("units_sold") + PRIOR_UNITS)
+        rows = rows.join(frame.groupBy(key).agg(F.log(rate).alias(name)), key)
+    return rows
+
+
 def return_risk_model(frame: DataFrame):
-    """Poisson regression of returned units with log(units sold) as offset and
-    product and territory effects: the fitted rate is returns per sold unit."""
+    """Poisson regression of returned units with log(units sold) as offset on the
+    product's and the territory's rates: the fitted rate is returns per sold unit."""
     stages = [
-        StringIndexer(inputCols=["product_key", "territory_key"], outputCols=["p_idx", "t_idx"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["p_idx", "t_idx"], outputCols=["p_vec", "t_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["p_vec", "t_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["product_rate", "territory_rate"], outputCol="features"),
         GeneralizedLinearRegression(family="poisson", link="log", featuresCol="features",
                                     labelCol="units_returned", offsetCol="log_sold", regParam=0.01,
                                     maxIter=50),
@@ -125,14 +138,14 @@ def return_risk_model(frame: DataFrame):
 def return_risk_scores(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFrame:
     """Per product and territory: units sold and returned and the learned
     chance that a sold unit comes back."""
-    frame = return_risk_frame(fact_sales, fact_returns)
+    frame = stored(return_risk_frame(fact_sales, fact_returns), "return-units")
     if frame.isEmpty():
         return fact_sales.sparkSession.createDataFrame([], RISK_SCHEMA)
-    model = return_risk_model(frame)
+    model = return_risk_model(with_return_rates(frame, frame))
     pairs = (frame.groupBy("product_key", "territory_key")
              .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_returned").alias("units_returned"))
              .withColumn("log_sold", F.lit(0.0)))
-    scored = model.transform(pairs)
+    scored = model.transform(with_return_rates(pairs, frame))
     return scored.select(
         "product_key", "territory_key", F.col("units_sold").cast("bigint").alias("units_sold"),
         F.col("units_returned").cast("bigint").alias("units_returned"),

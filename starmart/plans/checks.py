@@ -84,26 +84,58 @@ def check_current_keys(fact_sales: DataFrame, dim_customer: DataFrame, dim_produ
             .unionByName(p.select("order_sk", "dimension", F.col("product_key").alias("key_value"))))
 
 
+def _key_failures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per relationship whose key has no parent, and sales without a current customer or product.
+
+    Every table is read once: its keys are counted per relationship, and the distinct keys of all
+    relationships meet the parents' keys in one join. A NULL key is a failure only for current versions.
+    """
+    current = [("fact_sales", "customer_key", "dim_customer"), ("fact_sales", "product_key", "dim_product")]
+    rules = [(f"relationships:{ct}.{cc}", ct, cc, tables[pt].select(F.col(pc).alias("key")))
+             for ct, cc, pt, pc in RELATIONSHIPS]
+    rules += [(f"current_keys:{ct}.{key}", ct, key, tables[pt].where("scd_is_current").select(F.col(key).alias("key")))
+              for ct, key, pt in current]
+    counted = []
+    for table in dict.fromkeys(ct for _, ct, _, _ in rules):
+        keys = [F.struct(F.lit(name).alias("rule"), F.col(cc).cast("string").alias("key"))
+                for name, ct, cc, _ in rules if ct == table]
+        counted.append(tables[table].select(F.explode(F.array(*keys)).alias("k")).groupBy("k.rule", "k.key")
+                       .agg(F.count(F.lit(1)).alias("n")))
+    parents = _union([keys.select(F.lit(name).alias("rule"), F.col("key").cast("string").alias("key"))
+                      for name, _, _, keys in rules]).distinct()
+    known = parents.withColumn("known", F.lit(True))
+    failed = F.col("known").isNull() & (F.col("key").isNotNull() | F.col("rule").startswith("current_keys:"))
+    name = F.regexp_replace("rule", r"^(current_keys:\w+)\..*", "$1")
+    return (_union(counted).join(known, ["rule", "key"], "left").groupBy(name.alias("check_name"))
+            .agg(F.coalesce(F.sum(F.when(failed, F.col("n"))), F.lit(0)).cast("bigint").alias("failures")))
+
+
+def _sale_key_failures(fact_sales: DataFrame) -> DataFrame:
+    """Repeated surrogate keys and repeated grain values of the sales fact from one shuffle by surrogate key,
+    which equal grain values share."""
+    repeated = lambda n: F.coalesce(F.sum(F.when(F.col(n) > 1, F.col(n))), F.lit(0)).cast("bigint")
+    grain = ["order_number", "order_line_item", "order_date"]
+    per_grain = (fact_sales.select("order_sk", *grain).repartition("order_sk").groupBy("order_sk", *grain)
+                 .agg(F.count(F.lit(1)).alias("n")))
+    per_key = per_grain.groupBy("order_sk").agg(
+        F.when(F.col("order_sk").isNotNull(), F.sum("n")).alias("n"), repeated("n").alias("in_grain"))
+    total = per_key.agg(repeated("n").alias("unique"), F.coalesce(F.sum("in_grain"), F.lit(0)).alias("grain"))
+    return total.select(F.explode(F.array(
+        F.struct(F.lit("unique:fact_sales.order_sk").alias("check_name"), F.col("unique").alias("failures")),
+        F.struct(F.lit("grain:fact_sales").alias("check_name"), F.col("grain").alias("failures")))).alias("c")).select("c.*")
+
+
 def check_suite(mart) -> DataFrame:
-    """Every check with its failure count and pass/fail status."""
+    """Every check with its failure count and pass/fail status; the sales fact is read three times."""
     t = tables_of(mart)
-    parts = []
-    for table, col in UNIQUE:
-        parts.append(Q.unique_failures(t[table], col)
-                     .select(F.lit(f"unique:{table}.{col}").alias("check_name"), "failures"))
-    nn = check_not_null(t).select(
-        F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("check_name"),
-        F.col("null_rows").alias("failures"))
-    parts.append(nn)
-    for ct, cc, pt, pc in RELATIONSHIPS:
-        o = Q.orphans(t[ct], cc, t[pt], pc, "")
-        parts.append(o.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("failures"))
-                     .select(F.lit(f"relationships:{ct}.{cc}").alias("check_name"), "failures"))
-    grain = Q.grain_violations(t["fact_sales"], ["order_number", "order_line_item", "order_date"])
-    parts.append(grain.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("failures"))
-                 .select(F.lit("grain:fact_sales").alias("check_name"), "failures"))
-    ck = check_current_keys(t["fact_sales"], t["dim_customer"], t["dim_product"])
-    parts.append(ck.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-                 .select(F.lit("current_keys:fact_sales").alias("check_name"), "failures"))
-    out = _union(parts)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    names = [f"relationships:{ct}.{cc}" for ct, cc, _, _ in RELATIONSHIPS] + ["current_keys:fact_sales"]
+    # Rules over empty tables count no keys, so each rule also starts with zero failures.
+    none = mart.fact_sales.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, names))).alias("check_name"), F.lit(0).cast("bigint").alias("failures"))
+    parts = [_key_failures(t).unionByName(none).groupBy("check_name").agg(F.sum("failures").alias("failures")),
+             _sale_key_failures(t["fact_sales"]),
+             check_not_null(t).select(F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name")
+                                      .alias("check_name"), F.col("null_rows").alias("failures"))]
+    parts += [Q.unique_failures(t[table], col).select(F.lit(f"unique:{table}.{col}").alias("check_name"), "failures")
+              for table, col in UNIQUE if table != "fact_sales"]
+    return _union(parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -182,20 +182,6 @@ def failed_fields_of(contract: FeedContract) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(f"_x_{c}"), F.lit(c)) for c in names]))
 
 
-def failed_fields(contract: FeedContract) -> Column:
-    """Sorted names of the columns whose raw value breaks the contract."""
-    flags = [F.when(f.violation(F.col(f.column)), F.lit(f.column)) for f in sorted(
-        contract.fields, key=lambda f: f.column)]
-    return F.array_compact(F.array(*flags))
-
-
-def line_is_bad(contract: FeedContract) -> Column:
-    out = F.lit(False)
-    for f in contract.fields:
-        out = out | f.violation(F.col(f.column))
-    return out
-
-
 def header_drift(contract: FeedContract, header: Column) -> tuple[Column, Column]:
     """(unknown, missing) header fields, each sorted ascending."""
     expected = F.array(*[F.lit(h) for h in contract.headers])
@@ -279,17 +265,6 @@ def stamp(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_id", batch_id_of("loaded_at"))
 
 
-def quarantined_lines(raw: DataFrame, contract: FeedContract) -> DataFrame:
-    """Invalid lines with the sorted list of fields they fail."""
-    return (checked(raw, contract).withColumn("failed_fields", failed_fields_of(contract))
-            .where("_bad").select("source_file", *contract.columns, "failed_fields"))
-
-
-def valid_lines(raw: DataFrame, contract: FeedContract) -> DataFrame:
-    """Lines that pass every field rule, whatever the rest of their file."""
-    return checked(raw, contract).where(~F.col("_bad"))
-
-
 def schema_drift_report(arrivals: DataFrame) -> DataFrame:
     """Files whose header differs from their feed's contract, and what each drift
     policy does with them: reject lands nothing, drop lands the rows when no

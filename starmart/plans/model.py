@@ -13,11 +13,12 @@ A line without a current product adds nothing to money but counts as an order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import income_level
+from starmart.functions.text import full_name, income_level
 from starmart.operators.calendar import year_month
 
 REVENUE_LINE = "decimal(16,2)"
@@ -54,11 +55,21 @@ def priced_lines(fact_sales: DataFrame, current_products: DataFrame) -> DataFram
                    F.lit(0).cast(PROFIT_LINE)).alias("profit"))
 
 
-def revenue_sum(c: str = "revenue") -> Column:
+def priced_totals(totals: DataFrame, current_products: DataFrame) -> DataFrame:
+    """Revenue and profit of ``order_quantity`` summed per product. Equal to the sums over priced lines, but
+    no line meets the product table, so a hot product costs one row."""
+    prices = current_products.select("product_key", "product_price", "product_cost")
+    units = F.col("order_quantity")
+    return totals.join(prices, "product_key", "left").select(
+        *totals.columns, F.coalesce(units * F.col("product_price"), F.lit(0)).cast(REVENUE).alias("revenue"),
+        F.coalesce(units * (F.col("product_price") - F.col("product_cost")), F.lit(0)).cast(PROFIT).alias("profit"))
+
+
+def revenue_sum(c: str | Column = "revenue") -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE)
 
 
-def profit_sum(c: str = "profit") -> Column:
+def profit_sum(c: str | Column = "profit") -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(PROFIT)
 
 
@@ -72,14 +83,19 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 # Attributes by dimension, and how facts reach them.
-TERRITORY_ATTRS = ("region", "country", "continent", "sales_territory_key")
+TERRITORY_ATTRS = ("region", "country", "continent", "latitude", "longitude")
 PRODUCT_ATTRS = ("product_name", "subcategory_name", "category_name", "product_subcategory_key",
-                 "product_category_key")
+                 "product_category_key", "product_sku", "model_name", "product_color", "product_size",
+                 "product_style")
 CUSTOMER_ATTRS = ("income_level", "occupation", "education_level", "marital_status", "gender",
                   "home_owner", "full_name")
-CALENDAR_ATTRS = ("year", "quarter_number", "month_number", "month_name", "year_month",
-                  "week_number", "day_of_week", "day_name", "is_weekend")
-FACT_ATTRS = ("product_key", "territory_key", "customer_key")
+CALENDAR_ATTRS = ("date_key", "year", "quarter_number", "quarter_name", "month_number", "month_name", "month_short",
+                  "month_year", "year_month", "week_number", "day_of_week", "day_name", "day_short", "is_weekend",
+                  "is_weekday")
+ATTRIBUTES = {"territory_key": TERRITORY_ATTRS, "product_key": PRODUCT_ATTRS, "customer_key": CUSTOMER_ATTRS,
+              "date": CALENDAR_ATTRS}
+#: Other names of the keys themselves.
+KEY_NAMES = {"sales_territory_key": "territory_key"}
 
 MEASURES = ("revenue", "profit", "orders", "returned_units", "return_rate",
             "unique_customers", "revenue_per_customer")
@@ -92,11 +108,8 @@ class ModelDims:
     """Lazy access to the dimensions a model may need. Each is built on first
     use, so a query pays only for the dimensions it groups or filters by."""
 
-    def __init__(self, territory: Callable[[], DataFrame], products: Callable[[], DataFrame],
-                 customers: Callable[[], DataFrame], calendar: Callable[[], DataFrame],
-                 roles: Callable[[], DataFrame]):
-        self._sources = {"territory": territory, "products": products, "customers": customers,
-                         "calendar": calendar, "roles": roles}
+    def __init__(self, **sources: Callable[[], DataFrame]):
+        self._sources = sources
         self._built: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
@@ -106,22 +119,22 @@ class ModelDims:
 
 
 class SalesModel:
-    """Priced sales lines and returns with lazily attached dimensions.
+    """Sales and returns with lazily attached dimensions.
 
-    Filters (slicers, roles) are kept as semi-joins to apply to both facts.
+    Filters (slicers, roles) are kept as keys to apply to both facts by semi-joins.
     """
 
-    def __init__(self, lines: Callable[[], DataFrame], returns: Callable[[], DataFrame],
+    def __init__(self, sales: Callable[[], DataFrame], returns: Callable[[], DataFrame],
                  dims: ModelDims, keeps: tuple = ()):
-        self._lines, self._returns, self.dims, self._keeps = lines, returns, dims, keeps
+        self._sales, self._returns, self.dims, self._keeps = sales, returns, dims, keeps
 
     @classmethod
     def from_mart(cls, mart) -> "SalesModel":
         dims = ModelDims(territory=lambda: mart.dim_territory, products=lambda: mart.product_hierarchy,
+                         current_products=lambda: mart.current_products,
                          customers=lambda: mart.current_customers, calendar=lambda: mart.dim_calendar,
                          roles=lambda: mart.raw.role_scopes)
-        return cls(lambda: priced_lines(mart.fact_sales, mart.current_products),
-                   lambda: mart.fact_returns, dims)
+        return cls(lambda: mart.fact_sales, lambda: mart.fact_returns, dims)
 
     @property
     def territory(self) -> DataFrame:
@@ -131,6 +144,10 @@ class SalesModel:
     def products(self) -> DataFrame:
         return self.dims.get("products")
 
+    @property
+    def current_products(self) -> DataFrame:
+        return self.dims.get("current_products")
+
     @property
     def customers(self) -> DataFrame:
         return self.dims.get("customers")
@@ -143,46 +160,71 @@ class SalesModel:
     def roles(self) -> DataFrame:
         return self.dims.get("roles")
 
-    def _filtered(self, df: DataFrame) -> DataFrame:
-        for column, keys in self._keeps:
-            df = df.join(keys(), column, "left_semi")
+    def _filtered(self, df: DataFrame, date_column: str) -> DataFrame:
+        for key, keys in self._keeps:
+            own = date_column if key == "date" else key
+            df = df.join(keys().select(F.col(key).alias(own)), own, "left_semi")
         return df
 
+    @property
+    def sales(self) -> DataFrame:
+        """Sales lines under the filters, without prices."""
+        return self._filtered(self._sales(), "order_date")
+
     @property
     def lines(self) -> DataFrame:
-        return self._filtered(self._lines())
+        """Sales lines under the filters with revenue and profit."""
+        return priced_lines(self.sales, self.current_products)
 
     @property
     def returns(self) -> DataFrame:
-        return self._filtered(self._returns())
+        if any(key == "customer_key" for key, _ in self._keeps):
+            raise ValueError("returns carry no customer: return measures cannot be sliced by customer")
+        return self._filtered(self._returns(), "return_date")
+
+    def attributes(self, key: str) -> DataFrame:
+        """The dimension behind a fact's key: the key and its attributes."""
+        if key == "territory_key":
+            rows = self.territory.withColumnRenamed("sales_territory_key", key)
+        elif key == "product_key":
+            own = [c for c in PRODUCT_ATTRS if c not in self.products.columns]
+            rows = self.products.join(self.current_products.select(key, *own), key)
+        elif key == "customer_key":
+            rows = self.customers.select("*", income_level(F.col("annual_income")).alias("income_level"),
+                                         full_name(F.col("prefix"), F.col("first_name"), F.col("last_name"))
+                                         .alias("full_name"))
+        else:
+            rows = self.calendar
+        return rows.select(key, *ATTRIBUTES[key])
 
     # filters ---------------------------------------------------------------
-    def _keep(self, territories: Callable[[], DataFrame] | None = None,
-              products: Callable[[], DataFrame] | None = None) -> "SalesModel":
-        keeps = list(self._keeps)
-        if territories is not None:
-            keeps.append(("territory_key", lambda: territories().select(
-                F.col("sales_territory_key").alias("territory_key"))))
-        if products is not None:
-            keeps.append(("product_key", lambda: products().select("product_key")))
-        return SalesModel(self._lines, self._returns, self.dims, tuple(keeps))
+    def _keep(self, key: str, keys: Callable[[], DataFrame]) -> "SalesModel":
+        return SalesModel(self._sales, self._returns, self.dims, (*self._keeps, (key, keys)))
 
     def slice(self, **equals) -> "SalesModel":
-        """Keep fact rows whose territory and product attributes equal the given
-        values (a value may be a list of allowed values); applies to both facts."""
-        terr = {k: v for k, v in equals.items() if k in TERRITORY_ATTRS and v is not None}
-        prod = {k: v for k, v in equals.items() if k in PRODUCT_ATTRS and v is not None}
-        unknown = set(equals) - set(TERRITORY_ATTRS) - set(PRODUCT_ATTRS)
-        if unknown:
-            raise ValueError(f"cannot slice both facts by {sorted(unknown)}")
+        """Keep fact rows whose attributes or keys equal the given values; None does not filter.
 
-        def cond(attrs):
-            out = F.lit(True)
-            for k, v in attrs.items():
-                out = out & (F.col(k).isin(*v) if isinstance(v, (list, tuple, set)) else (F.col(k) == v))
-            return out
-        return self._keep((lambda: self.territory.where(cond(terr))) if terr else None,
-                          (lambda: self.products.where(cond(prod))) if prod else None)
+        A value may be a list of allowed values, or a ``slice(first, last)`` of a range with both ends, such as
+        ``date=slice(first_day, last_day)``. Slicers apply to both facts, except that returns have no customer.
+        """
+        def allowed(name: str, value) -> Column:
+            if isinstance(value, slice):
+                return F.col(name).between(value.start, value.stop)
+            return F.col(name).isin(*value) if isinstance(value, (list, tuple, set)) else F.col(name) == value
+
+        chosen: dict[str, list[Column]] = {}
+        for name, value in equals.items():
+            name = KEY_NAMES.get(name, name)
+            key = next((k for k, names in ATTRIBUTES.items() if name == k or name in names), None)
+            if key is None:
+                raise ValueError(f"unknown attribute {name!r}")
+            if value is not None:
+                chosen.setdefault(key, []).append(allowed(name, value))
+        model = self
+        for key, conditions in chosen.items():
+            model = model._keep(key, lambda key=key, conditions=conditions:
+                                self.attributes(key).where(reduce(Column.__and__, conditions)))
+        return model
 
     def role_territories(self) -> DataFrame:
         """(role_name, sales_territory_key) for every territory each role sees."""
@@ -198,38 +240,18 @@ class SalesModel:
     def for_role(self, role: str) -> "SalesModel":
         """Row-level security: keep only rows of territories the role sees. A role
         that is not defined sees nothing."""
-        return self._keep(territories=lambda: self.role_territories().where(F.col("role_name") == role))
+        return self._keep("territory_key", lambda: self.role_territories().where(F.col("role_name") == role)
+                          .withColumnRenamed("sales_territory_key", "territory_key"))
 
     # evaluation ------------------------------------------------------------
-    def _sales_with(self, attrs: list[str]) -> DataFrame:
-        df = self.lines.withColumn("year_month", year_month("order_date"))
-        return self._attach(df, attrs, "order_date")
-
-    def _returns_with(self, attrs: list[str]) -> DataFrame:
-        df = self.returns.withColumn("year_month", year_month("return_date"))
-        return self._attach(df, attrs, "return_date")
-
-    def _attach(self, df: DataFrame, attrs: list[str], date_col: str) -> DataFrame:
-        need = set(attrs)
-        if need & (set(TERRITORY_ATTRS) - {"sales_territory_key"}):
-            t = self.territory.select(F.col("sales_territory_key").alias("territory_key"),
-                                      "region", "country", "continent")
-            df = df.join(t, "territory_key", "left")
-        if need & set(PRODUCT_ATTRS):
-            p = self.products.select("product_key", "product_name", "subcategory_name", "category_name",
-                                     "product_subcategory_key", "product_category_key")
-            df = df.join(p, "product_key", "left")
-        if need & set(CUSTOMER_ATTRS):
-            c = self.customers.select(
-                "customer_key", income_level(F.col("annual_income")).alias("income_level"),
-                "occupation", "education_level", "marital_status", "gender", "home_owner",
-                F.concat_ws(" ", "prefix", "first_name", "last_name").alias("full_name"))
-            df = df.join(c, "customer_key", "left")
-        if need & (set(CALENDAR_ATTRS) - {"year_month"}):
-            cal = self.calendar.drop("year_month").withColumnRenamed("date", date_col)
-            df = df.join(cal, date_col, "left")
-        if "sales_territory_key" in need:
-            df = df.withColumn("sales_territory_key", F.col("territory_key"))
+    def _attach(self, df: DataFrame, attrs: list[str], date_column: str) -> DataFrame:
+        """Add the attributes to group by to a fact."""
+        df = df.withColumn("date", F.col(date_column)).withColumn("year_month", year_month(date_column))
+        df = df.withColumn("sales_territory_key", F.col("territory_key"))
+        for key, names in ATTRIBUTES.items():
+            wanted = [n for n in names if n in attrs and n != "year_month"]
+            if wanted:
+                df = df.join(self.attributes(key).select(key, *wanted), key, "left")
         return df
 
     def evaluate(self, measures: list[str], by: list[str] | None = None) -> DataFrame:
@@ -244,21 +266,20 @@ class SalesModel:
         bad = set(measures) - set(MEASURES)
         if bad:
             raise ValueError(f"unknown measures {sorted(bad)}")
-        unknown = set(by) - set(TERRITORY_ATTRS) - set(PRODUCT_ATTRS) - set(CUSTOMER_ATTRS) \
-            - set(CALENDAR_ATTRS) - set(FACT_ATTRS)
+        unknown = set(by) - set(ATTRIBUTES) - set(KEY_NAMES) - {n for names in ATTRIBUTES.values() for n in names}
         if unknown:
             raise ValueError(f"unknown attributes {sorted(unknown)}")
         wants_returns = bool(set(measures) & RETURN_MEASURES)
         if wants_returns and set(by) & (set(CUSTOMER_ATTRS) | {"customer_key"}):
             raise ValueError("returns carry no customer: return measures cannot be grouped by customer")
-        sales = (self._sales_with(by).groupBy(*by).agg(
+        sales = (self._attach(self.lines, by, "order_date").groupBy(*by).agg(
             revenue_sum().alias("revenue"), profit_sum().alias("profit"),
             orders_count().alias("orders"),
             F.count_distinct("customer_key").cast("bigint").alias("unique_customers"),
             F.lit(0).cast("bigint").alias("returned_units")))
         parts = sales
         if wants_returns:
-            rets = (self._returns_with(by).groupBy(*by).agg(
+            rets = (self._attach(self.returns, by, "return_date").groupBy(*by).agg(
                 zero_revenue().alias("revenue"), zero_profit().alias("profit"),
                 F.lit(0).cast("bigint").alias("orders"),
                 F.lit(0).cast("bigint").alias("unique_customers"),

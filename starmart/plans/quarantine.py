@@ -15,12 +15,12 @@ def quarantine_load(wh: Warehouse, raw: RawTables) -> DataFrame:
     """Write rejected sales lines (with reasons) to ``quarantine/sales`` and the
     valid lines, typed and stamped, to ``landing/sales``. Returns the
     quarantine table. Both outputs partition the same lines: every line is in
-    exactly one of them."""
+    exactly one of them; lines of files without a logged arrival have no load time."""
     arrivals = raw.file_arrivals.where(F.col("feed") == "sales").select(
         F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"))
     lines = C.checked(raw.sales_rows, C.SALES).withColumn("failed_fields", C.failed_fields_of(C.SALES))
     bad = lines.where("_bad").select("source_file", *C.SALES.columns, "failed_fields")
-    good = lines.where(~F.col("_bad")).join(arrivals, "source_file")
+    good = lines.where(~F.col("_bad")).join(arrivals, "source_file", "left")
     typed = C.stamp(good.select(*[F.col(f"_v_{c}").alias(c) for c in C.SALES.columns],
                                 "loaded_at", "source_file"))
     wh.replace("quarantine/sales", bad)

@@ -16,7 +16,7 @@ from starmart.functions.text import full_name, income_level
 from starmart.operators.asof import asof_versions
 from starmart.operators.calendar import month_spine, year_month
 from starmart.plans.model import (
-    PROFIT, REVENUE, SalesModel, orders_count, profit_sum, ratio, revenue_sum,
+    PROFIT, REVENUE, SalesModel, orders_count, priced_totals, profit_sum, ratio, revenue_sum,
 )
 
 
@@ -63,22 +63,24 @@ def regional_performance(model: SalesModel, continents: list[str] | None = None)
         lines = lines.where(F.col("continent").isin(*continents))
     measures = [revenue_sum().alias("revenue"), profit_sum().alias("profit"), orders_count().alias("orders")]
     g = lines.rollup("continent", "country").agg(*measures, F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "country").otherwise("continent")
-    parts = (g.where((F.col("_gid") < 3) & F.col("continent").isNotNull())
+    level = F.when(F.col("_gid") == 0, "country").when(F.col("_gid") == 1, "continent").otherwise("total")
+    parts = (g.where((F.col("_gid") == 3) | F.col("continent").isNotNull())
              .select(level.alias("level"), "continent", "country", "revenue", "profit", "orders"))
-    # The grand total is a global aggregate so that it exists even without lines.
-    total = lines.agg(*measures).select(
+    # Without lines the rollup has no total; a row of zeros adds one and changes no other.
+    none = model.lines.sparkSession.range(1).select(
         F.lit("total").alias("level"), F.lit(None).cast("string").alias("continent"),
-        F.lit(None).cast("string").alias("country"), "revenue", "profit", "orders")
-    return parts.unionByName(total)
+        F.lit(None).cast("string").alias("country"), F.lit(0).cast(REVENUE).alias("revenue"),
+        F.lit(0).cast(PROFIT).alias("profit"), F.lit(0).cast("bigint").alias("orders"))
+    return parts.unionByName(none).groupBy("level", "continent", "country").agg(
+        revenue_sum().alias("revenue"), profit_sum().alias("profit"), F.sum("orders").cast("bigint").alias("orders"))
 
 
 def product_vs_target(model: SalesModel, targets: DataFrame, product_key: int = 200) -> DataFrame:
     """One product's months (with a line or a target) against its targets."""
-    monthly = (model.lines.where(F.col("product_key") == product_key)
-               .groupBy(F.trunc("order_date", "month").alias("target_month"))
-               .agg(orders_count().alias("orders"), revenue_sum().alias("revenue"),
-                    profit_sum().alias("profit")))
+    units = (model.sales.where(F.col("product_key") == product_key)
+             .groupBy("product_key", F.trunc("order_date", "month").alias("target_month"))
+             .agg(orders_count().alias("orders"), F.sum("order_quantity").alias("order_quantity")))
+    monthly = priced_totals(units, model.current_products).select("target_month", "orders", "revenue", "profit")
     goal = (targets.where(F.col("product_key") == product_key)
             .select("target_month", "target_orders", "target_revenue").distinct())
     j = monthly.join(goal, "target_month", "full_outer")
@@ -127,8 +129,8 @@ def return_losses(model: SalesModel) -> DataFrame:
 
 
 def _per_product(model: SalesModel) -> DataFrame:
-    sales = model.lines.groupBy("product_key").agg(
-        orders_count().alias("orders"), revenue_sum().alias("revenue"))
+    sales = priced_totals(model.sales.groupBy("product_key").agg(
+        orders_count().alias("orders"), F.sum("order_quantity").alias("order_quantity")), model.current_products)
     rets = model.returns.groupBy("product_key").agg(
         F.sum("return_quantity").cast("bigint").alias("returned_units"))
     return (sales.join(rets, "product_key", "left")
@@ -289,18 +291,17 @@ def territory_growth(model: SalesModel) -> DataFrame:
     """Year-on-year revenue growth per territory, ranked within each year."""
     yearly = model.lines.groupBy("territory_key", F.year("order_date").alias("year")).agg(
         revenue_sum().alias("revenue"))
-    years = yearly.select("year").distinct()
-    candidates = (yearly.select("territory_key", "year")
-                  .unionByName(yearly.select("territory_key", (F.col("year") + 1).alias("year")))
-                  .distinct().join(years, "year", "left_semi"))
-    prior = yearly.select("territory_key", (F.col("year") + 1).alias("year"),
-                          F.col("revenue").alias("prior_revenue"))
-    j = (candidates.join(yearly, ["territory_key", "year"], "left")
-         .join(prior, ["territory_key", "year"], "left"))
-    revenue = F.coalesce("revenue", F.lit(0).cast(REVENUE))
-    prior_rev = F.coalesce("prior_revenue", F.lit(0).cast(REVENUE))
-    out = j.select("territory_key", F.col("year").cast("int").alias("year"), revenue.alias("revenue"),
-                   prior_rev.alias("prior_revenue"), (revenue - prior_rev).cast(REVENUE).alias("growth"))
+    # Each year's revenue counts for its own year and as the prior revenue of the next.
+    none, year = F.lit(0).cast(REVENUE), F.col("year").cast("int")
+    counts = F.explode(F.array(
+        F.struct(year.alias("year"), F.col("revenue").alias("revenue"), none.alias("prior"), F.lit(True).alias("own")),
+        F.struct((year + 1).alias("year"), none.alias("revenue"), F.col("revenue").alias("prior"), F.lit(False).alias("own"))))
+    per = yearly.select("territory_key", counts.alias("c")).groupBy("territory_key", "c.year").agg(
+        revenue_sum("c.revenue").alias("revenue"), revenue_sum("c.prior").alias("prior_revenue"), F.max("c.own").alias("own"))
+    has_sales = F.max("own").over(Window.partitionBy("year"))
+    out = (per.withColumn("has_sales", has_sales).where("has_sales")
+           .select("territory_key", "year", "revenue", "prior_revenue",
+                   (F.col("revenue") - F.col("prior_revenue")).cast(REVENUE).alias("growth")))
     out = out.withColumn("growth_pct", ratio(F.col("growth"), F.col("prior_revenue")))
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("growth").desc()))
     return out.withColumn("growth_rank", rank.cast("int"))

@@ -244,13 +244,6 @@ class Warehouse:
         self._last_log_id = self.run_log().agg(F.max("log_id")).first()[0] or 0
 
 
-def returns_month_delta(per_batch: DataFrame) -> DataFrame:
-    """Returns grains keyed for the fact from per-batch sums."""
-    return (per_batch.withColumn("return_sk", F.md5(F.concat_ws(
-        "-", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FX.RETURN_GRAIN])))
-        .select(*FX.RETURNS_COLUMNS))
-
-
 def lit_ts(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal. Built from ISO text, so neither the
     session nor the machine time zone shifts it."""

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -74,6 +74,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to a fresh folder below the checkpoint root and read it back.
+
+    This cuts the lineage, so a lost executor costs no more than one stage, and gives the planner the true size.
+    """
+    path = f"{new_workspace(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a stateful job."""
     root = checkpoint_root(spark)

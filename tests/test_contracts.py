@@ -1,100 +1,69 @@
+"""Files that break the contract in one way each, and what becomes of their lines."""
+
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
-from scenarios import ARRIVALS_SCHEMA, SALES_HEADER, SALES_SCHEMA, arrival, sales_lines
+from scenarios import ARRIVALS_SCHEMA, SALES_HEADER, SALES_SCHEMA, arrival, line
 from starmart.plans import contracts as C
 from starmart.plans import facts as FX
 from starmart.plans import staging as S
 from starmart.plans.checks import check_grain
+from starmart.plans.quarantine import quarantine_load
+from starmart.plans.warehouse import Warehouse
+from starmart.session import new_workspace
+from starmart.sources.raw import RawTables
 
-T0 = dt.datetime(2024, 3, 4, 2, 0, 0)
+MONDAY = dt.datetime(2022, 5, 16, 6, 30)
 
 
-def frames(spark, lines, arrivals):
+def delivered(spark, lines, arrivals):
     return spark.createDataFrame(lines, SALES_SCHEMA), spark.createDataFrame(arrivals, ARRIVALS_SCHEMA)
 
 
-def verdicts(spark, lines, arrivals):
-    raw, arr = frames(spark, lines, arrivals)
-    return {r.file_name: r for r in C.contract_result(raw, arr, C.SALES).collect()}
-
-
-def test_null_key_file_is_rejected_and_quarantine_keeps_valid_lines(spark):
-    def blank_every_fifth(i, row):
-        if i % 5 == 0:
-            row["product_key"] = ""
-    lines = sales_lines("null_key.csv", 20, edit=blank_every_fifth)
-    v = verdicts(spark, lines, [arrival("null_key.csv", T0)])["null_key.csv"]
-    assert (v.rows, v.bad_rows, v.accepted) == (20, 4, False)
-    raw, arr = frames(spark, lines, [arrival("null_key.csv", T0)])
-    assert S.stage_sales(raw, arr).count() == 0
-    bad = C.quarantined_lines(raw, C.SALES).collect()
-    assert len(bad) == 4 and all(r.failed_fields == ["product_key"] for r in bad)
-    assert C.valid_lines(raw, C.SALES).count() == 16
-
-
-def test_wrong_type_file_is_rejected(spark):
-    def text_key(i, row):
-        if i in (3, 10, 17):
-            row["product_key"] = "ABC"
-    lines = sales_lines("wrong_type.csv", 20, edit=text_key)
-    v = verdicts(spark, lines, [arrival("wrong_type.csv", T0)])["wrong_type.csv"]
-    assert (v.bad_rows, v.accepted) == (3, False)
-    raw, _ = frames(spark, lines, [])
-    assert C.valid_lines(raw, C.SALES).count() == 17
-
-
-def test_extra_column_is_schema_drift(spark):
-    header = SALES_HEADER + ["DiscountPct"]
-    lines = sales_lines("extra.csv", 20)
-    v = verdicts(spark, lines, [arrival("extra.csv", T0, header)])["extra.csv"]
-    assert (v.bad_rows, v.unknown_columns, v.missing_columns, v.accepted) == (0, ["DiscountPct"], [], False)
-    arr = spark.createDataFrame([arrival("extra.csv", T0, header),
-                                 arrival("short.csv", T0, SALES_HEADER[:-1] + ["Qty"])], ARRIVALS_SCHEMA)
-    drift = {r.file_name: r for r in C.schema_drift_report(arr).collect()}
-    assert drift["extra.csv"].drop_lands and not drift["extra.csv"].reject_lands
-    assert drift["short.csv"].missing_columns == ["OrderQuantity"] and not drift["short.csv"].drop_lands
-
-
-def test_odd_values_break_the_line_rules(spark):
-    odd = {1: ("order_date", "31/2/2024"), 2: ("order_quantity", "2.5"), 3: ("order_quantity", "40000"),
-           4: ("customer_key", "#123"), 5: ("territory_key", "NULL"), 6: ("order_number", "SO" + "9" * 30),
-           7: ("order_line_item", "2.0"), 8: ("product_key", " 201.0 "), 9: ("product_key", "-7")}
-
-    def apply(i, row):
-        if i in odd:
-            row[odd[i][0]] = odd[i][1]
-    lines = sales_lines("odd.csv", 10, edit=apply)
-    raw, arr = frames(spark, lines, [arrival("odd.csv", T0)])
-    failed = [r.failed_fields for r in C.quarantined_lines(raw, C.SALES).collect()]
-    assert sorted(failed) == sorted([["order_date"], ["order_quantity"], ["order_quantity"],
-                                              ["customer_key"], ["territory_key"], ["order_number"]])
-
-
-def test_duplicates_land_twice_and_reach_the_fact_once(spark):
-    lines = sales_lines("dups.csv", 20)
-    raw, arr = frames(spark, lines + lines, [arrival("dups.csv", T0)])
-    staged = S.stage_sales(raw, arr)
-    assert staged.count() == 40
-    assert check_grain(staged).count() == 20
+@pytest.mark.parametrize("field, value", [
+    ("territory_key", None), ("order_quantity", "two"), ("order_date", "31/2/2022"), ("order_quantity", "2.5"),
+    ("order_quantity", "40000"), ("customer_key", "#7"), ("order_number", "B" * 31), ("order_line_item", "NULL"),
+    ("product_key", "11\n")])
+def test_one_broken_line_rejects_its_file_and_no_other(spark, field, value):
+    lines = [line("good.csv", "B1"), line("bad.csv", "B2"), line("bad.csv", "B3", **{field: value})]
+    raw, arrivals = delivered(spark, lines, [arrival("good.csv", MONDAY), arrival("bad.csv", MONDAY)])
+    verdicts = {r.file_name: (r.rows, r.bad_rows, r.accepted) for r in C.contract_result(raw, arrivals, C.SALES).collect()}
+    assert verdicts == {"good.csv": (1, 0, True), "bad.csv": (2, 1, False)}
+    assert [r.order_number for r in S.stage_sales(raw, arrivals).collect()] == ["B1"]
+
+
+def test_values_that_only_look_odd_are_accepted(spark):
+    lines = [line("f.csv", "B1", product_key=" 11.0 ", order_quantity="-2", order_date="2022-05-09", stock_date=" 1/1/2022")]
+    row = S.stage_sales(*delivered(spark, lines, [arrival("f.csv", MONDAY)])).first()
+    assert (row.product_key, row.order_quantity, row.order_date) == (11, -2, dt.date(2022, 5, 9))
+
+
+def test_quarantine_splits_all_lines_also_of_files_without_arrival(spark):
+    lines = [line("a.csv", "B1"), line("a.csv", "B2", product_key="", customer_key="x"), line("stray.csv", "B3"),
+             line("stray.csv", "B4", order_date=None), line("stray.csv", "B4", order_date=None)]
+    raw, arrivals = delivered(spark, lines, [arrival("a.csv", MONDAY)])
+    warehouse = Warehouse(spark, new_workspace(spark, "test-quarantine"))
+    bad = quarantine_load(warehouse, RawTables(spark, "", {"sales_rows": raw, "file_arrivals": arrivals}))
+    assert sorted((r.order_number, *r.failed_fields) for r in bad.collect()) == [
+        ("B2", "customer_key", "product_key"), ("B4", "order_date"), ("B4", "order_date")]
+    assert sorted(r.order_number for r in warehouse.landing("landing/sales").collect()) == ["B1", "B3"]
+
+
+def test_changed_headers_are_drift(spark):
+    renamed = ["Pieces" if h == "OrderQuantity" else h for h in SALES_HEADER]
+    _, arrivals = delivered(spark, [line("x", "B1")], [
+        arrival("coupon.csv", MONDAY, ["Coupon", *SALES_HEADER]), arrival("renamed.csv", MONDAY, renamed)])
+    drift = {r.file_name: r for r in C.schema_drift_report(arrivals).collect()}
+    assert drift["coupon.csv"].drop_lands and not drift["coupon.csv"].reject_lands
+    assert drift["renamed.csv"].missing_columns == ["OrderQuantity"] and not drift["renamed.csv"].drop_lands
+
+
+def test_a_line_sent_again_counts_once_with_its_latest_values(spark):
+    lines = 3 * [line("first.csv", "B1")] + [line("first.csv", "B1", 2), line("again.csv", "B1", order_quantity="5")]
+    staged = S.stage_sales(*delivered(spark, lines, [
+        arrival("first.csv", MONDAY), arrival("again.csv", MONDAY + dt.timedelta(days=40))]))
+    assert staged.count() == 5 and [r.row_count for r in check_grain(staged).collect()] == [4]
     fact = FX.fact_sales(staged)
-    assert fact.count() == 20 and check_grain(fact).count() == 0
-
-
-def test_late_rows_and_replays(spark):
-    old_day = (T0 - dt.timedelta(days=180)).date()
-    first = sales_lines("a.csv", 20)
-    late = sales_lines("late.csv", 20, first_order=400000, day=old_day)
-
-    def more(i, row):
-        row["order_quantity"] = "3"
-    resend = sales_lines("a_resend.csv", 20, edit=more)
-    arrivals = [arrival("a.csv", T0), arrival("late.csv", T0 + dt.timedelta(days=7)),
-                arrival("a_resend.csv", T0 + dt.timedelta(days=14))]
-    raw, arr = frames(spark, first + late + resend, arrivals)
-    fact = FX.fact_sales(S.stage_sales(raw, arr))
-    assert fact.count() == 40
-    assert fact.where(F.col("order_date") == F.lit(old_day)).count() == 20
-    assert {r.order_quantity for r in fact.where(F.col("order_number") < "SO400000").collect()} == {3}
-    assert FX.late_sales(fact, 30).count() == 20
+    assert sorted((r.order_line_item, r.order_quantity) for r in fact.collect()) == [(1, 5), (2, 2)]
+    assert [(r.days_late) for r in FX.late_sales(fact, 30).collect()] == [47]

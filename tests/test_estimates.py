@@ -43,7 +43,7 @@ def test_quantiles_are_order_values_of_the_right_rank(spark, data_dir, mart):
 
 def test_forecast_beats_a_zero_forecast_on_held_out_months(spark, mart):
     horizon = 1
-    train_all = A.forecast_training(mart.fact_sales, horizon)
+    train_all = A.forecast_training(A.monthly_orders(mart.fact_sales), horizon)
     last = train_all.agg(F.max("m")).first()[0]
     train, test = train_all.where(F.col("m") <= last - 6), train_all.where(F.col("m") > last - 6)
     model = A._forecast_model(train)
