@@ -19,9 +19,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import stored
 from starmart.session import new_workspace
 
-END = b"\n"  # the end of a text, and the context of its first word; never a word
+END = b""  # the end of a text, and the context of its first word; never a word
 DISCOUNT = 0.75
 #: Log probabilities are stored in steps of this size, from 0 down to -20.
 STEP = 20 / 65_535
@@ -53,7 +55,7 @@ def load(folder: str, key: str) -> np.ndarray:
     """An array written by ``save``: memory-mapped where the folder is mounted, else read."""
     system, name = fs.FileSystem.from_uri(folder)
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(f"{name}/{key}.npy", mmap_mode="r")
+        return np.asarray(np.load(f"{name}/{key}.npy", mmap_mode="r"))  # a plain view of the map is faster to index
     with system.open_input_file(f"{name}/{key}.npy") as file:
         return np.load(file)
 
@@ -160,23 +162,22 @@ class NgramModel:
             score[at[hit]] = load(part.folder, "scores")[a[hit]] * -STEP
         return node, score, weight[back], start[back]
 
-    def walk(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Follow each token of some texts up the trie; ``first`` marks the first token of each text.
+    def walk(self, tokens: Tokens) -> tuple[np.ndarray, ...]:
+        """Follow each token of some texts up the trie.
 
         Returns per token its log probability by words alone, its count, its log probability by the whole
         model, and its context and name on the next level, where -1 means that it cannot be there.
         """
-        distinct, back = np.unique(hashes, return_inverse=True)
-        number, count = self.find_words(distinct)
-        base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[back]
-        score, name = base, number[back]
+        number, count = self.find_words(tokens.hashes)
+        base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[tokens.which]
+        score, name, first = base, number[tokens.which], tokens.first
         context = np.where(first, self.find_words(np.array([word_hash(END)]))[0][0], np.roll(name, 1))
         for level in range(2, len(self.levels) + 2):
             node, found, weight, start = self.find(level, context, name)
             score = np.where(node >= 0, found, weight + score)
             name = np.where(node >= 0, node - start, -1)
             context = np.where(first, -1, np.roll(node, 1))
-        return base, count[back], score, context, name
+        return base, count[tokens.which], score, context, name
 
 
 def word_hash(word: bytes) -> int:
@@ -193,27 +194,37 @@ class _Hashes(dict):
 _HASHES = _Hashes()
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """The hashes of all tokens of some whole texts, the place of each text's first token, and how many texts."""
-    words: list[bytes] = []
-    starts: list[int] = []
-    for text in texts:
-        starts.append(len(words))
-        words += (text.as_py() or "").encode().lower().split()  # bytes: only A-Z change, only ASCII space separates
-        words.append(END)
-        if len(words) > CHUNK:
-            yield np.fromiter(map(_HASHES.__getitem__, words), np.int64, len(words)), np.array(starts), len(starts)
-            words, starts = [], []
-            if len(_HASHES) > CACHE_WORDS:
-                _HASHES.clear()
-    if words:
-        yield np.fromiter(map(_HASHES.__getitem__, words), np.int64, len(words)), np.array(starts), len(starts)
-
-
-def _first(n: int, starts: np.ndarray) -> np.ndarray:
-    first = np.zeros(n, bool)
-    first[starts] = True
-    return first
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of some whole texts: distinct hashes, each token's place among them, each text's first token."""
+
+    hashes: np.ndarray
+    which: np.ndarray
+    starts: np.ndarray
+
+    @property
+    def first(self) -> np.ndarray:
+        marked = np.zeros(len(self.which), bool)
+        marked[self.starts] = True
+        return marked
+
+
+def chunks(texts: pa.Array) -> Iterator[Tokens]:
+    """The tokens of all texts, about ``CHUNK`` at a time."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    size = np.cumsum(pc.add(pc.binary_length(texts), 1).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(size // (6 * CHUNK), prepend=0)).tolist()
+    for a, b in pairwise(sorted({0, *edges, len(texts)})):
+        part = texts[a:b]
+        # A space after the last word leaves an empty word there: the end.
+        ended = pc.binary_join_element_wise(part, pc.if_else(pc.equal(part, ""), "", " "), "")
+        words = pc.ascii_split_whitespace(ended)
+        coded = words.flatten().dictionary_encode()
+        if len(_HASHES) > CACHE_WORDS:
+            _HASHES.clear()
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        yield Tokens(np.fromiter(map(_HASHES.__getitem__, distinct), np.int64, len(distinct)),
+                     coded.indices.to_numpy(), np.cumsum([0, *words.value_lengths().to_numpy()[:-1]]))
 
 
 def _write(counted: DataFrame, key: str, folder: str,
@@ -247,9 +258,8 @@ def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 3, least: int =
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, _, _ in chunks(batch.column(0)):
-                word, n = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": word, "n": n})
+            for tokens in chunks(batch.column(0)):
+                yield pa.RecordBatch.from_pydict({"word": tokens.hashes, "n": np.bincount(tokens.which)})
 
     counted = stored(docs.select(text).mapInArrow(count_words, "word long, n long")
                      .groupBy("word").agg(F.sum("n").alias("n")), "ngram-words")
@@ -266,17 +276,16 @@ def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 3, least: int =
 def _add_level(model: NgramModel, texts: DataFrame, level: int, least: int, folder: str) -> NgramModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, starts, _ in chunks(batch.column(0)):
-                _, _, score, context, name = model.walk(hashes, _first(len(hashes), starts))
-                at = np.flatnonzero((context >= 0) & (name >= 0))
-                at = at[np.lexsort((name[at], context[at]))]
-                context, name, score = context[at], name[at], score[at]
-                if not len(at):
-                    continue
-                new = np.flatnonzero(np.r_[True, (np.diff(context) != 0) | (np.diff(name) != 0)])
-                yield pa.RecordBatch.from_pydict({
-                    "parent": context[new], "name": name[new], "n": np.diff(np.r_[new, len(at)]),
-                    "lower": score[new].astype(np.float32)})
+            for tokens in chunks(batch.column(0)):
+                _, seen, score, context, name = model.walk(tokens)
+                # An n-gram is no more frequent than its words.
+                often = (seen >= least) & (tokens.first | (np.roll(seen, 1) >= least))
+                at = np.flatnonzero((context >= 0) & (name >= 0) & often)
+                found = pa.table({"parent": context[at], "name": name[at], "lower": score[at].astype(np.float32)})
+                grouped = found.group_by(["parent", "name"], use_threads=False).aggregate(
+                    [("lower", "count"), ("lower", "max")])
+                yield from grouped.select(["parent", "name", "lower_count", "lower_max"]).rename_columns(
+                    ["parent", "name", "n", "lower"]).to_batches()
 
     def arrays(parent: np.ndarray, name: np.ndarray, n: np.ndarray, lower: np.ndarray) -> tuple[int, dict]:
         parents = int(parent[-1] - parent[0]) + 1
@@ -315,10 +324,11 @@ def score_texts(docs: DataFrame, model: NgramModel, doc_id: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for hashes, starts, n in chunks(batch.column(1)):
-                base, count, score, _, _ = model.walk(hashes, _first(len(hashes), starts))
+            for tokens in chunks(batch.column(1)):
+                base, count, score, _, _ = model.walk(tokens)
+                starts, n = tokens.starts, len(tokens.starts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, n), pa.array(np.diff(np.r_[starts, len(hashes)])),
+                    [batch.column(0).slice(done, n), pa.array(np.diff(np.r_[starts, len(base)])),
                      pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
                      pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
                     [doc_id, "n_tokens", "n_known", "base_score", "score"])
