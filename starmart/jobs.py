@@ -326,15 +326,9 @@ def nightly_refresh(spark, root, run_time: dt.datetime | None = None):
 
 
 def _loaded_log(spark, root) -> DataFrame:
-    """Load every delivered file in arrival order and return the run log."""
-    loader = _loader(spark, root, "run_log")
-    for feed in L.FACT_FEEDS:
-        loader.append_files(feed, None, None)
-    for feed in L.DIM_FEEDS:
-        for name, arrived in loader.pending_extracts(feed, None):
-            loader.load_extract(feed, name, arrived)
+    """The stored log of loading every delivered file."""
     # Stored as bigint for whole-table loads; one file's lines fit an int.
-    return loader.wh.run_log().withColumn("row_count", F.col("row_count").cast("int"))
+    return _mart(spark, root).run_log.withColumn("row_count", F.col("row_count").cast("int"))
 
 
 def run_log(spark, root):
@@ -398,7 +392,6 @@ def relational_export(spark, root, url: str | None = None, table: str = "FACT_SA
     m = _mart(spark, root)
     fact = m.fact_sales
     export_table(fact, url, table, mode="replace", properties=props)
-    export_table(fact, url, table, mode="replace", properties=props)
     latest = m.stage_sales.join(
         m.stage_sales.agg(F.max("loaded_at").alias("loaded_at")), "loaded_at", "left_semi")
     export_table(latest.drop("source_file"), url, f"{table}_DELTA", mode="append", properties=props)

@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import batch_id_of
+from starmart.plans import contracts as C
 from starmart.plans.facts import SALE_KEY
+from starmart.plans.warehouse import lit_ts
+
+
+def load_log(report: DataFrame, feed: str, load_type: str, started: dt.datetime, finished: dt.datetime,
+             stamp: dt.datetime | None = None) -> DataFrame:
+    """Log rows of loading the files of a contract report; a ``stamp`` puts them all in one batch."""
+    batch = batch_id_of(lit_ts(stamp)) if stamp else batch_id_of("arrived_at")
+    return report.select(
+        batch.alias("batch_id"), F.lit(load_type).alias("load_type"),
+        F.lit(C.CONTRACTS[feed].table_name).alias("table_name"), F.col("file_name").alias("source_file"),
+        F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("row_count"),
+        lit_ts(started).alias("started_at"), lit_ts(finished).alias("finished_at"),
+        F.when(F.col("accepted"), "success").otherwise("failed").alias("status"), F.col("message"))
 
 
 def run_summary(log: DataFrame) -> DataFrame:

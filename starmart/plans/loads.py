@@ -20,6 +20,7 @@ from starmart.plans import contracts as C
 from starmart.plans import dimensions as D
 from starmart.plans import facts as FX
 from starmart.plans import staging as S
+from starmart.plans.audit import load_log
 from starmart.plans.warehouse import Warehouse, lit_ts, utc_now
 from starmart.sources.raw import RawTables
 
@@ -61,16 +62,7 @@ class Loader:
 
     def _log(self, report: DataFrame, feed: str, load_type: str, started: dt.datetime,
              finished: dt.datetime, stamp: dt.datetime | None = None) -> None:
-        contract = C.CONTRACTS[feed]
-        batch = batch_id_of(lit_ts(stamp)) if stamp else batch_id_of("arrived_at")
-        rows = report.select(
-            batch.alias("batch_id"), F.lit(load_type).alias("load_type"),
-            F.lit(contract.table_name).alias("table_name"), F.col("file_name").alias("source_file"),
-            F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("row_count"),
-            lit_ts(started).alias("started_at"), lit_ts(finished).alias("finished_at"),
-            F.when(F.col("accepted"), "success").otherwise("failed").alias("status"),
-            F.col("message"))
-        self.wh.append_log(rows)
+        self.wh.append_log(load_log(report, feed, load_type, started, finished, stamp))
 
     # fact feeds ----------------------------------------------------------------
     def append_files(self, feed: str, after: dt.datetime | None, upto: dt.datetime | None,

@@ -16,17 +16,20 @@ complete copy and readers take the first ready one.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.plans import contracts as C
+from starmart.plans.audit import load_log
 from starmart.plans.mart import Mart
-from starmart.plans.warehouse import read_if_written
+from starmart.plans.warehouse import Warehouse, read_if_written, utc_now
 from starmart.session import checkpoint_root
 from starmart.sources.raw import TABLES, RawTables
 
@@ -94,16 +97,33 @@ class StoredMart(Mart):
         def store(name: str) -> None:
             getattr(builder, name).write.mode("overwrite").parquet(f"{path}/{name}")
 
+        started = utc_now()
         with ThreadPoolExecutor(max_workers=max(len(level) for level in LEVELS)) as pool:
             for level in LEVELS:
                 list(pool.map(store, level))
                 for name in level:
                     builder.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+        self._log_files(builder, path, started)
         build = path.rsplit("/", 1)[1]
         self.spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite") \
             .parquet(f"{path}/_READY")
         return path
 
+    def _log_files(self, builder: Mart, path: str, started: dt.datetime) -> None:
+        """Log every delivered file, rejected ones included, numbered in arrival order."""
+        loads = []
+        for feed in C.CONTRACTS:
+            report = getattr(builder, f"{feed}_report")
+            load_type = "incremental" if feed in ("sales", "returns") else "dims"
+            loads.append(load_log(report.withColumn("message", C.rejection_message(report)), feed, load_type,
+                                  started, utc_now()))
+        Warehouse(self.spark, path).append_log(reduce(DataFrame.unionByName, loads))
+
+    @property
+    def run_log(self) -> DataFrame:
+        """The log of the files that this build loaded."""
+        return Warehouse(self.spark, self.location).run_log()
+
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/{name}")
 
