@@ -11,14 +11,18 @@ from starmart.llm.storage import stored
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """Per site, the hashes of the lines found on more than ``max_ratio`` of its pages.
 
+    Pages with the same lines count as one, so that copies of a page cannot make its text boilerplate.
     A site has at most (mean distinct lines per page / max_ratio) such lines, so
     the list per site stays short whatever the number of pages.
     """
-    keys = F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
-    lines = docs.select(F.col(site).alias("site_"), F.explode(F.array_distinct(F.array_compact(keys))).alias("line_"))
-    pages = docs.groupBy(F.col(site).alias("of_site_")).agg(F.count(F.lit(1)).alias("pages_"))
+    keys = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
+                       lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    pages = docs.select(F.col(site).alias("site_"), F.array_distinct(F.array_compact(keys)).alias("keys_")).distinct()
+    # explode_outer, as explode would filter the pages and so keep both counts from sharing one shuffle
+    lines = pages.select("site_", F.explode_outer("keys_").alias("line_")).where("line_ is not null")
+    sizes = pages.groupBy(F.col("site_").alias("of_site_")).agg(F.count(F.lit(1)).alias("pages_"))
     found = lines.groupBy("site_", "line_").agg(F.count(F.lit(1)).alias("on_")).where(F.col("on_") >= min_pages)
-    return (found.join(pages, F.col("site_").eqNullSafe(F.col("of_site_")))
+    return (found.join(sizes, F.col("site_").eqNullSafe(F.col("of_site_")))
             .where(F.col("on_") > max_ratio * F.col("pages_"))
             .groupBy("site_").agg(F.collect_list("line_").alias("lines_")))
 
@@ -30,8 +34,8 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     Lines are compared without surrounding spaces, by a 64-bit hash; each page
     counts a line once. Lines on fewer than ``min_pages`` pages always stay, since
     a handful of pages cannot show what a site repeats. Blank lines stay. Pages
-    without a site form one site. A null text stays null. Repeated rows are pages
-    of their own. All columns are kept; ``dropped_lines`` (int) is added, in place
+    without a site form one site. A null text stays null. Pages with the same lines
+    count as one. All columns are kept; ``dropped_lines`` (int) is added, in place
     of a column of that name.
     """
     common = stored(boilerplate_lines(docs, site, text, max_ratio, min_pages), "boilerplate")

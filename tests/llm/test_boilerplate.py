@@ -4,9 +4,11 @@ from starmart.llm.boilerplate import drop_boilerplate
 
 
 def expected(rows, ratio, least):
-    pages, on = Counter(r.source for r in rows), defaultdict(Counter)
-    for r in rows:
-        on[r.source].update({line.strip(" ") for line in (r.text or "").split("\n")} - {""})
+    lines = lambda r: tuple(dict.fromkeys(x.strip(" ") for x in (r.text or "").split("\n") if x.strip(" ")))
+    distinct = {(r.source, lines(r)) for r in rows}
+    pages, on = Counter(source for source, _ in distinct), defaultdict(Counter)
+    for source, page in distinct:
+        on[source].update(page)
     common = {(s, k) for s, c in on.items() for k, n in c.items() if n >= least and n > ratio * pages[s]}
     return sorted((r.doc_id, None if r.text is None else "\n".join(
         x for x in r.text.split("\n") if (r.source, x.strip(" ")) not in common)) for r in rows)
@@ -21,5 +23,13 @@ def test_common_lines_of_a_site_go(documents):
         assert sorted(((r.doc_id, r.text) for r in out.collect()), key=key) == sorted(expected(rows, ratio, least), key=key)
 
 
+def test_copies_do_not_make_their_own_text_boilerplate(spark):
+    """Made-up pages: 60 copies of one among 40 others, all under one menu."""
+    rows = [(i, "Menu\nfirst line\nsecond line", "s") for i in range(60)]
+    rows += [(100 + i, f"Menu\npage {i}", "s") for i in range(40)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.text for r in out.collect()} == {"first line\nsecond line"} | {f"page {i}" for i in range(40)}
+
+
 def test_no_documents(no_documents):
     assert drop_boilerplate(no_documents).count() == 0
