@@ -27,13 +27,13 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
             .groupBy("site_").agg(F.collect_list("line_").alias("lines_")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1,
-                     min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.02,
+                     min_pages: int = 3) -> DataFrame:
     """Cut from each text the lines that more than ``max_ratio`` of its site's pages carry.
 
     Lines are compared without surrounding spaces, by a 64-bit hash; each page
     counts a line once. Lines on fewer than ``min_pages`` pages always stay, since
-    a handful of pages cannot show what a site repeats. Blank lines stay. Pages
+    one or two pages cannot show what a site repeats. Blank lines stay. Pages
     without a site form one site. A null text stays null. Pages with the same lines
     count as one. All columns are kept; ``dropped_lines`` (int) is added, in place
     of a column of that name.

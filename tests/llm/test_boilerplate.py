@@ -31,5 +31,14 @@ def test_copies_do_not_make_their_own_text_boilerplate(spark):
     assert {r.text for r in out.collect()} == {"first line\nsecond line"} | {f"page {i}" for i in range(40)}
 
 
+def test_menus_of_sections_and_of_small_sites_go(spark):
+    """Made-up pages: a menu on 5 of 100 pages, one on all 3 pages of a small site, and a phrase found twice."""
+    rows = [(i, f"{'Section menu' if i < 5 else 'Well said.'}\npage {i}", "large") for i in range(7)]
+    rows += [(i, f"page {i}", "large") for i in range(7, 100)] + [(200 + i, f"Home\nnote {i}", "small") for i in range(3)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    kept = {line for r in out.collect() for line in r.text.split("\n")}
+    assert kept == {"Well said."} | {f"page {i}" for i in range(100)} | {f"note {i}" for i in range(3)}
+
+
 def test_no_documents(no_documents):
     assert drop_boilerplate(no_documents).count() == 0
