@@ -10,7 +10,7 @@ back-off weights take two bytes each.
 Probabilities are smoothed by absolute discounting: an n-gram seen c times after a
 context seen t times has (c - 0.75) / t, plus what the context has left over times
 the probability after the context without its first word. Each level is counted with
-the levels below, so only n-grams whose parts are frequent enough are ever gathered.
+the levels below, which name its n-grams.
 """
 
 from __future__ import annotations
@@ -236,11 +236,12 @@ def _write(counted: DataFrame, key: str, folder: str,
     return tuple(Part(p.parent, p.parents, child, p.folder) for p, child in zip(parts, before))
 
 
-def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 3, least: int = 2) -> NgramModel:
+def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 3, least: int = 1) -> NgramModel:
     """Count all whole texts and write the model below the shared working folder.
 
     Words are the runs between ASCII white space with A-Z in lower case; each text ends with an end
-    token. N-grams of two and more words seen fewer than ``least`` times are left to the levels below.
+    token. All n-grams count, also those seen once; a higher ``least`` leaves n-grams of two and more
+    words seen fewer times to the levels below.
     Null texts are empty.
     """
     folder = new_workspace(docs.sparkSession, "ngram-model")

@@ -52,14 +52,15 @@ class PlainModel:
         return sum(math.log10(self.chance(tuple(words[max(0, i - self.order + 1):i + 1]))) for i in range(1, len(words)))
 
 
+@pytest.mark.parametrize("options", [{}, {"least": 2}])
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_a_model_over_dictionaries(documents, monkeypatch, order):
+def test_scores_equal_a_model_over_dictionaries(documents, monkeypatch, order, options):
     monkeypatch.setattr(ngram_model, "CHUNK", 2000)
     split = lambda t: ["\n", *[w.decode() for w in (t or "").encode().lower().split()], "\n"]
     rows = documents.select("doc_id", "text").collect()
     learnt = [split(r.text) for r in rows if r.doc_id % 3]
-    model = fit_ngrams(documents.where("doc_id % 3 != 0"), order=order)
-    plain = PlainModel(learnt, order, 2)
+    model = fit_ngrams(documents.where("doc_id % 3 != 0"), order=order, **options)
+    plain = PlainModel(learnt, order, options.get("least", 1))
     assert (model.tokens, model.distinct, len(model.levels)) == (plain.total, plain.kinds, order - 1)
     found = sorted(tuple(r) for r in score_texts(documents, model).collect())
     expected = sorted((r.doc_id, len(w) - 1, sum(plain.counts[1][x,] > 0 for x in w[1:]),
