@@ -24,5 +24,21 @@ def test_long_dialogues_continue_in_parts(spark):
     assert sum(len(r.spans) for r in rows) == 1000
 
 
+def test_parts_hold_as_many_turns_whatever_their_numbers(spark):
+    """Made-up turns: without a number, without a conversation, all with one number, and equal throughout."""
+    turns = spark.range(1000).selectExpr(
+        "if(id < 750, id div 250, null) as conv_id", "case id div 250 when 0 then null when 1 then 7 when 2 then 8 else id % 5 end as turn",
+        "if(id % 3 = 0, 'a', 'b') as role", "if(id div 250 = 2, 'same', string(id)) as text")
+    rows = [r for r in perspectives(turns, part_turns=100).collect() if r.perspective == "a"]
+    sizes = {}
+    for r in rows:
+        sizes.setdefault(r.conv_id, []).append((r.part, len(r.messages)))
+    numbered = [(0, 100), (1, 100), (2, 50)]
+    assert sorted(n for _, n in sizes.pop(0)) == [50, 100, 100] and all(r.part is None for r in rows if r.conv_id == 0)
+    assert {k: sorted(v) for k, v in sizes.items()} == {1: numbered, 2: numbered, None: numbered}
+    said = sorted(m.content for r in rows for m in r.messages)
+    assert said == sorted(r.text for r in turns.select("text").collect())
+
+
 def test_no_turns(spark):
     assert perspectives(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).count() == 0
