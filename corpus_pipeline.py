@@ -28,10 +28,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    """Keep one document of each group of near copies: that with the smallest id, or any if none has one.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated. They are stored with it, so that
+    it stays the same when they are read again.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("place"))
+    keyed = stored(docs.withColumn("row_", key), "keyed-documents")
+    copies = simhash.near_duplicates(keyed, "row_").where("row_ != component_id").select("row_.place")
+    return keyed.join(copies, F.col("row_.place") == copies["place"], "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
