@@ -118,14 +118,17 @@ class Shard:
         ids = np.frombuffer(raw, f"<u{self.width}").astype("<u4")
         return [zlib.crc32(ids[a:b]) for a, b in zip(edges - edges[0], edges[1:] - edges[0])]
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key's first document, found by its hash; -1 where the fingerprint differs."""
+        slots = self.hash.slots(keys)
+        known = (slots >= 0) & (self.prints[slots] == _mixed(keys, -2) >> np.uint64(32))
+        return np.where(known, self.place[slots], -1)
+
     def get(self, key: int | None) -> list[np.ndarray]:
         """The ids of each document with this key; none if the key is absent."""
         key = np.array([NULL_KEY if key is None else key], np.int64)
-        slot = self.hash.slots(key)[0]
-        if slot < 0 or self.prints[slot] != (_mixed(key, -2) >> np.uint64(32))[0]:
-            return []
-        at, found = int(self.place[slot]), []
-        while at < len(self.keys) and self.keys[at] == key[0]:
+        at, found = int(self.places(key)[0]), []
+        while 0 <= at < len(self.keys) and self.keys[at] == key[0]:
             found.append(self.ids(at))
             at += 1
         return found
@@ -180,13 +183,20 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "do
 
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """Read every shard back: per document its ``doc_id``, ``start`` among all ids, ``n_tokens`` and
-    ``ids_crc32``, the crc32 of its ids as little-endian unsigned 32-bit integers."""
+    ``ids_crc32``, the crc32 of its ids as little-endian unsigned 32-bit integers.
+
+    Each document is looked up by its key, and an index that does not lead to it raises a ValueError."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for path, start in zip(frame["path"], frame["start"]):
                 shard = Shard(path)
+                at = np.arange(len(shard.keys))
+                new = np.r_[True, shard.keys[1:] != shard.keys[:-1]]
+                nth = at - np.maximum.accumulate(np.where(new, at, 0))  # among the documents with the same key
                 for a in range(0, len(shard.keys), 1000):
                     b = min(a + 1000, len(shard.keys))
+                    if (shard.places(shard.keys[a:b]) + nth[a:b] != at[a:b]).any():
+                        raise ValueError(f"the index of {path} does not lead to all its documents")
                     ends = shard.ends[a:b]
                     begins = np.concatenate([shard.ends[a - 1:a] if a else [0], ends[:-1]])
                     keys = pd.array(shard.keys[a:b], "Int64")

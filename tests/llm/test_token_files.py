@@ -1,6 +1,9 @@
+import io
 import zlib
 
 import numpy as np
+import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from starmart.llm.token_files import PerfectHash, lookup, read_tokens, write_tokens
@@ -34,3 +37,20 @@ def test_null_keys_and_no_documents(spark, no_documents, tokenizers):
     one = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     assert [(r.doc_id, r.start, r.n_tokens) for r in read_tokens(write_tokens(one, path, end_id=2)).orderBy(
         "start").collect()] == [(None, 0, 3), (1, 3, 1)]
+
+
+@pytest.mark.parametrize("array", ["prints", "place"])
+def test_a_broken_index_is_noticed(spark, tokenizers, array):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    manifest = write_tokens(docs, f"{tokenizers}/word_bpe_49k.json", end_id=2, shards=1)
+    system, name = fs.FileSystem.from_uri(manifest.first().path)
+    data = system.open_input_file(name).read()
+    length = int.from_bytes(data[-8:], "little")
+    index = dict(np.load(io.BytesIO(data[-8 - length:-8])))
+    index[array] = index[array][::-1]  # deliberately corrupted for this test
+    out = io.BytesIO()
+    np.savez(out, **index)
+    with system.open_output_stream(name) as file:
+        file.write(data[:-8 - length] + out.getvalue() + len(out.getvalue()).to_bytes(8, "little"))
+    with pytest.raises(Exception, match="does not lead to all its documents"):
+        read_tokens(manifest).collect()
