@@ -1,8 +1,8 @@
 """One function per operator over the standard tables: each takes (spark, folder of tables).
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn,
-role, text) lie in the folder as Parquet. Tokenizer files come from the folder that
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and ``conversations``
+(conv_id, turn, role, text) lie in the folder as Parquet. Tokenizer files come from the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import boilerplate, chat, lattice, mixing, nearest, ngram_model, packing, quality, simhash, token_files
+from starmart.llm import boilerplate, chat, lattice, mixing, nearest, ngram_model, packing, quality, simhash, token_files, wrappers
 
 #: Documents with at least this chance of being good are kept.
 KEEP_SCORE = 0.3
@@ -96,3 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", (_fold() == 0).alias("held_out"), model.score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return wrappers.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
