@@ -92,7 +92,7 @@ def paths(levels: list[DataFrame], above: DataFrame, ways: int) -> DataFrame:
     for level in reversed(levels):
         done = level.where("size = 1").join(above, "tree")
         if known is not None:
-            parents = known.select("tree", F.col("place").alias("parent_"), "path", *more)
+            parents = stored(known.select("tree", F.col("place").alias("parent_"), "path", *more), "merkle_paths")
             own = F.array(F.struct("before", "after")).cast(STEPS)
             done = done.unionByName(
                 level.where("size > 1").withColumn("parent_", (F.col("place") / ways).cast("long"))
@@ -128,7 +128,8 @@ def manifest(rows: DataFrame, columns: Sequence[str], key: str = "doc_id", group
         F.lit(0).alias("tree"), "place", F.lit(count).alias("size"), F.col("top").alias("digest"), F.col("tree").alias("of"))
     crown = grow(subroots, ways, count)
     root = tops(crown).select("tree", F.col("top").alias("root"), F.array().cast(STEPS).alias("path"))
-    above = paths(crown, root, ways).select(F.col("of").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
+    above = stored(paths(crown, root, ways).select(
+        F.col("of").alias("tree"), F.col("digest").alias("subroot"), "root", "path"), "merkle_groups")
     folded = F.aggregate("path", F.col("received_"), lambda node, step: digest(step["before"], node, step["after"]))
     return (paths(trees, above, ways).withColumn("folded_root", folded)
             .select(F.col("key_").alias(key), F.col("group_").alias(group), F.col("digest").alias("leaf"), "subroot", "root",
