@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a session and the folder of raw tables and returns
-the job's result as a DataFrame. Stateful jobs build their warehouse in a fresh
-folder below the session's checkpoint root."""
+the job's result as a DataFrame. Reports read the folder's warehouse, which keeps its
+state between calls below the session's checkpoint root; jobs that would change what
+reports show keep warehouses of their own there."""
 
 from __future__ import annotations
 
@@ -18,21 +19,21 @@ from starmart.plans import reports as R
 from starmart.plans import trends as T
 from starmart.plans import dimensions as D
 from starmart.plans.mart import Mart
-from starmart.plans.stored import StoredMart
+from starmart.plans.stored import current_mart, open_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_workspace, stored
 from starmart.sources.raw import RawTables
+from starmart.streaming import ingest as I
 
 
 def prepare(spark: SparkSession, root: str) -> str:
-    """Build (or find) the stored warehouse of a raw folder; returns its location."""
-    return StoredMart(RawTables(spark, root)).location
+    """Bring the warehouse of a raw folder up to date; returns its location."""
+    return current_mart(RawTables(spark, root)).loader.wh.root
 
 
 def _mart(spark: SparkSession, root: str) -> Mart:
-    """The warehouse over a raw folder, read from its stored build (built by
-    the first query that needs it)."""
-    return StoredMart(RawTables(spark, root))
+    """The warehouse of a raw folder with all delivered files loaded."""
+    return current_mart(RawTables(spark, root))
 
 
 # contracts and staging -----------------------------------------------------------
@@ -133,10 +134,10 @@ def scd1_corrections(spark, root):
 
 
 def seed_load(spark, root):
-    """Write both seed tables to a warehouse and return the subcategory seed."""
-    m = _mart(spark, root)
-    loader = L.Loader(Warehouse(spark, new_workspace(spark, "seed_load")), m.raw)
-    loader.load_seeds()
+    """Load both seed tables into the warehouse and return the subcategory seed."""
+    loader = _mart(spark, root).loader
+    with loader.step("seed", _latest_arrival(loader.raw)) as entries:
+        entries += loader.seeds()
     return loader.wh.current("mart/product_subcategories")
 
 
@@ -298,31 +299,72 @@ def _latest_arrival(raw: RawTables) -> dt.datetime:
     return raw.file_arrivals.agg(F.max("arrived_at")).first()[0]
 
 
-def _loader(spark, root, name) -> L.Loader:
-    return L.Loader(Warehouse(spark, new_workspace(spark, name)), RawTables(spark, root))
+def _loader(spark, root, name: str = "main") -> L.Loader:
+    raw = RawTables(spark, root)
+    return L.Loader(open_warehouse(raw, name), raw)
 
 
 def full_load(spark, root, run_time: dt.datetime | None = None):
+    """Works in a warehouse of its own, as all rows get the run's stamp."""
     loader = _loader(spark, root, "full_load")
     return L.full_load(loader, run_time or _latest_arrival(loader.raw))
 
 
 def incremental_load(spark, root, after: dt.datetime | None = None, upto: dt.datetime | None = None):
-    """Default window: the four weeks up to the latest arrival."""
+    """By default all files up to the latest arrival. Works in a warehouse of its own, as each run appends its rows."""
     loader = _loader(spark, root, "incremental_load")
-    upto = upto or _latest_arrival(loader.raw)
-    after = after or (upto - dt.timedelta(days=28))
-    return L.incremental_load(loader, after, upto)
+    return L.incremental_load(loader, after, upto or _latest_arrival(loader.raw))
 
 
 def dims_load(spark, root, run_time: dt.datetime | None = None):
+    """Works in a warehouse of its own, as it passes over all extracts but the latest."""
     loader = _loader(spark, root, "dims_load")
     return L.dims_load(loader, run_time or _latest_arrival(loader.raw))
 
 
-def nightly_refresh(spark, root, run_time: dt.datetime | None = None):
-    loader = _loader(spark, root, "nightly_refresh")
-    return L.nightly_refresh(loader, run_time or _latest_arrival(loader.raw))
+def nightly_refresh(spark, root, run_time: dt.datetime | None = None, raise_on_check_failure: bool = False):
+    """Brings the warehouse that all reports read up to date and checks it."""
+    loader = _loader(spark, root)
+    return L.nightly_refresh(loader, run_time or _latest_arrival(loader.raw), raise_on_check_failure)
+
+
+def withdraw_files(spark, root, files: list[str] | None = None):
+    """Take wrongly delivered files back out; by default all resent sales and returns files. Works in a warehouse
+    of its own, so that reports still show all files."""
+    loader = _loader(spark, root, "withdraw_files")
+    latest = _latest_arrival(loader.raw)
+    loader.refresh(latest)
+    if files is None:
+        resent = F.col("feed").isin("sales", "returns") & F.col("file_name").endswith("_resend.csv")
+        files = [r[0] for r in loader.raw.file_arrivals.where(resent).select("file_name").collect()]
+    return L.withdraw_files(loader, files, latest)
+
+
+def _streamed(spark, root, feed: str) -> L.Loader:
+    """Stream all delivered files of a feed that its warehouse doesn't hold yet."""
+    loader = _loader(spark, root, f"stream_{feed}")
+    I.run_to_end(I.start_ingest(loader, f"{loader.raw.root}/file_arrivals.parquet", loader.wh.path("checkpoint"), [feed]))
+    return loader
+
+
+def stream_ingest(spark, root):
+    """Pick up sales files as a stream; a later call goes on where the last one ended. Returns the sales fact."""
+    return _streamed(spark, root, "sales").wh.current("mart/fact_sales")
+
+
+def stream_returns_ingest(spark, root):
+    """Pick up returns files as a stream. Returns the returns fact."""
+    return _streamed(spark, root, "returns").wh.current("mart/fact_returns")
+
+
+def streaming_revenue(spark, root):
+    """Daily revenue and orders per territory, brought up to date after each micro-batch of sales files."""
+    products = _mart(spark, root).current_products
+    loader = _loader(spark, root, "streaming_revenue")
+    I.run_to_end(I.start_ingest(
+        loader, f"{loader.raw.root}/file_arrivals.parquet", loader.wh.path("checkpoint"), ["sales"],
+        then=lambda: I.refresh_daily_revenue(loader, products)))
+    return loader.wh.current(I.DAILY)
 
 
 def _loaded_log(spark, root) -> DataFrame:

@@ -1,13 +1,15 @@
 """Type-2 history (slowly changing dimensions).
 
-Two equivalent forms:
+Three equivalent forms:
 
 * ``scd2_replay`` builds the whole history from a sequence of full extracts in
   one pass: one shuffle by key, then windows over each key's rows in arrival
   order. A version opens where the tracked columns differ from the key's
   previous row, which always carries the open version's tracked values.
 * ``scd2_advance`` applies one new extract to stored history with a full
-  outer join of the open versions to the extract, as a nightly job does.
+  outer join of the open versions to the extract.
+* ``scd2_extend`` applies all pending extracts to stored history in one pass,
+  as a nightly job does.
 
 Rules: a new key opens a version; a difference in a tracked column (NULL
 against a value differs, two NULLs are equal) closes the open version at the
@@ -78,6 +80,20 @@ def scd2_advance(history: DataFrame, extract: DataFrame, key: str, tracked: list
     return closed.select(*columns, "valid_from", "valid_to").unionByName(kept).unionByName(opened)
 
 
+def scd2_extend(history: DataFrame | None, extracts: DataFrame, key: str, tracked: list[str], columns: list[str],
+                time_col: str = "loaded_at") -> DataFrame:
+    """Apply any number of later extracts to stored history (None: none yet) in one pass.
+
+    Closed versions pass through untouched. An open version takes part as its key's first row, so the result
+    equals applying the extracts one by one.
+    """
+    if history is None:
+        return scd2_replay(extracts, key, tracked, columns, time_col)
+    known = history.where("valid_to is null").select(*columns, F.col("valid_from").alias(time_col))
+    later = scd2_replay(known.unionByName(extracts.select(*columns, time_col)), key, tracked, columns, time_col)
+    return history.where("valid_to is not null").select(*columns, "valid_from", "valid_to").unionByName(later)
+
+
 def scd_dimension(history: DataFrame, key: str, sk_name: str, columns: list[str],
                   width: int = 4096) -> DataFrame:
     """Dimension rows from history: a dense surrogate key ordered by key then

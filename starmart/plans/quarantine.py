@@ -24,5 +24,5 @@ def quarantine_load(wh: Warehouse, raw: RawTables) -> DataFrame:
     typed = C.stamp(good.select(*[F.col(f"_v_{c}").alias(c) for c in C.SALES.columns],
                                 "loaded_at", "source_file"))
     wh.replace("quarantine/sales", bad)
-    wh.append_landing("landing/sales", typed)
+    wh.append("landing/sales", typed)
     return wh.current("quarantine/sales")

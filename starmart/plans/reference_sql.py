@@ -161,9 +161,9 @@ _STAGE_PRODUCTS = _stage("products", ", ".join([
     f"CAST({_int('r.product_key')} AS INTEGER) AS product_key",
     f"CAST({_int('r.product_subcategory_key')} AS INTEGER) AS product_subcategory_key",
     "r.product_sku", "r.product_name", "r.model_name", "r.product_description",
-    "CASE WHEN r.product_color IS NULL OR r.product_color = '' THEN 'N/A' ELSE r.product_color END AS product_color",
-    f"CASE WHEN {_missing('r.product_size')} OR {_t('r.product_size')} = '0' THEN 'N/A' ELSE r.product_size END AS product_size",
-    f"CASE WHEN {_missing('r.product_style')} OR {_t('r.product_style')} = '0' THEN 'N/A' ELSE r.product_style END AS product_style",
+    f"CASE WHEN {_missing('r.product_color')} THEN 'N/A' ELSE r.product_color END AS product_color",
+    f"CASE WHEN {_missing('r.product_size')} OR r.product_size = '0' THEN 'N/A' ELSE r.product_size END AS product_size",
+    f"CASE WHEN {_missing('r.product_style')} OR r.product_style = '0' THEN 'N/A' ELSE r.product_style END AS product_style",
     f"CAST({_dec('r.product_cost', 6, 4)} AS DECIMAL(10,4)) AS product_cost",
     f"CAST({_dec('r.product_price', 8, 2)} AS DECIMAL(10,2)) AS product_price"]))
 

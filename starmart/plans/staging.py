@@ -66,23 +66,19 @@ def stage_customers(raw: DataFrame, arrivals: DataFrame, report: DataFrame | Non
 
 
 def stage_products(raw: DataFrame, arrivals: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """'N/A' for a missing colour and for a missing or '0' size or style;
+    """'N/A' for a missing colour, size or style, and for a size or style of exactly '0';
     typed keys, exact decimal cost and price; other text as given."""
     report = report if report is not None else C.file_report(raw, arrivals, C.PRODUCTS)
     lines = C.accepted_lines(raw, report, C.PRODUCTS)
 
-    def colour():
-        c = F.col("product_color")
-        return F.when(c.isNull() | (c == ""), F.lit("N/A")).otherwise(c).alias("product_color")
-
-    def none_or_zero(c: str):
-        cond = F.col(f"_m_{c}") | (F.col(f"_v_{c}") == "0")
-        return F.when(cond, F.lit("N/A")).otherwise(F.col(c)).alias(c)
+    def given(c: str, none: str | None = None):
+        missing = F.col(f"_m_{c}") if none is None else F.col(f"_m_{c}") | (F.col(c) == none)
+        return F.when(missing, F.lit("N/A")).otherwise(F.col(c)).alias(c)
 
     return C.stamp(lines.select(
         _v("product_key"), _v("product_subcategory_key"),
         "product_sku", "product_name", "model_name", "product_description",
-        colour(), none_or_zero("product_size"), none_or_zero("product_style"),
+        given("product_color"), given("product_size", "0"), given("product_style", "0"),
         F.col("_v_product_cost").cast("decimal(10,4)").alias("product_cost"),
         F.col("_v_product_price").cast("decimal(10,2)").alias("product_price"),
         "loaded_at", "source_file",

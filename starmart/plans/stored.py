@@ -1,137 +1,59 @@
-"""A stored mart: the warehouse built once per state of the raw inputs.
+"""The warehouse that belongs to a folder of raw tables.
 
-Reports should not re-derive the warehouse from raw text on every request.
-``StoredMart`` writes the contract verdicts, staged rows, history, dimensions
-and facts once, in dependency order (each table is built from the stored
-tables before it, so no raw line is parsed twice), below the session's
-checkpoint folder, and every later query reads them back.
-
-Builds are keyed by a fingerprint of the raw files (path, size, modification
-time), listed with Spark's ``binaryFile`` source without reading file
-contents, and of the library's source, so a changed input or a changed build
-rule gets a fresh build. A build is published by a
-``_READY`` table written last; concurrent builders each publish their own
-complete copy and readers take the first ready one.
+Reports don't derive the warehouse from raw text on every request: they read what the loads maintain, after
+loading files that have arrived since. Whether anything changed is seen from the path, size and time of the
+raw files, listed with Spark's ``binaryFile`` source without reading them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-import uuid
-from pathlib import Path
-from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans import contracts as C
-from starmart.plans.audit import load_log
-from starmart.plans.mart import Mart
-from starmart.plans.warehouse import Warehouse, read_if_written, utc_now
+from starmart.plans.loads import FEEDS, Loader, WarehouseMart
+from starmart.plans.warehouse import Entry, Warehouse
 from starmart.session import checkpoint_root
-from starmart.sources.raw import TABLES, RawTables
+from starmart.sources.raw import FEED_TABLES, TABLES, RawTables
 
-# Runtime setting naming where stored builds live (default: below the
-# checkpoint folder).
+#: Setting that names where warehouses live (default: below the checkpoint folder).
 MART_CONF = "starmart.mart.dir"
-
-# Built level by level; every input of a level is stored by an earlier one, so
-# the tables of one level are written concurrently.
-LEVELS = (
-    ("sales_checked",),
-    ("sales_report", "returns_report", "customers_report", "products_report", "territories_report"),
-    ("stage_sales", "stage_returns", "stage_customers", "stage_products", "stage_territories"),
-    ("fact_sales", "fact_returns", "snapshot_customers", "snapshot_products"),
-    ("dim_customer", "dim_product", "dim_territory"),
-)
-STORED = tuple(name for level in LEVELS for name in level)
-
-
-def code_fingerprint() -> str:
-    """Hash of the library's own source, so a changed build rule gets a fresh
-    build instead of one made by older code."""
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha256()
-    for f in sorted(root.rglob("*.py")):
-        digest.update(str(f.relative_to(root)).encode())
-        digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def raw_fingerprint(raw: RawTables) -> str:
-    """Hash of every raw file's path, size and modification time."""
-    paths = [f"{raw.root}/{t}.parquet" for t in TABLES]
-    listing = (raw.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "length", "modificationTime").collect())
-    text = "\n".join(sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing))
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
-class StoredMart(Mart):
-    """A ``Mart`` whose heavy tables come from a stored build of the same inputs."""
-
-    def __init__(self, raw: RawTables, base: str | None = None):
-        super().__init__(raw)
-        self._base = base
-
-    @cached_property
-    def location(self) -> str:
-        base = (self._base or self.spark.conf.get(MART_CONF, None)
-                or f"{checkpoint_root(self.spark).rstrip('/')}/starmart/marts")
-        key = f"{base}/{raw_fingerprint(self.raw)}-{code_fingerprint()}"
-        ready = self._ready(key)
-        if ready is None:
-            ready = self._build(f"{key}/{uuid.uuid4().hex}")
-        return ready
-
-    def _ready(self, key: str) -> str | None:
-        published = read_if_written(self.spark, f"{key}/*/_READY")
-        rows = [] if published is None else published.select("build").orderBy("build").limit(1).collect()
-        return f"{key}/{rows[0].build}" if rows else None
-
-    def _build(self, path: str) -> str:
-        builder = Mart(self.raw)
-
-        def store(name: str) -> None:
-            getattr(builder, name).write.mode("overwrite").parquet(f"{path}/{name}")
-
-        started = utc_now()
-        with ThreadPoolExecutor(max_workers=max(len(level) for level in LEVELS)) as pool:
-            for level in LEVELS:
-                list(pool.map(store, level))
-                for name in level:
-                    builder.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
-        self._log_files(builder, path, started)
-        build = path.rsplit("/", 1)[1]
-        self.spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{path}/_READY")
-        return path
-
-    def _log_files(self, builder: Mart, path: str, started: dt.datetime) -> None:
-        """Log every delivered file, rejected ones included, numbered in arrival order."""
-        loads = []
-        for feed in C.CONTRACTS:
-            report = getattr(builder, f"{feed}_report")
-            load_type = "incremental" if feed in ("sales", "returns") else "dims"
-            loads.append(load_log(report.withColumn("message", C.rejection_message(report)), feed, load_type,
-                                  started, utc_now()))
-        Warehouse(self.spark, path).append_log(reduce(DataFrame.unionByName, loads))
-
-    @property
-    def run_log(self) -> DataFrame:
-        """The log of the files that this build loaded."""
-        return Warehouse(self.spark, self.location).run_log()
-
-    def _stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/{name}")
-
-
-def _stored_property(name: str):
-    return cached_property(lambda self: self._stored(name))
-
-
-for _name in STORED:
-    setattr(StoredMart, _name, _stored_property(_name))
-    getattr(StoredMart, _name).__set_name__(StoredMart, _name)
+#: To be raised with a change of rules after which everything must be loaded anew.
+RULES = 1
+INPUT = "input"
+
+
+def open_warehouse(raw: RawTables, name: str = "main") -> Warehouse:
+    """The persistent warehouse of a raw folder; other names keep separate ones."""
+    base = raw.spark.conf.get(MART_CONF, None) or f"{checkpoint_root(raw.spark).rstrip('/')}/starmart/warehouses"
+    return Warehouse(raw.spark, f"{base}/{hashlib.sha256(raw.root.encode()).hexdigest()[:16]}-{RULES}/{name}")
+
+
+def input_state(raw: RawTables) -> dict[str, int]:
+    """A number for each raw table that changes with the path, size or time of its files."""
+    listing = (raw.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load([f"{raw.root}/{t}.parquet" for t in TABLES]).select("path", "length", "modificationTime").collect())
+    state = {}
+    for table in TABLES:
+        files = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in listing if f"/{table}.parquet" in r.path)
+        state[table] = int(hashlib.sha256("\n".join(files).encode()).hexdigest()[:15], 16)
+    return state
+
+
+def current_mart(raw: RawTables) -> WarehouseMart:
+    """The tables of the folder's warehouse, with all delivered files loaded.
+
+    Delivered files don't change, so new ones are loaded alone. If a table changed without a new file for it,
+    the folder holds other data than before, and everything is loaded anew.
+    """
+    wh = open_warehouse(raw)
+    loader, last, state = Loader(wh, raw), wh.last(INPUT), input_state(raw)
+    if last is None or last.inputs != state:
+        latest = raw.file_arrivals.agg(F.max("arrived_at")).first()[0]
+        if last is not None:
+            new, _ = loader.arrivals(latest)
+            if any(last.inputs[FEED_TABLES[f]] != state[FEED_TABLES[f]] and all(r.feed != f for r in new) for f in FEEDS):
+                wh.clear()
+        loader.refresh(latest)
+        wh.commit([Entry(INPUT, "", "replace", inputs=state)])
+    return WarehouseMart(loader)

@@ -1,68 +1,49 @@
-"""Persistent warehouse state: landing tables, snapshots, dimensions, facts.
-
-Layout below one root folder (on shared storage):
-
-* ``landing/sales``, ``landing/returns``: appended, partitioned by batch_id.
-* ``landing/{customers,products,territories}``, ``snapshot/*``, ``mart/dim_*``
-  and seeds: replaced as a unit by writing a new version folder.
-* ``mart/fact_sales`` and ``mart/fact_returns``: partitioned by month of the
-  business date; an upsert rewrites only the months its batch touches.
-* ``_commits``: an append-only table. A version or a high-water mark becomes
-  visible only when its commit row is written, after the data write succeeded,
-  so a failed run leaves the previous state in force and can simply rerun.
-* ``_log``: the run log, one row per table load.
-
-Parquet has no MERGE or DELETE and a job may not overwrite a path it reads, so
-an upsert first writes the merged months to a staging folder, then replaces
-those month partitions of the fact from it (dynamic partition overwrite).
+"""Persistent warehouse state: tables made of written segments, and the journal that makes them count.
+
+Every write goes to a new folder. It becomes part of its table only when an entry in the journal names
+it, and one journal entry can publish the writes of several tables at once. So a run that breaks off
+leaves the last published state, and repeating it does what is left. Entries also name the state of
+the tables that a write was made from, so a step knows whether there is anything new for it.
+
+Tables grow by appended segments or are replaced whole. Facts are divided into slices by the month of
+their date and a bucket of their key: an upsert reads and writes only the slices that its rows touch.
+Folders that no entry names any more stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
+import time
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.calendar import year_month
 from starmart.operators.merge import latest_per_key
-from starmart.plans import facts as FX
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("mark", T.TimestampNTZType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("number", T.LongType()),
-])
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("log_id", T.LongType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("load_type", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("started_at", T.TimestampNTZType()),
-    T.StructField("finished_at", T.TimestampNTZType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("message", T.StringType()),
-])
-
-MONTH = "_month"
-PRIORITY = "_priority"
+
+JOURNAL_SCHEMA = ("number long, table_name string, version string, kind string, slices string, inputs string, "
+                  "mark timestamp_ntz, schema_json string, note string, committed_at timestamp_ntz")
+JOURNAL = "_journal"
+
+#: Setting for the number of key buckets within a month. By default the first write of a fact fixes it,
+#: so that a bucket of the largest month has at most so many rows.
+BUCKETS_CONF = "starmart.fact.buckets"
+BUCKET_ROWS = 2_000_000
+VERSION, MONTH, BUCKET, PRIORITY = "_version", "_month", "_bucket", "_priority"
 
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet table below ``path``, or None if no file was written there yet. Any other error is raised."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -73,175 +54,213 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None
         raise
 
 
+class WriteConflict(RuntimeError):
+    """Another run published to the warehouse meanwhile. Nothing of this run counts; it can be repeated."""
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A published or still unpublished write of one table.
+
+    ``kind``: ``replace`` starts the table anew, ``append`` adds to it, ``repeat`` adds rows that the table
+    already holds, ``slices`` replaces slices. ``slices`` maps each replaced slice to whether it holds rows.
+    An entry without a version wrote no rows; ``note`` can say what happened.
+    """
+    table: str
+    version: str
+    kind: str
+    schema: T.StructType = T.StructType()
+    slices: dict[str, bool] = field(default_factory=dict)
+    inputs: dict[str, int] = field(default_factory=dict)
+    mark: dt.datetime | None = None
+    note: str | None = None
+    number: int = 0
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commit_rows: list | None = None
-        self._last_log_id: int | None = None
+        self._entries: list[Entry] | None = None
+        self._lock = threading.RLock()
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    # commits -------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        found = read_if_written(self.spark, self.path("_commits"), COMMIT_SCHEMA)
-        return self.spark.createDataFrame([], COMMIT_SCHEMA) if found is None else found
-
-    def _log_of_commits(self) -> list:
-        """The commit log, read once per warehouse object (one writer at a
-        time) and extended in memory as commits are written."""
-        if self._commit_rows is None:
-            self._commit_rows = [tuple(r) for r in self.commits().collect()]
-        return self._commit_rows
-
-    def last_commit(self, table: str):
-        rows = [r for r in self._log_of_commits() if r[0] == table]
-        if not rows:
-            return None
-        row = max(rows, key=lambda r: r[5])
-        return T.Row(**dict(zip([f.name for f in COMMIT_SCHEMA.fields], row)))
-
-    def commit(self, table: str, version: str | None = None, mark: dt.datetime | None = None,
-               schema: T.StructType | None = None) -> None:
-        number = max((r[5] for r in self._log_of_commits()), default=0) + 1
-        row = (table, version, mark, utc_now(), schema.json() if schema is not None else None, number)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.path("_commits"))
-        self._log_of_commits().append(row)
-
-    def mark(self, table: str) -> dt.datetime | None:
-        c = self.last_commit(table)
-        return c.mark if c else None
-
-    # replaced and appended tables ------------------------------------------
-    def replace(self, table: str, df: DataFrame, mark: dt.datetime | None = None,
-                partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``table`` and commit it."""
-        version = f"v{utc_now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table, version))
-        self.commit(table, version, mark, df.schema)
-        return version
-
-    def _schema_of(self, table: str) -> T.StructType | None:
-        rows = [r for r in self._log_of_commits() if r[0] == table and r[4] is not None]
-        if not rows:
+    # journal ---------------------------------------------------------------
+    def entries(self, table: str | None = None) -> list[Entry]:
+        """What was published, oldest first; read once and extended by own commits."""
+        with self._lock:
+            if self._entries is None:
+                rows = read_if_written(self.spark, self.path(JOURNAL, "*"), JOURNAL_SCHEMA)
+                self._entries = sorted([] if rows is None else [
+                    Entry(r.table_name, r.version, r.kind, T.StructType.fromJson(json.loads(r.schema_json)),
+                          json.loads(r.slices), json.loads(r.inputs), r.mark, r.note, r.number) for r in rows.collect()],
+                    key=lambda e: e.number)
+            return [e for e in self._entries if table in (None, e.table)]
+
+    def reload(self) -> None:
+        with self._lock:
+            self._entries = None
+
+    def last(self, table: str) -> Entry | None:
+        return next(reversed(self.entries(table)), None)
+
+    def number(self, table: str) -> int:
+        """The state of a table: the number of the entry that last changed it, 0 without any."""
+        last = self.last(table)
+        return last.number if last else 0
+
+    def is_due(self, table: str, *inputs: str) -> bool:
+        """Whether the table is missing or was made from an earlier state of its inputs."""
+        last = self.last(table)
+        return last is None or any(last.inputs.get(name, 0) != self.number(name) for name in inputs)
+
+    def commit(self, entries: Iterable[Entry]) -> None:
+        """Publish writes, all or none."""
+        entries = list(entries)
+        if not entries:
+            return
+        with self._lock:
+            number = max((e.number for e in self.entries()), default=0) + 1
+            while True:
+                numbered = [replace(e, number=number) for e in entries]
+                rows = [(number, e.table, e.version, e.kind, json.dumps(e.slices), json.dumps(e.inputs), e.mark,
+                         e.schema.json(), e.note, utc_now()) for e in numbered]
+                path = self.path(JOURNAL, f"{number:09d}")
+                try:
+                    self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1).write.mode("error").parquet(path)
+                    break
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_ALREADY_EXISTS":
+                        raise
+                time.sleep(2)  # another run may be writing this entry just now
+                if read_if_written(self.spark, path) is not None:
+                    self.reload()
+                    raise WriteConflict(f"entry {number} of {self.root} was written by another run")
+                number += 1  # a run broke off while writing it
+            self._entries += numbered
+
+    # writing ---------------------------------------------------------------
+    def write(self, table: str, df: DataFrame, kind: str = "append", mark: dt.datetime | None = None,
+              inputs: Iterable[str] = ()) -> Entry:
+        """Write rows to a new folder of the table; they count once the entry is committed."""
+        version = uuid.uuid4().hex[:16]
+        df.write.parquet(self.path(table, version))
+        return Entry(table, version, kind, df.schema, inputs={name: self.number(name) for name in inputs}, mark=mark)
+
+    def replace(self, table: str, df: DataFrame, mark: dt.datetime | None = None, inputs: Iterable[str] = ()) -> None:
+        self.commit([self.write(table, df, "replace", mark, inputs)])
+
+    def append(self, table: str, df: DataFrame, mark: dt.datetime | None = None) -> None:
+        self.commit([self.write(table, df, "append", mark)])
+
+    def clear(self) -> None:
+        """Empty all tables."""
+        tables = dict.fromkeys(e.table for e in self.entries())
+        lasts = [self.last(table) for table in tables]
+        self.commit([Entry(e.table, "", "replace", e.schema, note="cleared") for e in lasts])
+
+    # reading ---------------------------------------------------------------
+    def _segments(self, table: str, after: int, repeats: bool) -> list[Entry]:
+        live: list[Entry] = []
+        for entry in self.entries(table):
+            if entry.kind == "replace":
+                live = []
+            if entry.version and entry.number > after and (repeats or entry.kind != "repeat"):
+                live.append(entry)
+        return live
+
+    def current(self, table: str, after: int = 0, repeats: bool = False) -> DataFrame | None:
+        """The table's rows, None before its first write. ``after`` leaves out what the table held in that
+        state; ``repeats`` adds rows that were loaded again."""
+        entries = self.entries(table)
+        if not entries:
             return None
-        return T.StructType.fromJson(json.loads(max(rows, key=lambda r: r[5])[4]))
-
-    def _read(self, path: str, table: str) -> DataFrame | None:
-        """Read a stored table; an empty table (no data files) comes back as an
-        empty frame of its recorded schema."""
-        found = read_if_written(self.spark, path)
-        if found is None and (schema := self._schema_of(table)) is not None:
+        schema = entries[-1].schema
+        if any(e.kind == "slices" for e in entries):
+            return self.slices(table, None)
+        segments = self._segments(table, after, repeats)
+        if not segments:
             return self.spark.createDataFrame([], schema)
-        return found
-
-    def current(self, table: str) -> DataFrame | None:
-        c = self.last_commit(table)
-        if c is None or c.version is None:
-            return None
-        return self._read(self.path(table, c.version), table)
-
-    def _append_dir(self, table: str, schema: T.StructType) -> str:
-        c = self.last_commit(table)
-        if c is None or c.version is None:
-            self.commit(table, "v0", schema=schema)
-            return self.path(table, "v0")
-        return self.path(table, c.version)
-
-    def append_landing(self, table: str, df: DataFrame) -> None:
-        """Append batches to the current version of a landing table."""
-        df.write.mode("append").partitionBy("batch_id").parquet(self._append_dir(table, df.schema))
-
-    def overwrite_landing_batches(self, table: str, df: DataFrame) -> None:
-        """Write the given batches, replacing any earlier write of the same
-        batches (idempotent for retried stream micro-batches)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._append_dir(table, df.schema)))
-
-    def landing(self, table: str) -> DataFrame | None:
-        return self.current(table)
-
-    # partitioned facts ------------------------------------------------------
-    def fact(self, table: str) -> DataFrame | None:
-        if self.last_commit(f"mart/{table}") is None:
-            return None
-        df = self._read(self.path("mart", table), f"mart/{table}")
-        return None if df is None else df.drop(MONTH)
-
-    def upsert_fact(self, table: str, delta: DataFrame, key: list[str], order: list[str],
-                    date_col: str, columns: list[str], mark: dt.datetime | None = None) -> None:
-        """Merge ``delta`` into the month-partitioned fact: for each key keep the
-        row greatest by ``order``; on a tie the delta row wins. A later batch
-        therefore replaces an earlier one, a replayed batch changes nothing, and
-        a batch recomputed from more of its files replaces its partial row.
-        Only the months present in the delta are read and rewritten; the
-        month list is bounded by the time span of one delta and is broadcast.
-        The mark is committed after the write."""
-        target_path = self.path("mart", table)
-        delta = (delta.select(*columns).withColumn(MONTH, year_month(date_col))
-                 .withColumn(PRIORITY, F.lit(1)))
-        current = self.fact(table)
-        if current is not None and current.columns:
-            months = delta.select(MONTH).distinct()
-            touched = (self._read(target_path, f"mart/{table}")
-                       .join(F.broadcast(months), MONTH, "left_semi")
-                       .select(*columns, MONTH).withColumn(PRIORITY, F.lit(0)))
-            merged = latest_per_key(touched.unionByName(delta), key, order + [PRIORITY])
-        else:
-            merged = delta
-        staging = self.path("_staging", table, uuid.uuid4().hex)
-        merged.select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        staged = read_if_written(self.spark, staging)  # None: the merged rows were empty
-        if staged is not None:
-            (staged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
-        self.commit(f"mart/{table}", None, mark, merged.select(*columns, MONTH).schema)
-
-    def replace_slices(self, table: str, rows: DataFrame, slice_col: str, date_col: str,
-                       columns: list[str]) -> None:
-        """Replace every stored row whose ``slice_col`` value occurs in ``rows``
-        (for example whole days) by ``rows``; other rows stay. Only the months
-        of the new rows are read and rewritten."""
-        target_path = self.path("mart", table)
-        rows = rows.select(*columns).withColumn(MONTH, year_month(date_col))
-        if self.fact(table) is not None:
-            months = rows.select(MONTH).distinct()
-            slices = rows.select(slice_col).distinct()
-            kept = (self._read(target_path, f"mart/{table}")
-                    .join(F.broadcast(months), MONTH, "left_semi")
-                    .join(slices, slice_col, "left_anti").select(*columns, MONTH))
-            rows = kept.unionByName(rows)
-        staging = self.path("_staging", table, uuid.uuid4().hex)
-        rows.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        staged = read_if_written(self.spark, staging)  # None: the merged rows were empty
-        if staged is not None:
-            (staged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target_path))
-        self.commit(f"mart/{table}", None, None, rows.schema)
-
-    # run log ------------------------------------------------------------------
-    def run_log(self) -> DataFrame:
-        found = read_if_written(self.spark, self.path("_log"), LOG_SCHEMA)
-        return self.spark.createDataFrame([], LOG_SCHEMA) if found is None else found
-
-    def append_log(self, rows: DataFrame) -> None:
-        """Append log rows (columns of LOG_SCHEMA except log_id), numbered after
-        the largest existing log_id in (batch_id, table_name, source_file)
-        order. A run logs one row per loaded file or table, so the numbering
-        window sees a manifest-sized frame."""
-        if self._last_log_id is None:
-            self._last_log_id = self.run_log().agg(F.max("log_id")).first()[0] or 0
-        numbered = rows.withColumn(
-            "log_id", (F.lit(self._last_log_id) + F.row_number().over(
-                Window.orderBy("batch_id", "table_name", "source_file"))).cast("bigint"))
-        written = numbered.select(*[f.name for f in LOG_SCHEMA.fields]).coalesce(1)
-        written.write.mode("append").parquet(self.path("_log"))
-        self._last_log_id = self.run_log().agg(F.max("log_id")).first()[0] or 0
+        return self.spark.read.schema(schema).parquet(*[self.path(table, e.version) for e in segments])
+
+    def exists(self, table: str) -> bool:
+        return self.last(table) is not None
+
+    # facts in slices ---------------------------------------------------------
+    def buckets(self, table: str, rows: DataFrame, date_col: str) -> int:
+        """Key buckets within a month; ``rows`` are those of the first write."""
+        first = next((e for e in self.entries(table) if e.slices), None)
+        if first:
+            return first.inputs["buckets"]
+        if chosen := self.spark.conf.get(BUCKETS_CONF, None):
+            return int(chosen)
+        largest = rows.groupBy(year_month(date_col)).count().agg(F.max("count")).first()[0] or 0
+        return max(1, -(-largest // BUCKET_ROWS))
+
+    @staticmethod
+    def sliced(rows: DataFrame, key: list[str], date_col: str, buckets: int) -> DataFrame:
+        """The rows with the slice they belong to. The date must be part of the key."""
+        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+        return rows.withColumn(MONTH, F.coalesce(year_month(date_col), F.lit(0))).withColumn(BUCKET, bucket)
+
+    def touched(self, table: str, rows: DataFrame, key: list[str], date_col: str) -> list[str]:
+        """The slices that rows fall into: at most months times buckets."""
+        found = self.sliced(rows, key, date_col, self.buckets(table, rows, date_col)).select(MONTH, BUCKET).distinct().collect()
+        return sorted(f"{r[0]}/{r[1]}" for r in found)
+
+    def slices(self, table: str, wanted: list[str] | None) -> DataFrame:
+        """The rows of the wanted slices (all when None), each from the write that last replaced it."""
+        live: dict[str, str] = {}
+        for entry in self.entries(table):
+            if entry.kind == "replace":
+                live = {}
+            for name, filled in entry.slices.items():
+                live.pop(name, None)
+                if filled:
+                    live[name] = entry.version
+        if wanted is not None:
+            live = {name: live[name] for name in wanted if name in live}
+        schema = self.last(table).schema
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        paths = []
+        for name, version in live.items():
+            month, bucket = name.split("/")
+            paths.append(self.path(table, f"{VERSION}={version}", f"{MONTH}={month}", f"{BUCKET}={bucket}"))
+        first = next(e for e in self.entries(table) if e.slices)
+        if len(paths) == sum(first.slices.values()) and set(live.values()) == {first.version}:
+            paths = [self.path(table, f"{VERSION}={first.version}")]
+        return (self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+                .select(*schema.names))
+
+    def write_slices(self, table: str, rows: DataFrame, key: list[str], date_col: str, replaced: list[str] | None,
+                     inputs: dict[str, int] | None = None, mark: dt.datetime | None = None,
+                     buckets: int | None = None) -> Entry:
+        """Write rows as the whole content of the ``replaced`` slices (those they fall into when None)."""
+        version = uuid.uuid4().hex[:16]
+        path = self.path(table, f"{VERSION}={version}")
+        buckets = buckets or self.buckets(table, rows, date_col)
+        (self.sliced(rows, key, date_col, buckets).repartition(MONTH, BUCKET).write.partitionBy(MONTH, BUCKET).parquet(path))
+        written = read_if_written(self.spark, path)  # None: there were no rows
+        found = [] if written is None else written.select(MONTH, BUCKET).distinct().collect()
+        slices = dict.fromkeys(replaced or [], False) | {f"{r[0]}/{r[1]}": True for r in found}
+        return Entry(table, version, "slices", rows.schema, slices, (inputs or {}) | {"buckets": buckets}, mark)
+
+    def upsert(self, table: str, delta: DataFrame, source: DataFrame, key: list[str], order: list[str],
+               date_col: str, inputs: dict[str, int] | None = None, mark: dt.datetime | None = None) -> Entry:
+        """Merge ``delta``, one row for each key, into a fact: the row greatest by ``order`` stays, the new
+        one on a tie. A later batch therefore replaces an earlier one, a replayed batch changes nothing, and a
+        batch recomputed from more of its files replaces its partial row. ``source`` holds the rows that the
+        delta was made from; its slices are found there, which is cheaper."""
+        if not self.exists(table):
+            return self.write_slices(table, delta, key, date_col, None, inputs, mark, self.buckets(table, source, date_col))
+        slices = self.touched(table, source, key, date_col)
+        both = (self.slices(table, slices).withColumn(PRIORITY, F.lit(0))
+                .unionByName(delta.withColumn(PRIORITY, F.lit(1))))
+        merged = latest_per_key(both, key, order + [PRIORITY]).select(*delta.columns)
+        return self.write_slices(table, merged, key, date_col, slices, inputs, mark)
 
 
 def lit_ts(value: dt.datetime) -> Column:

@@ -19,6 +19,10 @@ TABLES = (
     "product_subcategories", "role_scopes", "sales_targets", "file_arrivals",
 )
 
+#: The table that holds the lines of each feed's files.
+FEED_TABLES = {"sales": "sales_rows", "returns": "return_rows", "customers": "customer_extracts",
+               "products": "product_extracts", "territories": "territory_lookup"}
+
 
 class RawTables:
     """Lazy access to the raw tables stored as Parquet below one folder."""
@@ -84,10 +88,4 @@ class RawTables:
         return self.table("file_arrivals")
 
     def raw_for_feed(self, feed: str) -> DataFrame:
-        return {
-            "sales": lambda: self.sales_rows,
-            "returns": lambda: self.return_rows,
-            "customers": lambda: self.customer_extracts,
-            "products": lambda: self.product_extracts,
-            "territories": lambda: self.territory_lookup,
-        }[feed]()
+        return getattr(self, FEED_TABLES[feed])

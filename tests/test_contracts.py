@@ -47,7 +47,7 @@ def test_quarantine_splits_all_lines_also_of_files_without_arrival(spark):
     bad = quarantine_load(warehouse, RawTables(spark, "", {"sales_rows": raw, "file_arrivals": arrivals}))
     assert sorted((r.order_number, *r.failed_fields) for r in bad.collect()) == [
         ("B2", "customer_key", "product_key"), ("B4", "order_date"), ("B4", "order_date")]
-    assert sorted(r.order_number for r in warehouse.landing("landing/sales").collect()) == ["B1", "B3"]
+    assert sorted(r.order_number for r in warehouse.current("landing/sales").collect()) == ["B1", "B3"]
 
 
 def test_changed_headers_are_drift(spark):
@@ -67,3 +67,15 @@ def test_a_line_sent_again_counts_once_with_its_latest_values(spark):
     fact = FX.fact_sales(staged)
     assert sorted((r.order_line_item, r.order_quantity) for r in fact.collect()) == [(1, 5), (2, 2)]
     assert [(r.days_late) for r in FX.late_sales(fact, 30).collect()] == [47]
+
+
+def test_missing_product_attributes(spark):
+    values = [None, "", "  ", "n/a", " None ", "0", " 0", "Red ", "NULL"]
+    usual = {"product_key": "1", "product_subcategory_key": "2", "product_cost": "1.5", "product_price": "2"}
+    rows = [("p.csv", *[usual.get(c, v if c in ("product_color", "product_size", "product_style") else "x")
+                        for c in C.PRODUCTS.columns]) for v in values]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["source_file", *C.PRODUCTS.columns]))
+    report = spark.createDataFrame([("p.csv", MONDAY, True)], "file_name string, arrived_at timestamp_ntz, accepted boolean")
+    staged = [(r.product_color, r.product_size, r.product_style) for r in S.stage_products(raw, None, report).collect()]
+    missing = ("N/A",) * 3
+    assert sorted(staged) == sorted([missing] * 6 + [("0", "N/A", "N/A"), (" 0", " 0", " 0"), ("Red ", "Red ", "Red ")])
