@@ -340,6 +340,14 @@ def withdraw_files(spark, root, files: list[str] | None = None):
     return L.withdraw_files(loader, files, latest)
 
 
+def csv_load(spark, root, folder: str, unknown_columns: str = "drop", file: str | None = None):
+    """Load the CSV files of a ``folder``, or one of them, whose arrivals the raw folder lists. Works in a warehouse
+    of its own for each folder and way to treat unknown columns."""
+    from starmart.plans.csv_loads import csv_load as load
+    warehouse = open_warehouse(RawTables(spark, folder), f"csv_{unknown_columns}")
+    return load(warehouse, RawTables(spark, root).file_arrivals, folder, unknown_columns, file)
+
+
 def _streamed(spark, root, feed: str) -> L.Loader:
     """Stream all delivered files of a feed that its warehouse doesn't hold yet."""
     loader = _loader(spark, root, f"stream_{feed}")

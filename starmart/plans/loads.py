@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,14 @@ class LoadFailed(RuntimeError):
     pass
 
 
+class Arrival(NamedTuple):
+    """A row of the delivery manifest."""
+    file_name: str
+    feed: str
+    arrived_at: dt.datetime
+    header: list[str]
+
+
 def landing(feed: str) -> str:
     return f"landing/{feed}"
 
