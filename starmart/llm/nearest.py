@@ -99,6 +99,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
     precision; ties go to the smaller id. Rows with the query's own id are no candidates. The
     index is fitted on at most ``sample`` rows, fixed by a hash of their ids, and holds every row.
+    There is a part for every ``rows_per_part`` rows, so a table of fewer than twice as many is one
+    part and searched whole. A query goes on to further parts until they hold ``k`` candidates.
 
     Vectors that are null, zero, not finite or not of the most frequent length take no part. Where
     several queries share an id, the smallest of their vectors counts.
@@ -115,7 +117,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
 
     known_part = index.parts(known, 1)[:, 0] if total else np.zeros(0, np.int64)
 
-    def worth(ids: np.ndarray, x: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    def worth(ids: np.ndarray, x: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
         """The k-th best score of each query among the sample rows in the parts it searches: as those rows will be
         found, no row below it can be among the k nearest found."""
         least = np.full(len(x), -np.inf)
@@ -125,22 +127,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
                 least[i] = np.partition(scores, -k)[-k]
         return least
 
-    def place(most: int, bounded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def place(sizes: np.ndarray | None = None, enough: int = 0) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Rows with their part; with the ``sizes`` of all parts, queries with the parts that they search."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
                     x = matrix(batch.column(1), dimension)
-                    parts = index.parts(x, most)
-                    least = worth(batch.column(0).to_numpy(), x, parts) if bounded else np.full(len(x), -np.inf)
-                    at = np.repeat(np.arange(len(batch)), parts.shape[1])
+                    if sizes is None:
+                        parts, least = list(index.parts(x, 1)), np.full(len(x), -np.inf)
+                    else:
+                        ranked = index.parts(x, len(sizes))
+                        short = (np.cumsum(sizes[ranked], axis=1) < enough).sum(axis=1)
+                        parts = [order[:max(index.probes, n + 1)] for order, n in zip(ranked, short)]
+                        least = worth(batch.column(0).to_numpy(), x, parts)
+                    at = np.repeat(np.arange(len(batch)), [len(p) for p in parts])
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(parts.ravel()),
+                        [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(np.concatenate(parts)),
                          pa.array(least[at])], ["id", "vec", "part", "least"])
         return run
 
     kind = f"id long, vec {vectors.schema[vector].dataType.simpleString()}, part long, least double"
-    placed = stored(rows.mapInArrow(place(1, False), kind), "vector-parts")
-    sent = stored(asked.mapInArrow(place(index.probes, True), kind), "vector-queries")
+    placed = stored(rows.mapInArrow(place(), kind), "vector-parts")
+    sizes = np.zeros(index.weights.shape[1], np.int64)
+    for part, size in placed.groupBy("part").count().collect():  # at most ``most_parts`` rows
+        sizes[part] = size
+    # Rows that share a query's id are no candidates, so as many more are needed.
+    copies = placed.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    sent = stored(asked.mapInArrow(place(sizes, k + copies), kind), "vector-queries")
     blocks = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("row_blocks")).join(
         sent.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("query_blocks")), "part")
 

@@ -82,3 +82,12 @@ def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors(none).count() == 0 and nearest(none, none).count() == 0
     assert near_vectors(spark.createDataFrame(ODD[:3], SCHEMA)).count() == 3
+
+
+def test_queries_of_a_small_group_find_all_their_neighbours(spark):
+    """Few vectors beside many equal ones: a part may hold fewer rows than a query wants."""
+    rng = np.random.default_rng(2)
+    few = [(i, (rng.normal(size=16) - np.eye(16)[0] * 9).tolist()) for i in range(10)]
+    rows = spark.createDataFrame(few + [(i, np.eye(16)[0].tolist()) for i in range(10, 4100)], "vec_id long, embedding array<double>")
+    found = nearest(rows, rows.where("vec_id < 12")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(12), 20)
