@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.asof import asof_versions
 from starmart.operators.calendar import year_month
+from starmart.operators.numbering import dense_sequence
 from starmart.plans.facts import sales_delta
 from starmart.plans.model import (
     PROFIT, REVENUE, SalesModel, orders_count, priced_lines, profit_sum, ratio, revenue_sum,
 )
+from starmart.session import stored
 
 
 def customer_cohorts(model: SalesModel) -> DataFrame:
@@ -108,37 +108,67 @@ CUBE_LEVELS = (
 )
 
 
+def _at_all_levels(rows: DataFrame, more: list[str], measures: list[Column]) -> DataFrame:
+    """Sum up ``rows`` at every combination of levels, one dimension after another.
+
+    Each dimension triples the rows and sums them up again at once, so the rows stay about as many as the
+    finest groups. ``more`` are further columns to group by.
+    """
+    done: list[str] = []
+    for at, (level, value, attributes) in enumerate(CUBE_LEVELS):
+        places = [F.struct(F.lit(name).alias(level), (F.col(c) if c else F.lit(None)).alias(value))
+                  for name, c in {"all": None, **attributes}.items()]
+        done += [level, value]
+        rest = [c for _, _, later in CUBE_LEVELS[at + 1:] for c in later.values()]
+        rows = (rows.withColumn("place_", F.explode(F.array(*places))).select("*", "place_.*")
+                .groupBy(*done, *rest, *more).agg(*measures))
+    return rows
+
+
+def _numbered_orders(cells: DataFrame) -> DataFrame:
+    """``order_number`` and a dense ``order_id`` in order of time, so that a month's orders lie together."""
+    orders = cells.where("order_number is not null").groupBy("order_number").agg(F.min("day_").alias("day_"))
+    return dense_sequence(orders, "order_id", ["day_", "order_number"], "day_", width=1).select("order_number", "order_id")
+
+
 def report_cube(model: SalesModel) -> DataFrame:
     """The report measures at every combination of time, territory and product levels.
 
-    Distinct orders and customers are recounted at each level. Both facts are aggregated on their own; only
-    their groups meet. Rows without a name form a group with a NULL name, which the level column tells from
-    the total.
+    Sales lines are read once and summed per order. Distinct orders and customers don't add up, so the finest
+    groups keep them as bitmaps over numbered orders and customers; bitmaps of groups merge, and their counts
+    are exact at each level. Both facts are aggregated on their own; only their groups meet. Rows without a
+    name form a group with a NULL name, which the level column tells from the total.
     """
     columns = [c for _, _, levels in CUBE_LEVELS for c in levels.values()]
-    sets = [[c for c in chosen if c] for chosen in product(*[(None, *levels.values()) for _, _, levels in CUBE_LEVELS])]
 
-    def at_all_levels(fact: DataFrame, date: str, measures: list[Column]) -> DataFrame:
+    def named(fact: DataFrame, date: str) -> DataFrame:
         rows = fact.withColumns({"year_": F.year(date), "month_": year_month(date)})
         for key, names in (("territory_key", ["continent", "country"]), ("product_key", ["category_name", "subcategory_name"])):
             rows = rows.join(model.attributes(key).select(key, *names), key, "left")
-        groups = rows.groupingSets(sets, *columns).agg(*measures, *[F.grouping(c).alias(f"no_{c}") for c in columns])
-        named = []
-        for level, value, attributes in CUBE_LEVELS:
-            used = [(name, c, F.col(f"no_{c}") == 0) for name, c in attributes.items()]
-            named += [F.coalesce(*[F.when(at, F.lit(name)) for name, _, at in used], F.lit("all")).alias(level),
-                      F.coalesce(*[F.when(at, F.col(c)) for _, c, at in used]).alias(value)]
-        return groups.select(*named, "revenue", "profit", "orders", "unique_customers", "returned_units")
-
-    zero = lambda name, kind="bigint": F.max(F.lit(0)).cast(kind).alias(name)
-    sales = at_all_levels(model.lines, "order_date", [
-        revenue_sum().alias("revenue"), profit_sum().alias("profit"), orders_count().alias("orders"),
-        F.count_distinct("customer_key").alias("unique_customers"), zero("returned_units")])
-    returns = at_all_levels(model.returns, "return_date", [
-        zero("revenue", REVENUE), zero("profit", PROFIT), zero("orders"), zero("unique_customers"),
-        F.sum("return_quantity").cast("bigint").alias("returned_units")])
+        return rows
+
+    sales = named(model.lines, "order_date").groupBy("order_number", "customer_key", *columns)
+    cells = stored(sales.agg(F.min(F.unix_date("order_date")).alias("day_"), revenue_sum().alias("revenue"),
+                             profit_sum().alias("profit")), "order_cells")
+    none = lambda name, kind: F.lit(0).cast(kind).alias(name)
+    money = [revenue_sum().alias("revenue"), profit_sum().alias("profit"), F.sum("returned_units").alias("returned_units")]
+    returns = named(model.returns, "return_date").select(
+        *columns, none("revenue", REVENUE), none("profit", PROFIT), F.col("return_quantity").cast("bigint").alias("returned_units"))
+    sums = _at_all_levels(cells.select(*columns, "revenue", "profit", none("returned_units", "bigint")).unionByName(returns), [], money)
+
+    def members(rows: DataFrame, number: str, kind: str) -> DataFrame:
+        """Bitmaps of the numbers in each of the finest groups."""
+        return (rows.where(F.col(number).isNotNull())
+                .groupBy(*columns, F.lit(kind).alias("kind_"), F.bitmap_bucket_number(number).alias("bucket_"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("members")))
+
+    found = members(cells.join(_numbered_orders(cells), "order_number"), "order_id", "orders").unionByName(
+        members(cells.withColumn("customer_key", F.col("customer_key").cast("bigint")), "customer_key", "customers"))
     keys = [name for level in CUBE_LEVELS for name in level[:2]]
-    return sales.unionByName(returns).groupBy(*keys).agg(
+    count = lambda kind: F.coalesce(F.sum(F.when(F.col("kind_") == kind, F.bitmap_count("members"))), F.lit(0)).cast("bigint")
+    counts = _at_all_levels(found, ["kind_", "bucket_"], [F.bitmap_or_agg("members").alias("members")]).groupBy(*keys).agg(
+        count("orders").alias("orders"), count("customers").alias("unique_customers"))
+    both = sums.unionByName(counts, allowMissingColumns=True).groupBy(*keys).agg(
         revenue_sum().alias("revenue"), profit_sum().alias("profit"),
-        *[F.sum(c).alias(c) for c in ("orders", "unique_customers", "returned_units")]).withColumn(
-        "return_rate", ratio(F.col("returned_units"), F.col("orders")))
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("orders", "unique_customers", "returned_units")])
+    return both.withColumn("return_rate", ratio(F.col("returned_units"), F.col("orders")))

@@ -100,6 +100,11 @@ def test_cube_recounts_each_level(model):
     january = cube.where("period = 202301 and territory_level = 'country' and product_level = 'category'")
     assert rows(january, "area", "product_group", "revenue", "orders", "unique_customers", "returned_units") == [
         ("Norland", "Wear", Decimal(25), 1, 1, 1), ("Sudland", "Wear", Decimal(10), 1, 1, 0)]
+    for level, period in (("year", "year(order_date)"), ("month", "year(order_date) * 100 + month(order_date)")):
+        counted = model.lines.groupBy(F.expr(period).alias("period")).agg(
+            F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("unique_customers"))
+        at_level = cube.where(f"time_level = '{level}' and territory_level = 'all' and product_level = 'all' and orders > 0")
+        assert rows(at_level, *counted.columns) == rows(counted, *counted.columns)
     unknown = cube.where("time_level = 'all' and territory_level = 'continent' and area is null and product_level = 'all'")
     assert rows(unknown, "orders", "revenue") == [(1, Decimal(0))]
 
