@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.operators.asof import asof_versions
-from starmart.operators.history import scd2_advance, scd2_replay, scd_dimension
+from starmart.operators.history import scd2_extend, scd2_replay, scd_dimension
 from starmart.operators.merge import latest_per_key
 from starmart.operators.numbering import dense_sequence
 from starmart.operators.quality import duplicate_values, grain_violations, null_counts, orphans
@@ -49,25 +49,34 @@ EXTRACTS = [
 COLS = ["k", "income", "name"]
 
 
-def test_history_replay_equals_step_by_step(spark):
+def _plain_history(extracts):
+    """Versions (key, income, name, from, to), an extract at a time."""
+    done, current = [], {}
+    for t, rows in extracts:
+        keys = [k for k, _, _ in rows]
+        for k, income, name in rows:
+            if keys.count(k) > 1 or k in current and current[k][1] == income:
+                continue
+            if k in current:
+                done.append((*current[k], t))
+            current[k] = (k, income, name, t)
+    return done + [(*row, None) for row in current.values()]
+
+
+def test_history_equals_applying_extracts_one_by_one(spark):
     schema = "k int, income int, name string, loaded_at timestamp_ntz"
-    all_rows = spark.createDataFrame(_extract_rows(EXTRACTS), schema)
-    replay = scd2_replay(all_rows, "k", ["income"], COLS)
-    history = None
-    for t, rows in EXTRACTS:
-        ext = spark.createDataFrame([(k, i, n) for k, i, n in rows], "k int, income int, name string")
-        if history is None:
-            history = ext.select(*COLS, F.lit(t).cast("timestamp_ntz").alias("valid_from"),
-                                 F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-            counts = ext.groupBy("k").count().where("count = 1").select("k")
-            history = history.join(counts, "k", "left_semi")
-        else:
-            history = scd2_advance(history, ext, "k", ["income"], COLS, F.lit(t))
-        history = spark.createDataFrame(history.collect(), history.schema)
     order = lambda r: (r[0], r[3])
-    got = sorted(map(tuple, replay.select(*COLS, "valid_from", "valid_to").collect()), key=order)
-    want = sorted(map(tuple, history.select(*COLS, "valid_from", "valid_to").collect()), key=order)
+    want = sorted(_plain_history(EXTRACTS), key=order)
+    all_rows = spark.createDataFrame(_extract_rows(EXTRACTS), schema)
+    got = sorted(map(tuple, scd2_replay(all_rows, "k", ["income"], COLS).select(*COLS, "valid_from", "valid_to").collect()), key=order)
     assert got == want
+    for cuts in ([1], [3], [1, 2, 3], [2, 2]):   # several extracts at a time, or none
+        history = None
+        for start, end in zip([0, *cuts], [*cuts, len(EXTRACTS)]):
+            part = spark.createDataFrame(_extract_rows(EXTRACTS[start:end]), schema)
+            history = scd2_extend(history, part, "k", ["income"], COLS)
+            history = spark.createDataFrame(history.collect(), history.schema)
+        assert sorted(map(tuple, history.select(*COLS, "valid_from", "valid_to").collect()), key=order) == want
     t = [e[0] for e in EXTRACTS]
     # key 1: unchanged income keeps the opening row's name; change in 2023 opens a version
     assert (1, 100, "a", t[0], t[2]) in got and (1, 150, "a", t[2], None) in got
