@@ -28,7 +28,7 @@ from starmart.plans import facts as FX
 from starmart.plans import staging as S
 from starmart.plans.audit import load_log
 from starmart.plans.mart import Mart
-from starmart.plans.warehouse import BUCKET, MONTH, Entry, Warehouse, lit_ts, utc_now
+from starmart.plans.warehouse import BUCKET, MONTH, Entry, Warehouse, WriteConflict, lit_ts, utc_now
 from starmart.session import stored
 from starmart.sources.raw import FEED_TABLES, RawTables
 
@@ -98,6 +98,8 @@ class Loader:
             yield entries
             if entries:
                 self.wh.commit([*entries, self._step_row(name, run_time, started, "success", None)])
+        except WriteConflict:   # another run got ahead; the step can be repeated
+            raise
         except Exception as error:
             self.wh.commit([self._step_row(name, run_time, started, "failed", f"{type(error).__name__}: {error}"[:2000])])
             raise

@@ -12,15 +12,17 @@ import hashlib
 from pyspark.sql import functions as F
 
 from starmart.plans.loads import FEEDS, Loader, WarehouseMart
-from starmart.plans.warehouse import Entry, Warehouse
+from starmart.plans.warehouse import Entry, Warehouse, WriteConflict
 from starmart.session import checkpoint_root
 from starmart.sources.raw import FEED_TABLES, TABLES, RawTables
 
 #: Setting that names where warehouses live (default: below the checkpoint folder).
 MART_CONF = "starmart.mart.dir"
 #: To be raised with a change of rules after which everything must be loaded anew.
-RULES = 1
+RULES = 2
 INPUT = "input"
+#: How often a load is repeated because other sessions load the same folder.
+ATTEMPTS = 10
 
 
 def open_warehouse(raw: RawTables, name: str = "main") -> Warehouse:
@@ -46,14 +48,26 @@ def current_mart(raw: RawTables) -> WarehouseMart:
     Delivered files don't change, so new ones are loaded alone. If a table changed without a new file for it,
     the folder holds other data than before, and everything is loaded anew.
     """
-    wh = open_warehouse(raw)
-    loader, last, state = Loader(wh, raw), wh.last(INPUT), input_state(raw)
-    if last is None or last.inputs != state:
-        latest = raw.file_arrivals.agg(F.max("arrived_at")).first()[0]
-        if last is not None:
-            new, _ = loader.arrivals(latest)
-            if any(last.inputs[FEED_TABLES[f]] != state[FEED_TABLES[f]] and all(r.feed != f for r in new) for f in FEEDS):
-                wh.clear()
-        loader.refresh(latest)
-        wh.commit([Entry(INPUT, "", "replace", inputs=state)])
+    loader, state = Loader(open_warehouse(raw), raw), input_state(raw)
+    for attempt in range(ATTEMPTS):
+        try:
+            _bring_up_to_date(loader, state)
+            break
+        except WriteConflict:   # what the other session has loaded needn't be loaded again
+            if attempt == ATTEMPTS - 1:
+                raise
     return WarehouseMart(loader)
+
+
+def _bring_up_to_date(loader: Loader, state: dict[str, int]) -> None:
+    wh, raw = loader.wh, loader.raw
+    last = wh.last(INPUT)
+    if last is not None and last.inputs == state:
+        return
+    latest = raw.file_arrivals.agg(F.max("arrived_at")).first()[0]
+    if last is not None:
+        new, _ = loader.arrivals(latest)
+        if any(last.inputs[FEED_TABLES[f]] != state[FEED_TABLES[f]] and all(r.feed != f for r in new) for f in FEEDS):
+            wh.clear()
+    loader.refresh(latest)
+    wh.commit([Entry(INPUT, "", "replace", inputs=state)])

@@ -31,6 +31,8 @@ from starmart.operators.merge import latest_per_key
 JOURNAL_SCHEMA = ("number long, table_name string, version string, kind string, slices string, inputs string, "
                   "mark timestamp_ntz, schema_json string, note string, committed_at timestamp_ntz")
 JOURNAL = "_journal"
+#: An entry that is still not written after so many seconds was left by a run that broke off.
+WAIT_S = 20
 
 #: Setting for the number of key buckets within a month. By default the first write of a fact fixes it,
 #: so that a bucket of the largest month has at most so many rows.
@@ -134,10 +136,11 @@ class Warehouse:
                 except AnalysisException as error:
                     if error.getCondition() != "PATH_ALREADY_EXISTS":
                         raise
-                time.sleep(2)  # another run may be writing this entry just now
-                if read_if_written(self.spark, path) is not None:
-                    self.reload()
-                    raise WriteConflict(f"entry {number} of {self.root} was written by another run")
+                for _ in range(WAIT_S):  # another run may be writing this entry just now
+                    if read_if_written(self.spark, path) is not None:
+                        self.reload()
+                        raise WriteConflict(f"entry {number} of {self.root} was written by another run")
+                    time.sleep(1)
                 number += 1  # a run broke off while writing it
             self._entries += numbered
 

@@ -2,6 +2,7 @@
 runs did and wherever they broke off, and a run without news changes nothing."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -247,3 +248,19 @@ def test_changed_input_is_loaded_anew(spark, tiny, monkeypatch):
     assert bag(stored.current_mart(other).fact_sales) == bag(first.fact_sales)
     state = 2
     assert bag(stored.current_mart(other).fact_sales) == bag(Mart(other).fact_sales) != bag(Mart(raw).fact_sales)
+
+
+def test_two_sessions_can_load_a_folder_at_once(spark, tiny):
+    some = upto(RawTables(spark, tiny), dt.datetime(2021, 3, 1))
+    raw = RawTables(spark, tiny, {t: some.table(t) for t in stored.TABLES})
+    folder = new_workspace(spark, "test-sessions")
+    spark.conf.set(stored.MART_CONF, folder)
+    try:
+        with ThreadPoolExecutor(2) as pool:
+            marts = list(pool.map(lambda _: stored.current_mart(raw), range(2)))
+    finally:
+        spark.conf.unset(stored.MART_CONF)
+    wh = Warehouse(spark, marts[0].loader.wh.root)
+    assert bag(wh.current("landing/sales")) == bag(Mart(raw).stage_sales)
+    assert bag(wh.current("mart/fact_returns")) == bag(Mart(raw).fact_returns)
+    assert wh.current(L.LOG).count() == raw.file_arrivals.count()
