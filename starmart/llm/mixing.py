@@ -1,8 +1,8 @@
 """Mixing of sources to target weights by weighted sampling without replacement.
 
-Each document draws the key u ** (1 / quality) from a uniform number u fixed by
-its id (Efraimidis and Spirakis). A source with a target of 1.4 times its size
-gives one complete epoch, then its documents in falling key order until their
+Each document draws the exponential key -ln(u) / quality from a uniform number u fixed
+by its id and text (Efraimidis and Spirakis). A source with a target of 1.4 times its
+size gives one complete epoch, then its documents in rising key order until their
 running size comes nearest to the missing 0.4.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
-#: Key ranges whose sizes are summed before single documents are ordered.
-KEY_RANGES = 4096
+#: Key ranges for each factor e between keys; their sizes are summed before single documents are ordered. On this
+#: scale no range holds more than 0.04 % of the documents of one quality, be it high or low.
+KEY_RANGES = 1024
 
 
 def words(text: str) -> Column:
@@ -63,19 +64,23 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
     Adds ``size``, ``source_size``, ``target`` (its source's, in words) and ``times``
     (0 up to ``max_epochs``), in place of columns of those names. Each source's taken
-    words miss its target by half a document at most. Equal inputs give equal mixes;
-    rows with the same id, quality and size are taken or left together. Null texts have size 0,
-    null sources form one source and null ids draw one common key.
+    words miss its target by half a document at most. Equal inputs give equal mixes; rows
+    that repeat an id and its text draw one common key, and as many of them are taken as the
+    target asks for. Null texts have size 0, null sources form one source, null ids are told
+    apart by their texts, and documents without a quality come last. ``doc_id``, ``text`` and
+    ``source`` may name fields of a struct.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / float(2**53)
-    quality = prose_quality(text) if quality is None else quality
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) + 0.5) / float(2**53)
+    quality = F.greatest(F.coalesce(prose_quality(text) if quality is None else quality, F.lit(0.0)), F.lit(1e-9))
     added = ["size", "source_size", "target", "times"]
     columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
-    drawn = docs.select(F.struct(*docs.columns).alias("row"), words(text).alias("size"), F.pow(uniform, 1.0 / quality).alias("key_"))
-    keys = stored(drawn.select(F.col("row")[source].alias("source_"), F.col("row")[doc_id].alias("id_"), "size", "key_",
-                               F.floor((1 - F.col("key_")) * KEY_RANGES).alias("range_")), "mix-keys")
+    # Stored with a place of their own, so that equal rows can be told apart when they are read again.
+    drawn = stored(docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source_"), words(text).alias("size"),
+                               (-F.log(uniform) / quality).alias("key_"), F.monotonically_increasing_id().alias("place_")),
+                   "mix-documents").withColumn("range_", F.floor(F.log("key_") * KEY_RANGES))
+    rank = F.struct("key_", "place_")
 
-    ranges = keys.groupBy("source_", "range_").agg(F.sum("size").alias("words_"))
+    ranges = stored(drawn.groupBy("source_", "range_").agg(F.sum("size").alias("words_")), "mix-ranges")
     sizes = ranges.groupBy("source_").agg(F.sum("words_").alias("source_size"))
     targets = stored(
         source_targets(sizes, weights, budget, max_epochs)
@@ -86,24 +91,24 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
     # The key range in which a source's running size passes its rest, and the last document taken from it.
     same = F.col("source_").eqNullSafe(F.col("of_"))
-    falling = Window.partitionBy("source_").orderBy("range_")
-    passed = (ranges.withColumn("upto_", F.sum("words_").over(falling)).join(targets.select("of_", "rest_"), same)
-              .where((F.col("upto_") - F.col("words_") <= F.col("rest_")) & (F.col("rest_") < F.col("upto_")))
-              .select("of_", "rest_", F.col("range_").alias("cut_"), (F.col("upto_") - F.col("words_")).alias("base_")))
-    rank = F.struct((-F.col("key_")).alias("k"), F.col("id_").alias("i"), F.col("size").alias("s"))
-    within = Window.partitionBy("source_").orderBy("rank_").rowsBetween(Window.unboundedPreceding, -1)
-    last = (keys.join(stored(passed, "mix-cuts"), same & (F.col("range_") == F.col("cut_"))).withColumn("rank_", rank)
+    rising = Window.partitionBy("source_").orderBy("range_")
+    passed = stored(
+        ranges.withColumn("upto_", F.sum("words_").over(rising)).join(targets.select("of_", "rest_"), same)
+        .where((F.col("upto_") - F.col("words_") <= F.col("rest_")) & (F.col("rest_") < F.col("upto_")))
+        .select("of_", "rest_", F.col("range_").alias("cut_"), (F.col("upto_") - F.col("words_")).alias("base_")), "mix-cuts")
+    within = Window.partitionBy("source_").orderBy("key_", "place_").rowsBetween(Window.unboundedPreceding, -1)
+    last = (drawn.select("source_", "range_", "key_", "place_", "size")
+            .join(passed, same & (F.col("range_") == F.col("cut_")))
             .withColumn("before_", F.col("base_") + F.coalesce(F.sum("size").over(within), F.lit(0)))
             .where(F.col("before_") + F.col("size") / 2 <= F.col("rest_"))
-            .groupBy("source_").agg(F.max("rank_").alias("last_")))
+            .groupBy("source_").agg(F.max(rank).alias("last_")))
     cuts = passed.select(F.col("of_").alias("cut_of_"), "cut_")
     plan = stored(targets.join(cuts, F.col("of_").eqNullSafe(F.col("cut_of_")), "left")
                   .join(last, same, "left")
                   .select("of_", "source_size", "target", "epochs_", "cut_", "last_"), "mix-plan")
 
-    own = F.struct((-F.col("key_")).alias("k"), F.col("row")[doc_id].alias("i"), F.col("size").alias("s"))
-    earlier = F.floor((1 - F.col("key_")) * KEY_RANGES) < F.col("cut_")
-    again = F.coalesce(earlier | (own <= F.col("last_")), F.coalesce(earlier, F.lit(False)))
-    return (drawn.join(plan, F.col("row")[source].eqNullSafe(F.col("of_")))
+    earlier = F.coalesce(F.col("range_") < F.col("cut_"), F.lit(False))
+    again = earlier | F.coalesce(rank <= F.col("last_"), F.lit(False))
+    return (drawn.join(plan, F.col("source_").eqNullSafe(F.col("of_")))
             .withColumn("times", (F.col("epochs_") + again.cast("int")).cast("int"))
             .select(*columns, *added))

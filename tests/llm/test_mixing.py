@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mix
 
@@ -40,7 +41,6 @@ def test_sources_come_near_their_targets(documents):
 
 
 def test_better_documents_are_taken_more_often(spark):
-    from pyspark.sql import functions as F
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
     rows = mix(docs, budget=0.5, quality=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)).groupBy(
         (F.col("doc_id") % 2).alias("odd")).agg(F.sum("times").alias("n")).collect()
@@ -50,3 +50,22 @@ def test_better_documents_are_taken_more_often(spark):
 
 def test_no_documents(no_documents):
     assert mix(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_share_an_id_are_taken_one_by_one(spark, doc_id):
+    docs = spark.range(1000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("a b c d").alias("text"),
+                                    F.when(F.col("id") < 900, "s").alias("source"))
+    taken = mix(docs, weights=(1,), budget=1.25).groupBy("source").agg(F.sum(F.col("times") * F.col("size")).alias("n"),
+                                                                       F.max("target").alias("target")).collect()
+    assert len(taken) == 2 and all(abs(r.n - r.target) <= 4 for r in taken)
+
+
+def test_the_smallest_keys_are_taken(spark):
+    """One source and documents of one word each: those taken have the smallest -ln(u) / quality."""
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"), F.lit("s").alias("source"))
+    quality = (F.col("doc_id") % 5 + 1) / 5
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 11) + 0.5) / float(2**53)
+    keys = sorted((r.k, r.doc_id) for r in docs.select("doc_id", (-F.log(u) / quality).alias("k")).collect())
+    taken = {r.doc_id for r in mix(docs, budget=0.3, quality=quality).where("times = 1").collect()}
+    assert taken == {doc for _, doc in keys[:150]}
