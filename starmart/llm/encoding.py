@@ -18,8 +18,10 @@ OTHER_WHITE = ("\t\v\f\r\x85             "
                "    　")
 _WHITE = f" \n{OTHER_WHITE}"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-#: Distinct pieces remembered per Python worker, about 200 bytes each.
+#: Distinct pieces remembered per Python worker, about 200 bytes each. Longer ones, such as whole paragraphs of
+#: languages written without spaces, rarely come again and are encoded anew.
 CACHE_PIECES = 1_200_000
+CACHE_CHARS = 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -71,7 +73,8 @@ class Encoder(dict):
             ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(self.space + word)]) + self.ends[end]
         else:
             ids = self._whole(piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece)
-        self[piece] = ids
+        if len(piece) <= CACHE_CHARS:
+            self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

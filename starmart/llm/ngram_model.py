@@ -37,6 +37,8 @@ DISCOUNT = 0.75
 STEP = 20 / 65_535
 #: Words looked up at a time, and distinct words whose hashes a worker remembers.
 CHUNK, CACHE_WORDS = 1_000_000, 1_000_000
+#: Longer words rarely come again and are hashed anew.
+CACHE_BYTES = 64
 
 
 def save(folder: str, **arrays: np.ndarray) -> None:
@@ -186,7 +188,9 @@ def word_hash(word: bytes) -> int:
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = word_hash(word)
+        found = word_hash(word)
+        if len(word) <= CACHE_BYTES:
+            self[word] = found
         return found
 
 

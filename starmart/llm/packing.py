@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starmart.llm.encoding import encoder
 from starmart.llm.storage import stored
 
-#: Groups into which the pieces of one length are dealt to be ranked.
-RANK_GROUPS = 256
+#: Pieces of one length are dealt into groups of about so many rows at most to be ranked.
+RANK_ROWS = 1_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, doc_id: str, text: str, end_id: int,
@@ -100,8 +100,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, doc_id: str = "d
     columns are left out.
     """
     pieces = stored(token_pieces(docs, tokenizer, capacity, doc_id, text, end_id, keep_ids), "packing-pieces")
+    many = max(256, pieces.count() // RANK_ROWS)
     tie = [doc_id, "piece", "ids_crc32"]
-    dealt = pieces.withColumn("group_", F.pmod(F.xxhash64(*tie), F.lit(RANK_GROUPS)))
+    dealt = pieces.withColumn("group_", F.pmod(F.xxhash64(*tie), F.lit(many)))
     groups = stored(dealt.groupBy("length", "group_").agg(F.count(F.lit(1)).alias("n_")), "packing-lengths")
     counts = {r.length: r.n for r in groups.groupBy("length").agg(F.sum("n_").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("group_").rowsBetween(Window.unboundedPreceding, -1)

@@ -74,19 +74,21 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                label: str = "quality", sample: int = 3000) -> QualityModel:
+                label: str = "quality", sample: int = 3000, sample_chars: int = 20_000) -> QualityModel:
     """Fit the dictionaries and the curve on at most ``sample`` documents of each label, 1 good and 0 bad.
 
     ``labels`` has ``doc_id`` and ``label``. The sample is fixed by a hash of the ids, and only its
-    texts are fetched. Half of it makes the dictionaries; the other half, unseen by them, fits the curve,
-    weighted back to the true shares of the labels. Null labels and empty texts are not
-    used; without both labels every text scores alike.
+    texts are fetched: one for each id, and ``sample_chars`` characters of each text at most. Half of it
+    makes the dictionaries; the other half, unseen by them, fits the curve, weighted back to the true
+    shares of the labels. Null labels and empty texts are not used; without both labels every text
+    scores alike.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id_"), F.col(label).alias("label_"))
     shares = {r[0]: r[1] for r in marked.groupBy("label_").count().collect()}
     drawn = [marked.where(F.col("label_") == k).orderBy(F.xxhash64("id_"), "id_").limit(sample) for k in (0, 1)]
-    chosen = docs.select(F.col(doc_id).alias("id_"), F.col(text).alias("text_")).where("text_ != ''").join(
-        F.broadcast(drawn[0].union(drawn[1])), "id_")  # twice ``sample`` rows at most
+    chosen = docs.select(F.col(doc_id).alias("id_"), F.substring(text, 1, sample_chars).alias("text_")).where("text_ != ''").join(
+        F.broadcast(drawn[0].union(drawn[1])), "id_").groupBy("id_", "label_").agg(
+        F.min("text_").alias("text_"))  # both the broadcast and the result have twice ``sample`` rows at most
     texts: dict[int, list[str]] = {0: [], 1: []}
     for row in sorted(chosen.collect(), key=lambda r: (xxhash.xxh64_intdigest(str(r["id_"])), r["text_"])):
         texts[row["label_"]].append(row["text_"])

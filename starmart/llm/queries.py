@@ -28,8 +28,8 @@ def _tokenizer(name: str) -> str:
 
 
 def _fold(doc_id: str = "doc_id") -> F.Column:
-    """A fifth of all documents each, by their id."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5))
+    """A fifth of all documents each, by their id; those without an id are in none (-1), so they are never held out."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)), F.lit(-1))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

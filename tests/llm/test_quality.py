@@ -23,3 +23,12 @@ def test_unseen_texts_are_told_apart(spark):
 def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, None, None)], "doc_id int, text string, quality int")
     assert len({r[0] for r in docs.select(fit_quality(docs, docs).score("text")).collect()}) == 1
+
+
+def test_an_id_on_many_rows_counts_once(spark):
+    """Texts made up for the test; one labelled id stands on most rows."""
+    rows = [(min(i, 20), f"text {i} " * 30, i % 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    labels = docs.where("doc_id < 20").union(docs.where("doc_id = 20").limit(1))
+    once = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    assert fit_quality(docs, labels) == fit_quality(once, labels)
