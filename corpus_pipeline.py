@@ -16,37 +16,46 @@ from starmart.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects. Null and empty texts are scored as average ones."""
     model = queries.quality_model(docs, folder)
     return docs.where(model.score("text") >= queries.KEEP_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the lines that a source repeats on many of its pages."""
-    cleaned = boilerplate.drop_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut the lines that a source repeats on many of its pages, and count the characters anew.
+
+    Every row stays, repeated ones included; null texts stay null, and rows without a source form one source.
+    """
+    others = [c for c in docs.columns if c not in ("source", "text")]
+    cleaned = boilerplate.drop_boilerplate(docs.select("source", "text", F.struct(*others).alias("others")))
+    values = {c: F.col("others")[c] for c in others} | {
+        "source": F.col("source"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[values[c].alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id, or any if none has one.
 
     Rows are told apart by a key of their own, as ids can be missing or repeated. They are stored with it, so that
-    it stays the same when they are read again.
+    it stays the same when they are read again. Texts without words, nulls included, are copies of each other.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("place"))
-    keyed = stored(docs.withColumn("row_", key), "keyed-documents")
-    copies = simhash.near_duplicates(keyed, "row_").where("row_ != component_id").select("row_.place")
-    return keyed.join(copies, F.col("row_.place") == copies["place"], "left_anti").select(*docs.columns)
+    keyed = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")), "keyed-documents")
+    copies = simhash.near_duplicates(keyed.select("key", "doc.text"), "key").where("key != component_id").select("key.place")
+    return keyed.join(copies, F.col("key.place") == copies["place"], "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    return mixing.mix(docs).withColumn("copy_", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select(
-        *docs.columns)
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Rows without a source form one source, and texts without words count nothing towards a target.
+    """
+    mixed = mixing.mix(docs.select(F.struct(*docs.columns).alias("doc")), "doc.doc_id", "doc.text", "doc.source")
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its place in training sequences of 2048 tokens."""
+    """Give every document its place in training sequences of 2048 tokens; null and empty texts take one token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
