@@ -70,6 +70,19 @@ def returns_rollup(stage_returns: DataFrame) -> DataFrame:
                  F.max("loaded_at").alias("loaded_at"), F.max("batch_id").alias("batch_id")))
 
 
+def monthly_units(sales: DataFrame) -> DataFrame:
+    """Units sold by month, territory and product. Prices are left out, so that a new price changes no total."""
+    return (sales.groupBy(F.trunc("order_date", "month").alias("month"), "territory_key", "product_key")
+            .agg(F.sum("order_quantity").cast("bigint").alias("order_quantity")))
+
+
+def monthly_counts(sales: DataFrame) -> DataFrame:
+    """Distinct orders and customers of each month, which cannot be added up from smaller groups."""
+    return sales.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count_distinct("order_number").cast("bigint").alias("orders"),
+        F.count_distinct("customer_key").cast("bigint").alias("unique_customers"))
+
+
 def late_sales(fact: DataFrame, days: int = 30) -> DataFrame:
     """Fact rows whose order date lies more than ``days`` before their load day."""
     late = F.datediff(F.to_date("loaded_at"), F.col("order_date"))

@@ -48,6 +48,9 @@ HISTORIES = {"customers": ("customer_key", D.CUSTOMER_TRACKED, C.CUSTOMERS.colum
 #: Key, ordering and date of the facts.
 FACTS = {"sales": (FX.SALE_KEY, FX.SALE_ORDER, "order_date"),
          "returns": (FX.RETURN_GRAIN, ["loaded_at", "batch_id"], "return_date")}
+#: Stored totals of the sales fact by month, and their keys.
+TOTALS = {"monthly_units": (FX.monthly_units, ["month", "territory_key", "product_key"]),
+          "monthly_counts": (FX.monthly_counts, ["month"])}
 #: Up to so many files are named in the filter of a scan, which then skips other files' rows.
 NAMED_FILES = 1000
 
@@ -229,6 +232,28 @@ class Loader:
 
         return [e for e in together([lambda f=f: build(f) for f in feeds if self.wh.is_due(fact(f), landing(f))]) if e]
 
+    def build_totals(self) -> list[Entry]:
+        """Sum up the months of the sales fact that were written since the last totals; other months are not read."""
+        wh, sales = self.wh, fact("sales")
+
+        def build(name: str) -> Entry:
+            (total, key), last = TOTALS[name], wh.last(f"mart/{name}")
+            state = last.inputs.get(sales, 0) if last else 0
+            written = [e for e in wh.entries(sales) if e.number > state]
+            months = sorted({s.split("/")[0] for e in written for s in e.slices}) if state else None
+            buckets = range(wh.last(sales).inputs["buckets"])
+            rows = wh.slices(sales, None if months is None else [f"{m}/{b}" for m in months for b in buckets])
+            return wh.write_slices(f"mart/{name}", total(rows), key, "month", None if months is None else [f"{m}/0" for m in months],
+                                   {sales: wh.number(sales)}, buckets=1)
+
+        return together([lambda n=name: build(n) for name in TOTALS if wh.is_due(f"mart/{name}", sales)])
+
+    def totals(self, name: str) -> DataFrame:
+        """Stored totals, or those of the fact itself where it has changed since, as after a withdrawal."""
+        if self.wh.is_due(f"mart/{name}", fact("sales")):
+            return TOTALS[name][0](self.wh.current(fact("sales")))
+        return self.wh.current(f"mart/{name}")
+
     def build_dimensions(self) -> list[Entry]:
         """Rebuild the dimensions whose history or landed rows have changed."""
         wh = self.wh
@@ -259,7 +284,7 @@ class Loader:
 
     # runs ---------------------------------------------------------------------------
     def refresh(self, run_time: dt.datetime) -> None:
-        """Load new files, seed, advance history, rebuild dimensions and facts. A step without news does nothing."""
+        """Load new files, seed, advance history, rebuild dimensions, facts and monthly totals. A step without news does nothing."""
         with self.step("load", run_time) as entries:
             new, _ = self.arrivals(run_time)
             feeds = FEEDS if not self.wh.exists(FILES) else [f for f in FEEDS if any(r.feed == f for r in new)]
@@ -271,6 +296,8 @@ class Loader:
             entries += self.advance_history()
         with self.step("build", run_time) as entries:
             entries += sum(together([self.build_dimensions, self.build_facts]), [])
+        with self.step("totals", run_time) as entries:
+            entries += self.build_totals()
 
 
 class WarehouseMart(Mart):
@@ -291,6 +318,7 @@ _STORED: dict[str, Callable[[Loader], DataFrame]] = {
     **{f"snapshot_{f}": lambda loader, f=f: loader.wh.current(f"snapshot/{f}") for f in HISTORIES},
     **{t: lambda loader, t=t: loader.wh.current(f"mart/{t}") for t in (
         "fact_sales", "fact_returns", "dim_customer", "dim_product", "dim_territory", "dim_calendar")},
+    **{t: lambda loader, t=t: loader.totals(t) for t in TOTALS},
     "seed_categories": lambda loader: loader.wh.current("mart/product_categories"),
     "seed_subcategories": lambda loader: loader.wh.current("mart/product_subcategories"),
     "run_log": lambda loader: loader.wh.current(LOG),

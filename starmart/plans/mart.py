@@ -134,6 +134,14 @@ class Mart:
     def fact_returns(self) -> DataFrame:
         return FX.fact_returns(self.stage_returns)
 
+    @cached_property
+    def monthly_units(self) -> DataFrame:
+        return FX.monthly_units(self.fact_sales)
+
+    @cached_property
+    def monthly_counts(self) -> DataFrame:
+        return FX.monthly_counts(self.fact_sales)
+
     @cached_property
     def seed_subcategories(self) -> DataFrame:
         return D.seed_subcategories(self.raw.product_subcategories)

@@ -8,6 +8,9 @@ distinct orders and customers are not additive.
 Sales lines are priced with the current product version: revenue is
 quantity x list price and profit quantity x (price - cost), exact decimals.
 A line without a current product adds nothing to money but counts as an order.
+
+Money by month or longer, territory and product comes from monthly totals, which the loads
+keep up to date; lines are read only for counts, days and customers.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import full_name, income_level
 from starmart.operators.calendar import year_month
+from starmart.plans.facts import monthly_counts, monthly_units
 
 REVENUE_LINE = "decimal(16,2)"
 PROFIT_LINE = "decimal(19,4)"
@@ -102,6 +106,10 @@ MEASURES = ("revenue", "profit", "orders", "returned_units", "return_rate",
 SALES_MEASURES = {"revenue", "profit", "orders", "unique_customers", "revenue_per_customer",
                   "return_rate"}
 RETURN_MEASURES = {"returned_units", "return_rate"}
+#: Measures and attributes that monthly totals suffice for.
+TOTAL_MEASURES = {"revenue", "profit", "returned_units"}
+TOTAL_ATTRS = {"territory_key", "sales_territory_key", "product_key", *TERRITORY_ATTRS, *PRODUCT_ATTRS, "year", "quarter_number",
+               "quarter_name", "month_number", "month_name", "month_short", "month_year", "year_month"}
 
 
 class ModelDims:
@@ -133,7 +141,8 @@ class SalesModel:
         dims = ModelDims(territory=lambda: mart.dim_territory, products=lambda: mart.product_hierarchy,
                          current_products=lambda: mart.current_products,
                          customers=lambda: mart.current_customers, calendar=lambda: mart.dim_calendar,
-                         roles=lambda: mart.raw.role_scopes)
+                         roles=lambda: mart.raw.role_scopes, monthly_units=lambda: mart.monthly_units,
+                         monthly_counts=lambda: mart.monthly_counts)
         return cls(lambda: mart.fact_sales, lambda: mart.fact_returns, dims)
 
     @property
@@ -176,6 +185,21 @@ class SalesModel:
         """Sales lines under the filters with revenue and profit."""
         return priced_lines(self.sales, self.current_products)
 
+    @property
+    def monthly_money(self) -> DataFrame:
+        """Units, revenue and profit by month, territory and product under the filters. Only filters by day or
+        customer need the sales lines."""
+        if {key for key, _ in self._keeps} <= {"territory_key", "product_key"}:
+            units = self._filtered(self.dims.get("monthly_units"), "month")
+        else:
+            units = monthly_units(self.sales)
+        return priced_totals(units, self.current_products)
+
+    @property
+    def monthly_counts(self) -> DataFrame:
+        """Distinct orders and customers by month under the filters."""
+        return monthly_counts(self.sales) if self._keeps else self.dims.get("monthly_counts")
+
     @property
     def returns(self) -> DataFrame:
         if any(key == "customer_key" for key, _ in self._keeps):
@@ -272,11 +296,15 @@ class SalesModel:
         wants_returns = bool(set(measures) & RETURN_MEASURES)
         if wants_returns and set(by) & (set(CUSTOMER_ATTRS) | {"customer_key"}):
             raise ValueError("returns carry no customer: return measures cannot be grouped by customer")
-        sales = (self._attach(self.lines, by, "order_date").groupBy(*by).agg(
-            revenue_sum().alias("revenue"), profit_sum().alias("profit"),
-            orders_count().alias("orders"),
-            F.count_distinct("customer_key").cast("bigint").alias("unique_customers"),
-            F.lit(0).cast("bigint").alias("returned_units")))
+        none = F.lit(0).cast("bigint")
+        if set(measures) <= TOTAL_MEASURES and set(by) <= TOTAL_ATTRS:
+            rows, date, orders, customers = self.monthly_money, "month", none, none
+        else:
+            rows, date, orders = self.lines, "order_date", orders_count()
+            customers = F.count_distinct("customer_key").cast("bigint")
+        sales = self._attach(rows, by, date).groupBy(*by).agg(
+            revenue_sum().alias("revenue"), profit_sum().alias("profit"), orders.alias("orders"),
+            customers.alias("unique_customers"), none.alias("returned_units"))
         parts = sales
         if wants_returns:
             rets = (self._attach(self.returns, by, "return_date").groupBy(*by).agg(

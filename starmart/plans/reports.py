@@ -27,9 +27,7 @@ def executive_kpis(model: SalesModel) -> DataFrame:
 def monthly_trend(model: SalesModel) -> DataFrame:
     """Every calendar month from the first to the last with sales (empty months
     as zeros) with month-over-month deltas; the month before the first counts 0."""
-    monthly = (model.lines.withColumn("month", F.trunc("order_date", "month"))
-               .groupBy("month").agg(revenue_sum().alias("revenue"), profit_sum().alias("profit"),
-                                     orders_count().alias("orders")))
+    monthly = _monthly_money(model).join(model.monthly_counts, "month")
     bounds = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
     months = month_spine(bounds, "first", "last").join(monthly, "month", "left")
     w = Window.orderBy("month")
@@ -96,10 +94,8 @@ def product_vs_target(model: SalesModel, targets: DataFrame, product_key: int =
 
 
 def customer_trend(model: SalesModel) -> DataFrame:
-    g = (model.lines.groupBy(year_month("order_date").alias("year_month"))
-         .agg(F.count_distinct("customer_key").cast("bigint").alias("unique_customers"),
-              revenue_sum().alias("revenue")))
-    return g.select("year_month", "unique_customers", "revenue",
+    g = _monthly_money(model).join(model.monthly_counts, "month")
+    return g.select(year_month("month").alias("year_month"), "unique_customers", "revenue",
                     ratio(F.col("revenue"), F.col("unique_customers")).alias("revenue_per_customer"))
 
 
@@ -175,13 +171,12 @@ def top_customers(model: SalesModel, k: int = 100) -> DataFrame:
 
 
 def _monthly_money(model: SalesModel) -> DataFrame:
-    return (model.lines.groupBy(year_month("order_date").alias("year_month"))
-            .agg(revenue_sum().alias("revenue"), profit_sum().alias("profit")))
+    return model.monthly_money.groupBy("month").agg(revenue_sum().alias("revenue"), profit_sum().alias("profit"))
 
 
 def yoy_comparison(model: SalesModel) -> DataFrame:
     """Each month with sales against the same month a year earlier (0 when none)."""
-    monthly = _monthly_money(model)
+    monthly = _monthly_money(model).withColumn("year_month", year_month("month"))
     prior = monthly.select((F.col("year_month") + 100).alias("year_month"),
                            F.col("revenue").alias("prior_revenue"), F.col("profit").alias("prior_profit"))
     j = monthly.join(prior, "year_month", "left")
@@ -200,8 +195,8 @@ def ytd_totals(model: SalesModel) -> DataFrame:
     Distinct orders are not additive across months, so each order is counted
     in the first month it appears within its year and those counts are summed.
     """
-    lines = model.lines.withColumn("year_month", year_month("order_date"))
-    monthly = lines.groupBy("year_month").agg(revenue_sum().alias("revenue"), profit_sum().alias("profit"))
+    lines = model.sales.withColumn("year_month", year_month("order_date"))
+    monthly = _monthly_money(model).withColumn("year_month", year_month("month"))
     first_seen = (lines.groupBy((F.col("year_month") / 100).cast("int").alias("year"), "order_number")
                   .agg(F.min("year_month").alias("year_month"))
                   .groupBy("year_month").agg(F.count(F.lit(1)).alias("new_orders")))
@@ -277,7 +272,7 @@ def what_if_profit(model: SalesModel, adjustments=DEFAULT_ADJUSTMENTS) -> DataFr
     """Total profit under each adjustment a: scaled (profit x (1 + a)) and
     repriced (profit + a x revenue). The totals are one aggregate row; the
     adjustment values are exploded onto it, so no join is needed."""
-    totals = model.lines.agg(revenue_sum().alias("revenue"), profit_sum().alias("profit"))
+    totals = model.monthly_money.agg(revenue_sum().alias("revenue"), profit_sum().alias("profit"))
     values = F.array(*[F.lit(Decimal(str(a))).cast("decimal(4,2)") for a in adjustments])
     a = F.col("adjustment")
     return (totals.select(F.explode(values).alias("adjustment"), "revenue", "profit")
@@ -289,7 +284,7 @@ def what_if_profit(model: SalesModel, adjustments=DEFAULT_ADJUSTMENTS) -> DataFr
 
 def territory_growth(model: SalesModel) -> DataFrame:
     """Year-on-year revenue growth per territory, ranked within each year."""
-    yearly = model.lines.groupBy("territory_key", F.year("order_date").alias("year")).agg(
+    yearly = model.monthly_money.groupBy("territory_key", F.year("month").alias("year")).agg(
         revenue_sum().alias("revenue"))
     # Each year's revenue counts for its own year and as the prior revenue of the next.
     none, year = F.lit(0).cast(REVENUE), F.col("year").cast("int")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import contracts as C
+from starmart.plans import facts as FX
 from starmart.plans import loads as L
 from starmart.plans import stored
 from starmart.plans.checks import check_suite
@@ -16,7 +17,8 @@ from starmart.plans.warehouse import BUCKETS_CONF, Warehouse, WriteConflict
 from starmart.session import new_workspace
 from starmart.sources.raw import RawTables
 
-TABLES = ("fact_sales", "fact_returns", "dim_customer", "dim_product", "dim_territory", "dim_calendar")
+TABLES = ("fact_sales", "fact_returns", "dim_customer", "dim_product", "dim_territory", "dim_calendar",
+          "monthly_units", "monthly_counts")
 LATEST = dt.datetime(2026, 6, 1)
 
 
@@ -72,7 +74,7 @@ def test_logs(refreshed):
     assert log.count() == log.select("source_file").distinct().count() == raw.file_arrivals.count()
     assert log.where("status = 'failed' and message is null or started_at > finished_at").isEmpty()
     steps = loader.steps().orderBy("number").collect()
-    assert [s.step for s in steps][:5] == ["load", "seed", "snapshot", "build", "check"]
+    assert [s.step for s in steps][:6] == ["load", "seed", "snapshot", "build", "totals", "check"]
     failing = checks.where("status = 'fail'").count()
     assert failing and {s.status for s in steps if s.step == "check"} == {"failed"}
     with pytest.raises(L.LoadFailed, match="current_keys:fact_sales"):
@@ -132,6 +134,9 @@ def test_new_files_are_read_alone(refreshed, monkeypatch):
     written = wh.last("mart/fact_sales")
     assert written.number > before.number and len(written.slices) == 1
     assert bag(wh.current("mart/fact_sales")) == bag(Mart(more).fact_sales)
+    for name in L.TOTALS:   # only the month of the new line is summed up again
+        assert [s.split("/")[0] for s in wh.last(f"mart/{name}").slices] == [s.split("/")[0] for s in written.slices]
+        assert bag(wh.current(f"mart/{name}")) == bag(getattr(Mart(more), name))
 
 
 def test_incremental_load_appends_each_time_and_facts_count_files_once(loader):
@@ -204,6 +209,8 @@ def test_withdrawn_files_give_way_to_the_rows_they_had_replaced(refreshed):
     out = [n for n in names if n.endswith("_resend.csv")] + names[:2]
     for part in (out[1:], ["no such file", *out[:1]], out):
         L.withdraw_files(loader, part, LATEST)
+    withdrawn = L.WarehouseMart(loader)   # its stored totals are older than the fact
+    assert bag(withdrawn.monthly_units) == bag(FX.monthly_units(withdrawn.fact_sales))
     changes = len(loader.wh.entries("mart/fact_sales"))
     L.withdraw_files(loader, out, LATEST)
     assert len(loader.wh.entries("mart/fact_sales")) == changes
@@ -211,6 +218,8 @@ def test_withdrawn_files_give_way_to_the_rows_they_had_replaced(refreshed):
     rest = Mart(raw.with_tables(file_arrivals=raw.file_arrivals.where(~F.col("file_name").isin(*out))))
     for name in ("fact_sales", "fact_returns"):
         assert bag(loader.wh.current(f"mart/{name}")) == bag(getattr(rest, name)), name
+    for name in L.TOTALS:
+        assert bag(getattr(L.WarehouseMart(loader), name)) == bag(getattr(rest, name)), name
     log = loader.wh.current(L.LOG).where("load_type = 'withdraw'")
     assert sorted(r.source_file for r in log.collect()) == sorted(out)
 
