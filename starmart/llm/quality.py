@@ -74,7 +74,7 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                label: str = "quality", sample: int = 3000, sample_chars: int = 20_000) -> QualityModel:
+                label: str = "quality", sample: int = 3000, sample_chars: int = 100_000) -> QualityModel:
     """Fit the dictionaries and the curve on at most ``sample`` documents of each label, 1 good and 0 bad.
 
     ``labels`` has ``doc_id`` and ``label``. The sample is fixed by a hash of the ids, and only its
