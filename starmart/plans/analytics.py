@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.model import orders_count, revenue_sum
@@ -37,25 +37,30 @@ def monthly_orders(fact_sales: DataFrame) -> DataFrame:
             .agg(orders_count().cast("double").alias("orders")))
 
 
-def _lag_features(monthly: DataFrame, origins: DataFrame) -> DataFrame:
-    """Orders of each origin's product at months origin-k (0 when absent),
-    by left joins on the sparse monthly table: no product x month grid."""
-    out = origins
-    for k in LAGS:
-        lagged = monthly.select("product_key", (F.col("m") + k).alias("m"), F.col("orders").alias(f"lag{k}"))
-        out = out.join(lagged, ["product_key", "m"], "left")
-    return out.fillna(0.0, subset=[f"lag{k}" for k in LAGS]).withColumn(
-        "month_of_year", (F.col("m") % 12).cast("double"))
+def _orders_at(months: int) -> Column:
+    """Orders of the row's product so many months later (earlier when negative), 0 when absent: one window over
+    the sparse monthly table, without a product x month grid and without joins."""
+    there = Window.partitionBy("product_key").orderBy("m").rangeBetween(months, months)
+    return F.coalesce(F.sum("orders").over(there), F.lit(0.0))
+
+
+def _month_of_year() -> Column:
+    return (F.col("m") % 12).cast("double").alias("month_of_year")
 
 
 def forecast_training(monthly: DataFrame, horizon: int) -> DataFrame:
     """Rows (product, origin month) with lag features and the orders
     ``horizon`` months later as label (0 when none), from ``monthly_orders``."""
-    feats = _lag_features(monthly, monthly.select("product_key", "m"))
-    label = monthly.select("product_key", (F.col("m") - horizon).alias("m"), F.col("orders").alias("label"))
     last = monthly.agg(F.max("m")).first()[0]
-    return (feats.join(label, ["product_key", "m"], "left").fillna(0.0, subset=["label"])
-            .where(F.col("m") <= F.lit(last - horizon)))
+    return monthly.select(
+        "product_key", "m", *[_orders_at(-k).alias(f"lag{k}") for k in LAGS], _month_of_year(),
+        _orders_at(horizon).alias("label")).where(F.col("m") <= F.lit(last - horizon))
+
+
+def forecast_origins(monthly: DataFrame, last: int) -> DataFrame:
+    """The lag features of every product at the ``last`` month, also of those without orders in it."""
+    lags = [F.coalesce(F.sum(F.when(F.col("m") == last - k, F.col("orders"))), F.lit(0.0)).alias(f"lag{k}") for k in LAGS]
+    return monthly.groupBy("product_key").agg(F.lit(last).alias("m"), *lags).select("*", _month_of_year())
 
 
 def _forecast_model(horizon_training: DataFrame):
@@ -73,8 +78,7 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
     last = monthly.agg(F.max("m")).first()[0]
     if last is None:
         return fact_sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    origins = monthly.select("product_key").distinct().withColumn("m", F.lit(last))
-    feats = _lag_features(monthly, origins)
+    feats = forecast_origins(monthly, last)
     parts = []
     for h in range(1, horizons + 1):
         model = _forecast_model(forecast_training(monthly, h))
@@ -88,7 +92,7 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
     month = F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1))
     out = out.withColumn("target_month", month)
     goal = targets.select(F.col("product_key").cast("int").alias("product_key"), "target_month",
-                          "target_orders").distinct()
+                          "target_orders").distinct().hint("merge")   # as many as products and months: never broadcast
     return (out.join(goal, ["product_key", "target_month"], "left")
             .select("product_key", "target_month", "forecast_orders",
                     F.col("target_orders").isNotNull().alias("has_planner_target"),

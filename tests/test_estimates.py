@@ -54,6 +54,18 @@ def test_forecast_beats_a_zero_forecast_on_held_out_months(spark, mart):
     assert m.e < m.zero and m.e < 1.5 * m.naive
 
 
+def test_forecast_features_need_no_join(spark):
+    """Joins on product and month would each hold the monthly table in the memory of the driver."""
+    monthly = spark.createDataFrame([(1, 10, 5.0), (1, 12, 7.0), (1, 13, 2.0), (2, 12, 3.0)], "product_key int, m int, orders double")
+    training, origins = A.forecast_training(monthly, 1), A.forecast_origins(monthly, 13)
+    got = sorted(tuple(r) for r in training.select("product_key", "m", "lag0", "lag1", "lag2", "lag11", "label").collect())
+    assert got == [(1, 10, 5.0, 0.0, 0.0, 0.0, 0.0), (1, 12, 7.0, 0.0, 5.0, 0.0, 2.0), (2, 12, 3.0, 0.0, 0.0, 0.0, 0.0)]
+    assert sorted(tuple(r) for r in origins.select("product_key", "m", "lag0", "lag1", "lag3", "month_of_year").collect()) == [
+        (1, 13, 2.0, 7.0, 5.0, 1.0), (2, 13, 0.0, 3.0, 0.0, 1.0)]
+    for features in (training, origins):
+        assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecast_rows_cover_next_months(spark, data_dir):
     out = jobs.order_forecast(spark, f"{data_dir}/sf0.001").collect()
     months = {r.target_month for r in out}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.calendar import calendar_columns, date_spine
 from starmart.plans import analytics as A
+from starmart.plans import facts as FX
 from starmart.plans import reports as R
 from starmart.plans import trends as T
 from starmart.plans.model import SalesModel
@@ -56,8 +57,9 @@ def shop(spark):
         "*", *[F.lit("x").alias(c) for c in ("education_level", "marital_status", "gender", "home_owner")])
     returns = spark.createDataFrame([(day("2023-01-31"), 1, 1, 1), (day("2023-03-31"), 2, 2, 1)],
                                     "return_date date, territory_key int, product_key int, return_quantity int")
+    sales = spark.createDataFrame(SALES, FACT)
     return SimpleNamespace(
-        fact_sales=spark.createDataFrame(SALES, FACT), fact_returns=returns, dim_product=versions, current_products=current,
+        fact_sales=sales, monthly_units=FX.monthly_units(sales), monthly_counts=FX.monthly_counts(sales), fact_returns=returns, dim_product=versions, current_products=current,
         product_hierarchy=hierarchy, dim_territory=territory, current_customers=customers, raw=None,
         dim_calendar=date_spine(spark, day("2023-01-01"), day("2024-01-01")).select(*calendar_columns(F.col("date"))))
 
