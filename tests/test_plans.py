@@ -8,7 +8,11 @@ import io
 import pytest
 
 from starmart import jobs
+from starmart.plans import facts as FX
 from starmart.plans.mart import Mart
+from starmart.plans.warehouse import SLICE, Warehouse
+from starmart.session import new_workspace
+from starmart.sources.raw import RawTables
 
 QUERIES = ["executive_kpis", "monthly_trend", "regional_performance", "customer_segments", "top_products",
            "top_customers", "ytd_totals", "historical_margin", "sales_vs_returns", "role_kpis", "territory_growth",
@@ -51,3 +55,18 @@ def test_report_scans_are_pruned(spark, tiny):
     fact_scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "order_number" in line]
     assert fact_scans and all("stock_date" not in s and "batch_id" not in s for s in fact_scans)
     assert "EqualTo(scd_is_current,true)" in plan
+
+
+def test_facts_are_dealt_out_once(spark, tiny):
+    """Grouping by key and writing by slice share one shuffle."""
+    raw, wh = RawTables(spark, tiny), Warehouse(spark, new_workspace(spark, "test-plans"))
+    stamps = ["timestamp_ntz'2024-01-02' loaded_at", "'b' batch_id"]
+    sales = raw.sales_rows.selectExpr(
+        "date_add(date'2024-01-01', length(product_key)) order_date", "date'2024-01-01' stock_date", "order_number", "1 product_key", "2 customer_key",
+        "3 territory_key", "1S order_line_item", "1S order_quantity", *stamps)
+    returns = raw.return_rows.selectExpr(
+        "date_add(date'2024-01-01', length(product_key)) return_date", "1 territory_key", "2 product_key", "1S return_quantity", *stamps)
+    for rows, key, date, delta in ((sales, FX.SALE_KEY, "order_date", FX.sales_delta),
+                                   (returns, FX.RETURN_GRAIN, "return_date", FX.returns_delta)):
+        tree = plan_of(delta(wh.dealt(rows, key, date, 3), SLICE)).split("\n\n")[0]
+        assert tree.count("Exchange") == 1, tree
