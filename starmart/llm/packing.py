@@ -40,11 +40,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, doc_id: str, te
                 ids = encode(body.as_py()) + end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                rows += [(i, p, a, b - a, ids[4 * a:4 * b]) for p, (a, b) in enumerate(zip(edges, edges[1:]))]
-            doc, piece, start, length, ids = zip(*rows) if rows else [[]] * 5
+                parts = [ids[4 * a:4 * b] for a, b in zip(edges, edges[1:])]
+                rows += [(i, p, a, len(x) // 4, zlib.crc32(x), x if keep_ids else None)   # ids take much memory
+                         for p, (a, x) in enumerate(zip(edges, parts))]
+            doc, piece, start, length, crc, ids = zip(*rows) if rows else [[]] * 6
             columns = [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()),
                        pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                       pa.array([zlib.crc32(x) for x in ids], pa.int64())]
+                       pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids,
                                              [doc_id, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
 
