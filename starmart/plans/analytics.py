@@ -102,13 +102,13 @@ def order_forecast(fact_sales: DataFrame, targets: DataFrame, horizons: int = 3)
 
 def return_risk_frame(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFrame:
     """Units sold and returned per product, territory and month."""
-    sold = (fact_sales.groupBy("product_key", "territory_key", _month_index("order_date").alias("m"))
-            .agg(F.sum("order_quantity").cast("double").alias("units_sold"),
-                 F.lit(0.0).alias("units_returned")))
-    back = (fact_returns.groupBy("product_key", "territory_key", _month_index("return_date").alias("m"))
-            .agg(F.lit(0.0).alias("units_sold"), F.sum("return_quantity").cast("double").alias("units_returned")))
+    none = F.lit(0).cast("bigint")
+    sold = fact_sales.select("product_key", "territory_key", _month_index("order_date").alias("m"),
+                             F.col("order_quantity").cast("bigint").alias("units_sold"), none.alias("units_returned"))
+    back = fact_returns.select("product_key", "territory_key", _month_index("return_date").alias("m"),
+                               none.alias("units_sold"), F.col("return_quantity").cast("bigint").alias("units_returned"))
     return (sold.unionByName(back).groupBy("product_key", "territory_key", "m")
-            .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_returned").alias("units_returned"))
+            .agg(*[F.sum(c).cast("double").alias(c) for c in ("units_sold", "units_returned")])
             .where(F.col("units_sold") > 0))
 
 
@@ -145,11 +145,12 @@ def return_risk_scores(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFr
     frame = stored(return_risk_frame(fact_sales, fact_returns), "return-units")
     if frame.isEmpty():
         return fact_sales.sparkSession.createDataFrame([], RISK_SCHEMA)
-    model = return_risk_model(with_return_rates(frame, frame))
-    pairs = (frame.groupBy("product_key", "territory_key")
+    # The regression reads its rows once for each iteration, so they are joined with the rates before it.
+    rated = stored(with_return_rates(frame, frame), "return-rates")
+    pairs = (rated.groupBy("product_key", "territory_key", "product_rate", "territory_rate")
              .agg(F.sum("units_sold").alias("units_sold"), F.sum("units_returned").alias("units_returned"))
              .withColumn("log_sold", F.lit(0.0)))
-    scored = model.transform(with_return_rates(pairs, frame))
+    scored = return_risk_model(rated).transform(pairs)
     return scored.select(
         "product_key", "territory_key", F.col("units_sold").cast("bigint").alias("units_sold"),
         F.col("units_returned").cast("bigint").alias("units_returned"),

@@ -82,6 +82,19 @@ def test_return_risk_tracks_observed_rates(spark, mart):
     assert abs(pred_total - scores["units_returned"].sum()) <= 0.2 * scores["units_returned"].sum()
 
 
+def test_return_risk_joins_its_rows_before_the_regression(spark, monkeypatch):
+    """Each iteration of the regression would repeat the joins. The sales and returns are made up."""
+    day, fitted, fit = dt.date(2023, 1, 10), [], A.return_risk_model
+    sales = spark.createDataFrame([(p, t, day, 30 + p) for p in range(8) for t in (1, 2)],
+                                  "product_key int, territory_key int, order_date date, order_quantity int")
+    returns = spark.createDataFrame([(p, 1, day, p) for p in range(8)],
+                                    "product_key int, territory_key int, return_date date, return_quantity int")
+    monkeypatch.setattr(A, "return_risk_model", lambda rows: fitted.append(rows) or fit(rows))
+    scores = A.return_risk_scores(sales, returns)
+    assert sorted(tuple(r)[:4] for r in scores.collect()) == [(p, t, 30 + p, p if t == 1 else 0) for p in range(8) for t in (1, 2)]
+    assert "Join" not in fitted[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_customer_clusters_separate_better_than_chance(spark, mart):
     out = A.customer_clusters(mart.model().lines, k=4).toPandas()
     assert out["cluster"].nunique() == 4
