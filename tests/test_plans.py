@@ -3,12 +3,14 @@ cartesian joins, no window without partitioning over fact-sized input, and
 scans read only the columns they need."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from starmart import jobs
 from starmart.plans import facts as FX
+from starmart.plans.checks import _sale_key_failures
 from starmart.plans.mart import Mart
 from starmart.plans.warehouse import SLICE, Warehouse
 from starmart.session import new_workspace
@@ -70,3 +72,14 @@ def test_facts_are_dealt_out_once(spark, tiny):
                                    (returns, FX.RETURN_GRAIN, "return_date", FX.returns_delta)):
         tree = plan_of(delta(wh.dealt(rows, key, date, 3), SLICE)).split("\n\n")[0]
         assert tree.count("Exchange") == 1, tree
+
+
+def test_only_rows_with_repeated_keys_are_compared_in_full(spark):
+    """Made-up sales: one key twice for one sale, one key for two sales, and two that are unique."""
+    day = dt.date(2023, 1, 10)
+    sales = spark.createDataFrame([("a", "o1", 1, day), ("a", "o1", 1, day), ("b", "o2", 1, day), ("b", "o3", 1, day),
+                                   ("c", "o4", 1, day), ("d", "o4", 2, day)],
+                                  "order_sk string, order_number string, order_line_item int, order_date date")
+    checked = _sale_key_failures(sales)
+    assert {tuple(r) for r in checked.collect()} == {("unique:fact_sales.order_sk", 4), ("grain:fact_sales", 2)}
+    assert "Repartition" not in checked._jdf.queryExecution().optimizedPlan().toString()
