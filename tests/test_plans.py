@@ -74,6 +74,14 @@ def test_facts_are_dealt_out_once(spark, tiny):
         assert tree.count("Exchange") == 1, tree
 
 
+def test_rows_of_some_slices_are_shuffled_once(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test-plans"))
+    rows = spark.range(100).selectExpr("id", "date_add(date'2024-01-01', int(id)) day")
+    found = wh.within(rows, ["id", "day"], "day", 1, ["202402/0", "202403/0"])
+    assert found.count() == 60
+    assert plan_of(found).split("\n\n")[0].replace("BroadcastExchange", "").count("Exchange") == 1
+
+
 def test_only_rows_with_repeated_keys_are_compared_in_full(spark):
     """Made-up sales: one key twice for one sale, one key for two sales, and two that are unique."""
     day = dt.date(2023, 1, 10)
