@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.asof import asof_versions
 from starmart.operators.calendar import year_month
-from starmart.operators.numbering import dense_sequence
 from starmart.plans.facts import sales_delta
 from starmart.plans.model import (
     PROFIT, REVENUE, SalesModel, orders_count, priced_lines, profit_sum, ratio, revenue_sum,
@@ -108,11 +107,11 @@ CUBE_LEVELS = (
 )
 
 
-def _at_all_levels(rows: DataFrame, more: list[str], measures: list[Column]) -> DataFrame:
+def _at_all_levels(rows: DataFrame, measures: list[Column]) -> DataFrame:
     """Sum up ``rows`` at every combination of levels, one dimension after another.
 
     Each dimension triples the rows and sums them up again at once, so the rows stay about as many as the
-    finest groups. ``more`` are further columns to group by.
+    finest groups.
     """
     done: list[str] = []
     for at, (level, value, attributes) in enumerate(CUBE_LEVELS):
@@ -121,53 +120,95 @@ def _at_all_levels(rows: DataFrame, more: list[str], measures: list[Column]) ->
         done += [level, value]
         rest = [c for _, _, later in CUBE_LEVELS[at + 1:] for c in later.values()]
         rows = (rows.withColumn("place_", F.explode(F.array(*places))).select("*", "place_.*")
-                .groupBy(*done, *rest, *more).agg(*measures))
+                .groupBy(*done, *rest).agg(*measures))
     return rows
 
 
-def _numbered_orders(cells: DataFrame) -> DataFrame:
-    """``order_number`` and a dense ``order_id`` in order of time, so that a month's orders lie together."""
-    orders = cells.where("order_number is not null").groupBy("order_number").agg(F.min("day_").alias("day_"))
-    return dense_sequence(orders, "order_id", ["day_", "order_number"], "day_", width=1).select("order_number", "order_id")
+#: Bits for the number of a place within one dimension of the cube; three of them fit a long.
+PLACE_BITS = 21
+#: Sales lines for each task that counts distinct orders or customers; it holds each at up to 27 combinations of levels.
+MEMBER_ROWS = 100_000
+
+
+def _numbered_places(rows: DataFrame, key: str, level: str, value: str, attributes: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Numbers for the places of a dimension, and for each ``key`` the number of its place at each level.
+
+    0 is the total and 1 and 2 are rows without a name at the two levels; named places follow. Both results have a row
+    for each name or key. They are stored, so that the planner knows how small they are.
+    """
+    spark = rows.sparkSession
+    names = rows.select(F.explode(F.array(*[F.struct(F.lit(n).alias(level), F.col(c).alias(value)) for n, c in attributes.items()])).alias("place_"))
+    named = names.select("place_.*").where(F.col(value).isNotNull()).distinct()
+    numbered = stored(named.withColumn("place_", F.row_number().over(Window.orderBy(level, value)) + 2), "cube_places")
+    unnamed = spark.createDataFrame([(n, None, at) for at, n in enumerate(("all", *attributes))], f"{level} string, {value} string, place_ int")
+    keys = rows
+    for at, (name, column) in enumerate(attributes.items(), 1):
+        own = numbered.where(F.col(level) == name).select(F.col(value).alias(column), F.col("place_").alias(f"{level}_{at}"))
+        keys = keys.join(own, column, "left")
+    return unnamed.unionByName(numbered), stored(keys.select(key, f"{level}_1", f"{level}_2"), "cube_keys")
+
+
+def _distinct_at_all_levels(lines: DataFrame, member: str, name: str, tasks: int) -> DataFrame:
+    """The number of distinct members at every combination of places.
+
+    All lines of a member meet in one task. There each combination that the member reaches is kept once, so only counts
+    go on from there, and they add up.
+    """
+    # Months follow the years, which have four digits.
+    times = [F.lit(0), F.floor(F.col("month_") / 100), F.col("month_") + 10_000]
+    places = [[F.lit(0), F.col(f"{level}_1"), F.col(f"{level}_2")] for level, _, _ in CUBE_LEVELS[1:]]
+    shifted = [[F.shiftleft(c.cast("bigint"), bits) for c in at] for at, bits in zip((times, *places), (2 * PLACE_BITS, PLACE_BITS, 0))]
+    reached = F.array(*[t.bitwiseOR(a).bitwiseOR(p) for t in shifted[0] for a in shifted[1] for p in shifted[2]])
+    columns = [member, "month_", *[f"{level}_{at}" for level, _, _ in CUBE_LEVELS[1:] for at in (1, 2)]]
+    return (lines.where(F.col(member).isNotNull()).select(*columns).repartition(tasks, member)
+            .select(member, F.explode(reached).alias("places_")).distinct()
+            .groupBy("places_").agg(F.count(F.lit(1)).alias(name)))
 
 
 def report_cube(model: SalesModel) -> DataFrame:
     """The report measures at every combination of time, territory and product levels.
 
-    Sales lines are read once and summed per order. Distinct orders and customers don't add up, so the finest
-    groups keep them as bitmaps over numbered orders and customers; bitmaps of groups merge, and their counts
-    are exact at each level. Both facts are aggregated on their own; only their groups meet. Rows without a
-    name form a group with a NULL name, which the level column tells from the total.
+    Money comes from monthly totals. Distinct orders and customers don't add up, so they are counted from the sales
+    lines, by where each order or customer occurs. Only groups of the two facts meet. Rows without a name form a group
+    with a NULL name, which the level column tells from the total.
     """
     columns = [c for _, _, levels in CUBE_LEVELS for c in levels.values()]
+    dimensions = {key: model.attributes(key).select(key, *level[2].values())
+                  for key, level in zip(("territory_key", "product_key"), CUBE_LEVELS[1:])}
 
     def named(fact: DataFrame, date: str) -> DataFrame:
         rows = fact.withColumns({"year_": F.year(date), "month_": year_month(date)})
-        for key, names in (("territory_key", ["continent", "country"]), ("product_key", ["category_name", "subcategory_name"])):
-            rows = rows.join(model.attributes(key).select(key, *names), key, "left")
+        for key, names in dimensions.items():
+            rows = rows.join(names, key, "left")
         return rows
 
-    sales = named(model.lines, "order_date").groupBy("order_number", "customer_key", *columns)
-    cells = stored(sales.agg(F.min(F.unix_date("order_date")).alias("day_"), revenue_sum().alias("revenue"),
-                             profit_sum().alias("profit")), "order_cells")
     none = lambda name, kind: F.lit(0).cast(kind).alias(name)
     money = [revenue_sum().alias("revenue"), profit_sum().alias("profit"), F.sum("returned_units").alias("returned_units")]
     returns = named(model.returns, "return_date").select(
         *columns, none("revenue", REVENUE), none("profit", PROFIT), F.col("return_quantity").cast("bigint").alias("returned_units"))
-    sums = _at_all_levels(cells.select(*columns, "revenue", "profit", none("returned_units", "bigint")).unionByName(returns), [], money)
-
-    def members(rows: DataFrame, number: str, kind: str) -> DataFrame:
-        """Bitmaps of the numbers in each of the finest groups."""
-        return (rows.where(F.col(number).isNotNull())
-                .groupBy(*columns, F.lit(kind).alias("kind_"), F.bitmap_bucket_number(number).alias("bucket_"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("members")))
+    sales = named(model.monthly_money, "month").select(*columns, "revenue", "profit", none("returned_units", "bigint"))
+    sums = _at_all_levels(sales.unionByName(returns), money)
+
+    lines = model.sales.select("order_number", "customer_key", year_month("order_date").alias("month_"), *dimensions)
+    tasks = max(int(model.sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // MEMBER_ROWS))
+    numbers = []
+    for (key, names), level in zip(dimensions.items(), CUBE_LEVELS[1:]):
+        places, keys = _numbered_places(names, key, *level)
+        numbers.append(places)
+        lines = lines.join(keys, key, "left").drop(key)
+        lines = lines.withColumns({f"{level[0]}_{at}": F.coalesce(f"{level[0]}_{at}", F.lit(at)) for at in (1, 2)})
+    counts = _distinct_at_all_levels(lines, "order_number", "orders", tasks).unionByName(
+        _distinct_at_all_levels(lines, "customer_key", "unique_customers", tasks), allowMissingColumns=True)
+    place = lambda bits: F.shiftright("places_", bits).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    time = place(2 * PLACE_BITS)
+    counts = counts.select(
+        F.when(time == 0, "all").when(time < 10_000, "year").otherwise("month").alias("time_level"),
+        F.when(time >= 10_000, time - 10_000).when(time > 0, time).alias("period"),
+        place(PLACE_BITS).alias("area_"), place(0).alias("group_"), "orders", "unique_customers")
+    for own, places in zip(("area_", "group_"), numbers):
+        counts = counts.join(places.withColumnRenamed("place_", own), own).drop(own)
 
-    found = members(cells.join(_numbered_orders(cells), "order_number"), "order_id", "orders").unionByName(
-        members(cells.withColumn("customer_key", F.col("customer_key").cast("bigint")), "customer_key", "customers"))
     keys = [name for level in CUBE_LEVELS for name in level[:2]]
-    count = lambda kind: F.coalesce(F.sum(F.when(F.col("kind_") == kind, F.bitmap_count("members"))), F.lit(0)).cast("bigint")
-    counts = _at_all_levels(found, ["kind_", "bucket_"], [F.bitmap_or_agg("members").alias("members")]).groupBy(*keys).agg(
-        count("orders").alias("orders"), count("customers").alias("unique_customers"))
     both = sums.unionByName(counts, allowMissingColumns=True).groupBy(*keys).agg(
         revenue_sum().alias("revenue"), profit_sum().alias("profit"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("orders", "unique_customers", "returned_units")])

@@ -111,6 +111,12 @@ def test_cube_recounts_each_level(model):
     assert rows(unknown, "orders", "revenue") == [(1, Decimal(0))]
 
 
+def test_cube_shuffles_sales_lines_once_by_order_and_once_by_customer(model):
+    plan = T.report_cube(model)._jdf.queryExecution().executedPlan().toString().splitlines()
+    for member in ("order_number", "customer_key"):
+        assert len([line for line in plan if "Exchange" in line and f"{member}#" in line]) == 1
+
+
 @pytest.mark.parametrize("slicers, orders, revenue", [
     ({"date": slice(day("2023-01-15"), day("2023-03-05"))}, 2, 50), ({"product_key": 2}, 1, 5),
     ({"occupation": "Baker"}, 2, 65), ({"month_name": ["January"], "country": "Norland"}, 1, 25),
