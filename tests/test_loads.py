@@ -68,6 +68,13 @@ def test_second_run_with_same_time_changes_nothing(refreshed):
     assert tables(loader) == before and bag(again) == bag(checks)
 
 
+def test_hashed_keys_of_facts_are_not_stored(refreshed):
+    _, loader, _ = refreshed
+    for feed, key in (("sales", "order_sk"), ("returns", "return_sk")):
+        written = loader.spark.read.parquet(loader.wh.path(L.fact(feed)))
+        assert key not in written.columns and key in loader.wh.current(L.fact(feed)).columns
+
+
 def test_logs(refreshed):
     raw, loader, checks = refreshed
     log = loader.wh.current(L.LOG)
