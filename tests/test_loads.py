@@ -2,11 +2,13 @@
 runs did and wherever they broke off, and a run without news changes nothing."""
 
 import datetime as dt
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.plans import contracts as C
 from starmart.plans import facts as FX
 from starmart.plans import loads as L
@@ -280,3 +282,13 @@ def test_two_sessions_can_load_a_folder_at_once(spark, tiny):
     assert bag(wh.current("landing/sales")) == bag(Mart(raw).stage_sales)
     assert bag(wh.current("mart/fact_returns")) == bag(Mart(raw).fact_returns)
     assert wh.current(L.LOG).count() == raw.file_arrivals.count()
+
+
+def test_staging_does_not_wait_for_the_first_load(spark, tiny, tmp_path):
+    root = shutil.copytree(tiny, tmp_path / "raw").as_posix()
+    queries = (jobs.stage_products, jobs.stage_customers, jobs.stage_returns, jobs.product_extract_contract,
+               jobs.customer_extract_contract, jobs.returns_file_contract)
+    found = [bag(q(spark, root)) for q in queries]
+    assert all(found) and not stored.open_warehouse(RawTables(spark, root)).entries()
+    jobs.prepare(spark, root)
+    assert [bag(q(spark, root)) for q in queries] == found
